@@ -1,0 +1,20 @@
+"""Index of the named jobs, for tooling and tests that iterate over all of them."""
+
+from __future__ import annotations
+
+from clickbeam.plans import reports
+
+JOBS = {
+    "event_timeseries": reports.event_timeseries,
+    "event_totals": reports.event_totals,
+    "summary_totals": reports.summary_totals,
+    "new_user_share": reports.new_user_share,
+    "top_sources": reports.top_sources,
+    "top_pages": reports.top_pages,
+    "top_url_params": reports.top_url_params,
+    "top_campaign_params": reports.top_campaign_params,
+    "by_device": reports.by_device,
+    "by_country": reports.by_country,
+    "by_browser": reports.by_browser,
+    "project_overview": reports.project_overview,
+}
