@@ -27,12 +27,27 @@ def with_chunk(df: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Dat
     return df.withColumn(CHUNK, F.floor(F.unix_micros("ts") / F.lit(chunk_seconds * 1_000_000)))
 
 
+def chunked(df: DataFrame, keys: Sequence[str], chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+            dedupe: bool = False) -> DataFrame:
+    """Add the chunk column and, if asked, keep one copy of each repeated event.
+
+    Copies of an event share ts and therefore their chunk, so the copies are
+    removed inside the (key, chunk) partitioning the windows use anyway:
+    the input is shuffled once for both steps.
+    """
+    d = with_chunk(df, chunk_seconds)
+    if dedupe:
+        d = d.repartition(*keys, CHUNK).dropDuplicates([*keys, CHUNK, "event_id"])
+    return d
+
+
 def _order_struct() -> Column:
     return F.struct(*[F.col(c) for c in ORDER])
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], values: Sequence[str],
-                  prefix: str = "prev_", chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                  prefix: str = "prev_", chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                  dedupe: bool = False) -> DataFrame:
     """Add ``prev_<v>``: the value on the key's previous row in (ts, event_id) order.
 
     Exact across chunk boundaries: a chunk's first row takes the last row of
@@ -40,7 +55,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], values: Sequence[str],
     the previous values (null on the key's first row).
     """
     keys = list(keys)
-    d = with_chunk(df, chunk_seconds)
+    d = chunked(df, keys, chunk_seconds, dedupe)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*ORDER)
     d = d.withColumn("_rn", F.row_number().over(w))
     for v in values:
@@ -57,10 +72,11 @@ def with_previous(df: DataFrame, keys: Sequence[str], values: Sequence[str],
 
 
 def with_next(df: DataFrame, keys: Sequence[str], values: Sequence[str],
-              prefix: str = "next_", chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+              prefix: str = "next_", chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+              dedupe: bool = False) -> DataFrame:
     """Add ``next_<v>``: the value on the key's next row in (ts, event_id) order."""
     keys = list(keys)
-    d = with_chunk(df, chunk_seconds)
+    d = chunked(df, keys, chunk_seconds, dedupe)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*ORDER)
     # The last row is found with the same ordering as lead, so that tied
     # copies of one event are told apart consistently.
@@ -79,7 +95,7 @@ def with_next(df: DataFrame, keys: Sequence[str], values: Sequence[str],
 
 
 def sessionize_gaps(df: DataFrame, keys: Sequence[str], timeout_col: str,
-                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS, dedupe: bool = False) -> DataFrame:
     """Inactivity sessions per key.
 
     A row starts a session when it is the key's first row or when its ts is
@@ -91,7 +107,7 @@ def sessionize_gaps(df: DataFrame, keys: Sequence[str], timeout_col: str,
     local starts after the first row) scanned in chunk order.
     """
     keys = list(keys)
-    d = with_chunk(df, chunk_seconds)
+    d = chunked(df, keys, chunk_seconds, dedupe)
     w = Window.partitionBy(*keys, CHUNK).orderBy(*ORDER)
     gap_us = F.col(timeout_col).cast("long") * F.lit(60_000_000)
     prev_ts = F.lag("ts").over(w)
@@ -123,14 +139,15 @@ def sessionize_gaps(df: DataFrame, keys: Sequence[str], timeout_col: str,
 
 
 def with_last_marker(df: DataFrame, keys: Sequence[str], marker: Column, value: str,
-                     out: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                     out: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                     dedupe: bool = False) -> DataFrame:
     """Add ``out``: the ``value`` struct of the latest marked row strictly before each row.
 
     ``marker`` selects the rows that carry state; ``value`` names a struct
     column holding that state.  Rows with no earlier marked row get null.
     """
     keys = list(keys)
-    d = with_chunk(df, chunk_seconds).withColumn("_mark", F.when(marker, F.col(value)))
+    d = chunked(df, keys, chunk_seconds, dedupe).withColumn("_mark", F.when(marker, F.col(value)))
     w = Window.partitionBy(*keys, CHUNK).orderBy(*ORDER)
     d = d.withColumn("_local", F.last("_mark", ignorenulls=True)
                      .over(w.rowsBetween(Window.unboundedPreceding, -1)))

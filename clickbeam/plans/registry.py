@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
-from clickbeam.plans import reports
+from clickbeam.plans import (behaviour, campaigns, explorer, insights, reports, rollups, sessions,
+                             tables, users)
 
 JOBS = {
+    "read_events": tables.read_events,
+    "scope_events": tables.scope_events,
+    "filter_events": tables.filter_events,
+    "restrict_to_workspace": tables.restrict_to_workspace,
+    "sample_events": tables.sample_events,
+    "write_events": tables.write_events,
+    "compact_event_files": tables.compact_event_files,
+    "expire_old_data": tables.expire_old_data,
     "event_timeseries": reports.event_timeseries,
     "event_totals": reports.event_totals,
     "summary_totals": reports.summary_totals,
@@ -17,4 +26,42 @@ JOBS = {
     "by_country": reports.by_country,
     "by_browser": reports.by_browser,
     "project_overview": reports.project_overview,
+    "funnel_levels": behaviour.funnel_levels,
+    "funnel_report": behaviour.funnel_report,
+    "cohort_activity": behaviour.cohort_activity,
+    "retention_matrix": behaviour.retention_matrix,
+    "retention_summary": behaviour.retention_summary,
+    "path_nodes": behaviour.path_nodes,
+    "path_edges": behaviour.path_edges,
+    "sessionize": sessions.sessionize,
+    "session_details": sessions.session_details,
+    "sessions_table": sessions.sessions_table,
+    "session_metrics": sessions.session_metrics,
+    "session_stats": sessions.session_stats,
+    "daily_session_rollup": sessions.daily_session_rollup,
+    "compact_session_versions": sessions.compact_session_versions,
+    "user_profiles": users.user_profiles,
+    "user_stats": users.user_stats,
+    "propagate_identity": users.propagate_identity,
+    "raw_events_page": explorer.raw_events_page,
+    "user_timeline": explorer.user_timeline,
+    "session_events": explorer.session_events,
+    "recent_activity": explorer.recent_activity,
+    "live_snapshot": explorer.live_snapshot,
+    "unique_users": insights.unique_users,
+    "conversion_rate": insights.conversion_rate,
+    "total_revenue": insights.total_revenue,
+    "bounce_rate": insights.bounce_rate,
+    "traffic_anomalies": insights.traffic_anomalies,
+    "generate_insights": insights.generate_insights,
+    "daily_metrics": rollups.daily_metrics,
+    "merge_daily_metrics": rollups.merge_daily_metrics,
+    "platform_usage": rollups.platform_usage,
+    "workspace_stats": rollups.workspace_stats,
+    "top_workspaces": rollups.top_workspaces,
+    "active_banners": campaigns.active_banners,
+    "match_banners": campaigns.match_banners,
+    "assign_variants": campaigns.assign_variants,
+    "apply_frequency_cap": campaigns.apply_frequency_cap,
+    "campaign_audience": campaigns.campaign_audience,
 }
