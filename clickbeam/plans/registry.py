@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
-from clickbeam.plans import (behaviour, campaigns, explorer, insights, reports, rollups, sessions,
-                             tables, users)
+from clickbeam.plans import (behaviour, campaigns, explorer, ingest, insights, reports, rollups,
+                             sessions, tables, users)
 
 JOBS = {
+    "read_collect_batches": ingest.read_collect_batches,
+    "read_pixel_hits": ingest.read_pixel_hits,
+    "normalize_events": ingest.normalize_events,
+    "split_props": ingest.split_props,
+    "resolve_client_ip": ingest.resolve_client_ip,
+    "enrich_devices": ingest.enrich_devices,
+    "attach_projects": ingest.attach_projects,
+    "filter_origins": ingest.filter_origins,
+    "split_dead_letters": ingest.split_dead_letters,
+    "ingest_collect_log": ingest.ingest_collect_log,
+    "attribute_referrers": ingest.attribute_referrers,
+    "apply_campaign_overrides": ingest.apply_campaign_overrides,
+    "extract_url_params": ingest.extract_url_params,
+    "reattribute_stored_events": ingest.reattribute_stored_events,
     "read_events": tables.read_events,
     "scope_events": tables.scope_events,
     "filter_events": tables.filter_events,

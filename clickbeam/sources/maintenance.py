@@ -72,7 +72,7 @@ TARGET_FILE_BYTES = 512 * 1024 * 1024
 
 
 def _rewrite_month(spark: SparkSession, files: Files, root: str, month: int, dirs: list[str],
-                   keep=None, target_bytes: int = TARGET_FILE_BYTES) -> None:
+                   keep=None, target_bytes: int = TARGET_FILE_BYTES, transform=None) -> None:
     """Rewrite one month from ``dirs`` into fresh sorted files and swap it in."""
     token = uuid.uuid4().hex[:12]
     target_files = max(1, -(-sum(files.size(d) for d in dirs) // target_bytes))
@@ -80,6 +80,8 @@ def _rewrite_month(spark: SparkSession, files: Files, root: str, month: int, dir
     rows = spark.read.schema(_month_schema()).parquet(*dirs).withColumn(PARTITION_COLUMN, F.lit(month))
     if keep is not None:
         rows = rows.where(keep)
+    if transform is not None:
+        rows = transform(rows)
     (rows.repartitionByRange(target_files, "workspace_id", "project_id")
      .sortWithinPartitions(*SORT_KEY)
      .drop(PARTITION_COLUMN)
@@ -149,3 +151,34 @@ def expire_events(spark: SparkSession, root: str, as_of: dt.datetime, months: in
             _rewrite_month(spark, files, root, month, dirs, keep=~expired("ts", as_of, months))
             rewritten.append(month)
     return {"dropped": dropped, "rewritten": rewritten}
+
+
+def reattribute(spark: SparkSession, root: str, rules=None) -> list[int]:
+    """Recompute source, category and medium of every stored event, month by month.
+
+    Only months where some row's attribution changes are rewritten.
+    """
+    from clickbeam.functions.referrers import DOMAIN_RULES, apply_campaign, attribute
+
+    files = Files(spark)
+    root = root.rstrip("/")
+    months = _month_dirs(files, root)
+    if not months:
+        return []
+    fresh = apply_campaign(attribute(F.col("referrer"), rules or DOMAIN_RULES), F.col("utm"))
+    stored = spark.read.option("basePath", root).schema(STORED_EVENT_SCHEMA).parquet(
+        f"{root}/batch_id=*")
+    changed = (stored.where((F.col("ref_source") != fresh["source"])
+                            | (F.col("ref_source_category") != fresh["category"])
+                            | (F.col("ref_medium") != fresh["medium"]))
+               .select(PARTITION_COLUMN).distinct().collect())
+    rewritten = []
+    for row in changed:
+        month = row[0]
+        _rewrite_month(spark, files, root, month, months[month], transform=lambda df: df
+                       .withColumn("_a", fresh)
+                       .withColumn("ref_source", F.col("_a.source"))
+                       .withColumn("ref_source_category", F.col("_a.category"))
+                       .withColumn("ref_medium", F.col("_a.medium")).drop("_a"))
+        rewritten.append(month)
+    return rewritten

@@ -32,11 +32,12 @@ def _default(dtype) -> Column:
     return F.lit(None).cast(dtype)
 
 
-def canonical_columns(ev: DataFrame) -> DataFrame:
+def canonical_columns(ev: DataFrame, extra: list[Column] | None = None) -> DataFrame:
     """The 53 canonical columns in table order, non-null columns defaulted.
 
     Null maps become empty maps, absent strings '', flags false and sizes 0;
     nullable columns (user, commerce, banner, vitals, scroll) keep nulls.
+    ``extra`` columns are appended after them.
     """
     cols = []
     for name, dtype, nullable in EVENT_FIELDS:
@@ -44,7 +45,7 @@ def canonical_columns(ev: DataFrame) -> DataFrame:
         if not nullable and name not in ("ts", "received_at"):
             value = F.coalesce(value, _default(dtype))
         cols.append(value.alias(name))
-    return ev.select(*cols)
+    return ev.select(*cols, *(extra or []))
 
 
 def with_event_month(ev: DataFrame) -> DataFrame:
