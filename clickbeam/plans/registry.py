@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from clickbeam.plans import (behaviour, campaigns, explorer, ingest, insights, reports, rollups,
-                             sessions, tables, users)
+                             sessions, streaming, tables, users)
 
 JOBS = {
     "read_collect_batches": ingest.read_collect_batches,
@@ -78,4 +78,10 @@ JOBS = {
     "assign_variants": campaigns.assign_variants,
     "apply_frequency_cap": campaigns.apply_frequency_cap,
     "campaign_audience": campaigns.campaign_audience,
+    "ingest_stream": streaming.ingest_stream,
+    "stream_sessions": streaming.stream_sessions,
+    "stream_daily_metrics": streaming.stream_daily_metrics,
+    "live_feed": streaming.live_feed,
+    "stream_active_users": streaming.stream_active_users,
+    "stream_sessionize": streaming.stream_sessionize,
 }
