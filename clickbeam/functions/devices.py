@@ -6,6 +6,8 @@ library): the first matching rule of each list wins.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ def device_fields(user_agent: Column) -> Column:
     os_version = _first(OS_RULES, ua,
                         lambda r: F.regexp_replace(F.regexp_extract(ua, r[2], 1), "_", ".")
                         if r[2] else F.lit(""))
-    windows = F.create_map(*[x for k, v in WINDOWS_VERSIONS.items() for x in (F.lit(k), F.lit(v))])
+    windows = F.from_json(F.lit(json.dumps(WINDOWS_VERSIONS)), "map<string,string>")
     os_version = F.when(os_name == "Windows",
                         F.coalesce(F.try_element_at(windows, os_version), os_version)).otherwise(os_version)
     model = (F.when(ua.rlike("iPhone"), F.lit("iPhone"))

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from clickbeam.functions.devices import device_fields
 from clickbeam.functions.hashing import stable_id
 from clickbeam.functions.network import client_ip
-from clickbeam.functions.referrers import DOMAIN_RULES, apply_campaign, attribute
+from clickbeam.functions.referrers import DOMAIN_RULES, literal_map, with_attribution
 from clickbeam.functions.urls import url_params
-from clickbeam.operators.joins import broadcast_if_small
+from clickbeam.operators.joins import broadcast_if_small, spread
 from clickbeam.schema import (DEFAULT_ALLOWED_ORIGINS, DEFAULT_SAMPLE_RATE,
                               DEFAULT_SESSION_TIMEOUT_MINUTES)
 from clickbeam.sources.collect import decode_pixels, decode_posts, explode_events, invented_id
@@ -45,7 +45,7 @@ def event_id(request_id: Column, position: Column) -> Column:
 
 
 def event_type(sent_type: Column, name: Column) -> Column:
-    mapping = F.create_map(*[x for k, v in EVENT_TYPES.items() for x in (F.lit(k), F.lit(v))])
+    mapping = literal_map(EVENT_TYPES)
     implied = F.coalesce(F.try_element_at(mapping, name), F.lit("custom"))
     return F.when(F.coalesce(sent_type, F.lit("")) != "", sent_type).otherwise(implied)
 
@@ -165,7 +165,7 @@ class Ingested:
 
 def _post_event_rows(admitted: DataFrame) -> DataFrame:
     rows = explode_events(admitted.withColumn("decode_error", F.lit(None)).withColumn(
-        "_body", F.struct(F.col("events").alias("events"))))
+        "_body", F.struct(F.col("public_key").alias("k"), F.col("events").alias("events"))))
     e = F.col("event")
 
     def text(field: str) -> Column:
@@ -210,7 +210,7 @@ def ingest(requests: DataFrame, projects: DataFrame, settings: DataFrame,
            rules=DOMAIN_RULES) -> Ingested:
     """Admitted requests become canonical event rows (plus request_id and position);
     the rest become dead letters."""
-    classified = classify_requests(requests, projects, settings)
+    classified = classify_requests(spread(requests), projects, settings)
     admitted = classified.where(F.col("error").isNull())
     # Request-level enrichment happens once per request, before any explode.
     admitted = admitted.withColumn("ip", client_ip(F.col("x_forwarded_for"), F.col("x_real_ip"),
@@ -222,11 +222,9 @@ def ingest(requests: DataFrame, projects: DataFrame, settings: DataFrame,
     utm = F.when(F.coalesce(F.size("sent_utm"), F.lit(0)) > 0, F.col("sent_utm")) \
         .otherwise(url_params(F.col("url")))
     rows = rows.withColumn("utm", utm)
-    rows = rows.withColumn("_ref", apply_campaign(attribute(F.col("referrer"), rules), F.col("utm")))
+    rows = with_attribution(rows, "referrer", "utm", rules)
     rows = rows.select(
         "*", event_id(F.col("request_id"), F.col("position")).alias("event_id"),
-        F.col("_ref.source").alias("ref_source"), F.col("_ref.category").alias("ref_source_category"),
-        F.col("_ref.medium").alias("ref_medium"),
         *[F.col(f"_ua.{c}").alias(c) for c in ("ua_browser", "ua_browser_version", "ua_os",
                                                "ua_os_version", "ua_device", "ua_device_type")],
         F.col("_props.props_string").alias("props_string"),

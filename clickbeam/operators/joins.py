@@ -28,3 +28,15 @@ def combine_single_rows(*parts: DataFrame) -> DataFrame:
     for part in parts:
         columns.extend(part.columns)
     return union.agg(*[F.max(c).alias(c) for c in columns])
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a DataFrame that arrives in fewer splits than the cluster has cores.
+
+    CPU-heavy row work (JSON decoding, enrichment) on an input read as one
+    or two splits would otherwise run in one or two tasks.  Inputs that are
+    already split widely are returned unchanged, so large inputs pay no
+    extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

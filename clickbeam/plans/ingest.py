@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickbeam.functions.devices import device_fields
 from clickbeam.functions.network import client_ip
-from clickbeam.functions.referrers import apply_campaign, attribute
+from clickbeam.functions.referrers import with_attribution
 from clickbeam.functions.urls import url_params
 from clickbeam.operators import ingest as IG
 from clickbeam.sources import collect, sinks
@@ -106,18 +106,14 @@ def ingest_collect_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def attribute_referrers(spark: SparkSession, folder: str) -> DataFrame:
     """Referrer-only attribution of every stored event."""
-    ev = Tables(spark, folder).events()
-    a = attribute(F.col("referrer"))
-    return ev.select("event_id", "project_id", "referrer", a["source"].alias("ref_source"),
-                     a["category"].alias("ref_source_category"), a["medium"].alias("ref_medium"))
+    ev = Tables(spark, folder).events().select("event_id", "project_id", "referrer")
+    return with_attribution(ev, "referrer", None)
 
 
 def apply_campaign_overrides(spark: SparkSession, folder: str) -> DataFrame:
     """Referrer attribution overridden by campaign parameters, for every stored event."""
-    ev = Tables(spark, folder).events()
-    a = apply_campaign(attribute(F.col("referrer")), F.col("utm"))
-    return ev.select("event_id", "project_id", "referrer", "utm", a["source"].alias("ref_source"),
-                     a["category"].alias("ref_source_category"), a["medium"].alias("ref_medium"))
+    ev = Tables(spark, folder).events().select("event_id", "project_id", "referrer", "utm")
+    return with_attribution(ev, "referrer", "utm")
 
 
 def extract_url_params(spark: SparkSession, folder: str) -> DataFrame:

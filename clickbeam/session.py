@@ -19,6 +19,10 @@ BASE_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.parquet.filterPushdown": "true",
+    # The JVM never JIT-compiles methods over 8000 bytes of bytecode; a fused
+    # stage method above that runs interpreted (10x slower).  At this limit
+    # Spark splits such stages instead (enrichment has wide expressions).
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

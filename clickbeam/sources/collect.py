@@ -36,12 +36,20 @@ def decode_posts(requests: DataFrame) -> DataFrame:
     return posts.withColumn("decode_error", error)
 
 
+HEAVY_COLUMNS = ("body", "data", "events", "_body", "query")
+
+
 def explode_events(posts: DataFrame) -> DataFrame:
-    """One row per client event of the decodable POSTs: the first 100, 0-based position."""
+    """One row per client event of the decodable POSTs: the first 100, 0-based position.
+
+    The raw body and the decoded event array are dropped in the same step,
+    so no exploded row carries its whole request.
+    """
     ok = posts.where(F.col("decode_error").isNull())
-    return ok.select("*", F.posexplode(F.slice(F.coalesce(F.col("_body.events"),
-                                                          F.array()), 1, MAX_EVENTS))
-                     .alias("position", "event"))
+    keep = [c for c in ok.columns if c not in HEAVY_COLUMNS]
+    events = F.slice(F.coalesce(F.col("_body.events"), F.array()), 1, MAX_EVENTS)
+    return ok.select(*keep, F.col("_body.k").alias("_key"),
+                     F.posexplode(events).alias("position", "event"))
 
 
 def read_collect_batches(requests: DataFrame) -> DataFrame:
@@ -49,7 +57,7 @@ def read_collect_batches(requests: DataFrame) -> DataFrame:
     ev = explode_events(decode_posts(requests))
     return ev.select(
         "request_id", F.col("position").cast("int").alias("position"),
-        F.col("_body.k").alias("public_key"),
+        F.col("_key").alias("public_key"),
         F.coalesce(F.col("event.event"), F.lit("")).alias("event_name"),
         F.col("event.ts").alias("client_ts"),
         F.coalesce(F.col("event.anon_id"), F.lit("")).alias("anon_id"),

@@ -158,27 +158,29 @@ def reattribute(spark: SparkSession, root: str, rules=None) -> list[int]:
 
     Only months where some row's attribution changes are rewritten.
     """
-    from clickbeam.functions.referrers import DOMAIN_RULES, apply_campaign, attribute
+    from clickbeam.functions.referrers import DOMAIN_RULES, with_attribution
 
     files = Files(spark)
     root = root.rstrip("/")
     months = _month_dirs(files, root)
     if not months:
         return []
-    fresh = apply_campaign(attribute(F.col("referrer"), rules or DOMAIN_RULES), F.col("utm"))
+    rules = rules or DOMAIN_RULES
     stored = spark.read.option("basePath", root).schema(STORED_EVENT_SCHEMA).parquet(
         f"{root}/batch_id=*")
-    changed = (stored.where((F.col("ref_source") != fresh["source"])
-                            | (F.col("ref_source_category") != fresh["category"])
-                            | (F.col("ref_medium") != fresh["medium"]))
+    old = stored.select(PARTITION_COLUMN, "referrer", "utm",
+                        F.struct("ref_source", "ref_source_category", "ref_medium").alias("_old"))
+    fresh = with_attribution(old, "referrer", "utm", rules)
+    # One row per month that needs a rewrite: a handful of small values.
+    changed = (fresh.where(F.col("_old") != F.struct("ref_source", "ref_source_category",
+                                                      "ref_medium"))
                .select(PARTITION_COLUMN).distinct().collect())
     rewritten = []
     for row in changed:
         month = row[0]
-        _rewrite_month(spark, files, root, month, months[month], transform=lambda df: df
-                       .withColumn("_a", fresh)
-                       .withColumn("ref_source", F.col("_a.source"))
-                       .withColumn("ref_source_category", F.col("_a.category"))
-                       .withColumn("ref_medium", F.col("_a.medium")).drop("_a"))
+        _rewrite_month(spark, files, root, month, months[month],
+                       transform=lambda df: with_attribution(
+                           df.drop("ref_source", "ref_source_category", "ref_medium"),
+                           "referrer", "utm", rules).select(*df.columns))
         rewritten.append(month)
     return rewritten
