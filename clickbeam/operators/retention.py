@@ -78,13 +78,35 @@ def _earliest_period_start(start: dt.datetime, period: str) -> dt.date:
     return day
 
 
-def retention_matrix(activity: DataFrame, periods: int = 8,
-                     by: Sequence[str] | None = None) -> DataFrame:
-    """Per cohort: its size (visitors at offset 0) and zero-filled return percentages."""
+def cohort_starters(events: DataFrame, start: dt.datetime, end: dt.datetime,
+                    start_event: str = "page_view", period: str = "day",
+                    by: Sequence[str] | None = None) -> DataFrame:
+    """Visitors whose first start event in the range falls in each cohort period."""
+    by = keys_or_default(by)
+    keys = [*by, "anon_id"]
+    firsts = (scope(events, start, end).where(F.col("event_name") == start_event)
+              .groupBy(*keys).agg(F.min("ts").alias("first_ts")))
+    return (firsts.groupBy(*by, period_start("first_ts", period).alias("cohort_date"))
+            .agg(F.count(F.lit(1)).alias("starters")))
+
+
+def retention_matrix(activity: DataFrame, periods: int = 8, by: Sequence[str] | None = None,
+                     starters: DataFrame | None = None) -> DataFrame:
+    """Per cohort: its size and zero-filled return percentages.
+
+    By default the size is the number of visitors returning at offset 0
+    (everyone, when start and return events are the same).  With
+    ``starters`` (from ``cohort_starters``) the size is the number of
+    visitors who started in the cohort instead.
+    """
     by = keys_or_default(by)
     per_cohort = activity.groupBy(*by, "cohort_date").agg(
         F.map_from_entries(F.collect_list(F.struct("offset", "users"))).alias("m"))
-    size = F.coalesce(F.col("m")[0], F.lit(0)).cast("long")
+    if starters is not None:
+        per_cohort = per_cohort.join(starters, [*by, "cohort_date"], "left")
+        size = F.coalesce(F.col("starters"), F.lit(0)).cast("long")
+    else:
+        size = F.coalesce(F.col("m")[0], F.lit(0)).cast("long")
     rates = F.transform(
         F.sequence(F.lit(0), F.lit(periods - 1)),
         lambda i: F.when((F.col("cohort_size") > 0) & F.col("m")[i].isNotNull(),

@@ -78,9 +78,21 @@ def compact_event_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expire_old_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Expire rows older than 25 months from a written event table; rows left per month."""
+    """Expire data older than 25 months from written event, session and daily tables.
+
+    Returns the remaining event rows per month.
+    """
+    from clickbeam.operators.rollups import daily_metrics_states
+    from clickbeam.operators.sessions import sessions_table
+
+    ev = Tables(spark, folder).events()
     root = work_dir(spark, "events")
-    sinks.write_events(Tables(spark, folder).events(), root, batch_id=0)
+    sinks.write_events(ev, root, batch_id=0)
+    sessions_root, daily_root = work_dir(spark, "sessions"), work_dir(spark, "daily")
+    sinks.store_sessions(spark, sessions_table(ev), sessions_root)
+    sinks.store_daily_states(spark, daily_metrics_states(ev), daily_root)
     maintenance.expire_events(spark, root, AS_OF, months=25)
+    maintenance.expire_month_partitions(spark, sessions_root, "started_month", "started_at", AS_OF, 25)
+    maintenance.expire_month_partitions(spark, daily_root, "day_month", "day", AS_OF, 25)
     stored = sinks.read_stored_events(spark, root)
     return stored.groupBy("event_month").agg(F.count(F.lit(1)).alias("rows"))

@@ -184,3 +184,39 @@ def reattribute(spark: SparkSession, root: str, rules=None) -> list[int]:
                            "referrer", "utm", rules).select(*df.columns))
         rewritten.append(month)
     return rewritten
+
+
+def expire_month_partitions(spark: SparkSession, root: str, partition_col: str, time_col: str,
+                            as_of: dt.datetime, months: int = 25) -> dict:
+    """Expiry for derived tables partitioned by a yyyymm column (sessions, daily rollups).
+
+    Rows expire when ``time_col`` + ``months`` months <= as_of; whole expired
+    months are removed and the boundary month is rewritten.
+    """
+    files = Files(spark)
+    root = root.rstrip("/")
+    as_of = utc(as_of)
+    dropped, rewritten = [], []
+    for month_dir in files.list_dirs(root):
+        name = month_dir.rstrip("/").rsplit("/", 1)[-1]
+        if not name.startswith(f"{partition_col}="):
+            continue
+        month = int(name.split("=", 1)[1])
+        start, end = month_bounds(month)
+        token = uuid.uuid4().hex[:12]
+        if add_months(end, months) <= as_of:
+            files.rename(month_dir, f"{root}/_trash/{token}")
+            files.delete_own(f"{root}/_trash/{token}")
+            dropped.append(month)
+        elif add_months(start, months) <= as_of:
+            staging = f"{root}/_staging/{token}"
+            kept = spark.read.parquet(month_dir).where(
+                ~expired(time_col, as_of, months) if time_col != "day"
+                else F.add_months(F.col("day"), months) > F.lit(as_of.date()))
+            kept.write.mode("overwrite").parquet(staging)
+            files.rename(month_dir, f"{root}/_trash/{token}")
+            files.rename(staging, month_dir)
+            files.delete_own(f"{root}/_trash/{token}")
+            files.delete_own(f"{root}/_staging")
+            rewritten.append(month)
+    return {"dropped": dropped, "rewritten": rewritten}

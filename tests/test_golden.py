@@ -113,3 +113,18 @@ def test_sessions_split_at_exact_timeout(spark):
 
 def test_golden_rows_are_twelve():
     assert len(GOLDEN) == 12
+
+
+def test_retention_with_starter_sizes(spark):
+    # b starts on Jan 1 with a page view but returns only through add_to_cart on Jan 7.
+    rows_ = [("s1", "a", "a", "2024-01-01 10:00:00", "page_view", "/", None, True),
+             ("s2", "b", "b", "2024-01-01 11:00:00", "page_view", "/", None, True),
+             ("s3", "a", "a", "2024-01-02 10:00:00", "add_to_cart", "/", None, False)]
+    ev = events_frame(spark, rows_)
+    start, end = t("2024-01-01 00:00:00"), t("2024-01-31 23:59:59")
+    activity = retention.cohort_activity(ev, start, end, "page_view", "add_to_cart", "day", 8)
+    default = retention.retention_matrix(activity, 8).collect()
+    assert [(r["cohort_size"], list(r["rates"])[:2]) for r in default] == [(0, [0.0, 0.0])]
+    starters = retention.cohort_starters(ev, start, end, "page_view", "day")
+    by_starters = retention.retention_matrix(activity, 8, starters=starters).collect()
+    assert [(r["cohort_size"], list(r["rates"])[:2]) for r in by_starters] == [(2, [0.0, 50.0])]
