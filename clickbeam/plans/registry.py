@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from clickbeam.plans import (behaviour, campaigns, explorer, ingest, insights, reports, rollups,
-                             sessions, streaming, tables, users)
+from clickbeam.plans import (behaviour, campaigns, commerce, explorer, ingest, insights, reports,
+                             rollups, sessions, streaming, tables, users)
 
 JOBS = {
     "read_collect_batches": ingest.read_collect_batches,
@@ -84,4 +84,6 @@ JOBS = {
     "live_feed": streaming.live_feed,
     "stream_active_users": streaming.stream_active_users,
     "stream_sessionize": streaming.stream_sessionize,
+    "product_performance": commerce.product_performance,
+    "cart_abandonment": commerce.cart_abandonment,
 }
