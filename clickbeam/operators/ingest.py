@@ -22,7 +22,7 @@ from clickbeam.functions.urls import url_params
 from clickbeam.operators.joins import broadcast_if_small, spread
 from clickbeam.schema import (DEFAULT_ALLOWED_ORIGINS, DEFAULT_SAMPLE_RATE,
                               DEFAULT_SESSION_TIMEOUT_MINUTES)
-from clickbeam.sources.collect import decode_pixels, decode_posts, explode_events, invented_id
+from clickbeam.sources.collect import MAX_EVENTS, decode_pixels, decode_posts, invented_id
 from clickbeam.sources.sinks import canonical_columns
 
 # Event type implied by an exact event name when the client sends none.
@@ -70,14 +70,16 @@ def split_props(props: Column) -> Column:
                 .when(F.startswith(t, F.lit("OBJECT")) | F.startswith(t, F.lit("ARRAY")), F.lit("j"))
                 .otherwise(F.lit("d")))
 
+    # The JSON type of each value is worked out once, then each map keeps its kinds.
+    typed = F.transform_values(p, lambda k, v: F.struct(kind(v).alias("k"), v.alias("v")))
     strings = F.transform_values(
-        F.map_filter(p, lambda k, v: kind(v).isin("s", "n", "j")),
-        lambda k, v: F.when(kind(v) == "s", F.variant_get(v, "$", "string"))
-        .when(kind(v) == "n", F.lit("")).otherwise(F.to_json(v)))
-    numbers = F.transform_values(F.map_filter(p, lambda k, v: kind(v) == "d"),
-                                 lambda k, v: F.try_variant_get(v, "$", "double"))
-    bools = F.transform_values(F.map_filter(p, lambda k, v: kind(v) == "b"),
-                               lambda k, v: F.variant_get(v, "$", "boolean"))
+        F.map_filter(typed, lambda k, x: x["k"].isin("s", "n", "j")),
+        lambda k, x: F.when(x["k"] == "s", F.variant_get(x["v"], "$", "string"))
+        .when(x["k"] == "n", F.lit("")).otherwise(F.to_json(x["v"])))
+    numbers = F.transform_values(F.map_filter(typed, lambda k, x: x["k"] == "d"),
+                                 lambda k, x: F.try_variant_get(x["v"], "$", "double"))
+    bools = F.transform_values(F.map_filter(typed, lambda k, x: x["k"] == "b"),
+                               lambda k, x: F.variant_get(x["v"], "$", "boolean"))
     return F.struct(strings.alias("props_string"), numbers.alias("props_number"),
                     bools.alias("props_bool"))
 
@@ -126,9 +128,9 @@ def classify_requests(requests: DataFrame, projects: DataFrame, settings: DataFr
     common = ["request_id", "received_at", "method", "data", "public_key", "decode_error", "origin",
               "referer", "user_agent", "x_forwarded_for", "x_real_ip", "remote_addr", "events",
               *[f"q_{n}" for n in ("e", "aid", "sid", "url", "path", "ref", "title")]]
-    for name in common:
-        if name not in posts.columns:
-            posts = posts.withColumn(name, F.lit(None).cast("string"))
+    present = set(posts.columns)
+    posts = posts.withColumns({name: F.lit(None).cast("string")
+                               for name in common if name not in present})
     both = posts.select(*common).unionByName(pixels.select(*common))
     known = broadcast_if_small(project_settings_table(projects, settings))
     both = both.join(known, "public_key", "left")
@@ -159,77 +161,99 @@ def dead_letters(classified: DataFrame) -> DataFrame:
 
 @dataclass
 class Ingested:
-    events: DataFrame
-    dead_letters: DataFrame
+    """Result of one ingestion pass.
 
+    ``rows`` holds both kinds ('event' rows with the canonical columns,
+    'dead' rows with id, data and error), so writing it once computes the
+    whole pass once; ``events`` and ``dead_letters`` are views of it.
+    """
+    rows: DataFrame
 
-def _post_event_rows(admitted: DataFrame) -> DataFrame:
-    rows = explode_events(admitted.withColumn("decode_error", F.lit(None)).withColumn(
-        "_body", F.struct(F.col("public_key").alias("k"), F.col("events").alias("events"))))
-    e = F.col("event")
-
-    def text(field: str) -> Column:
-        return F.coalesce(e[field], F.lit(""))
-
-    return rows.select(
-        "*",
-        text("event").alias("event_name"), event_type(e["type"], text("event")).alias("event_type"),
-        event_time(e["ts"], F.col("received_at")).alias("ts"),
-        text("anon_id").alias("anon_id"), e["user_id"].alias("user_id"),
-        text("session_id").alias("session_id"),
-        F.coalesce(e["is_new_session"], F.lit(False)).alias("is_new_session"),
-        *[text(c).alias(c) for c in ("url", "path", "referrer", "title", "hash", "search",
-                                     "locale", "currency")],
-        e["utm"].alias("sent_utm"), e["screen_width"].alias("screen_width"),
-        e["screen_height"].alias("screen_height"),
-        e["revenue"].try_cast("decimal(18,4)").alias("revenue"),
-        *[e[c].alias(c) for c in ("order_id", "product_id", "product_name", "product_category",
-                                  "quantity", "banner_id", "banner_variant", "user_props", "lcp",
-                                  "fid", "cls", "ttfb", "fcp", "scroll_depth")],
-        split_props(e["props"]).alias("_props"))
-
-
-def _pixel_event_rows(admitted: DataFrame) -> DataFrame:
-    def text(name: str) -> Column:
-        return F.coalesce(F.col(f"q_{name}"), F.lit(""))
+    @property
+    def events(self) -> DataFrame:
+        return self.rows.where(F.col("kind") == "event").drop("kind", "data", "error")
 
-    return admitted.select(
-        "*", F.lit(0).alias("position"), F.col("q_e").alias("event_name"),
-        F.lit("custom").alias("event_type"), F.col("received_at").alias("ts"),
-        F.when(text("aid") != "", text("aid")).otherwise(invented_id("anon_", F.col("request_id")))
-        .alias("anon_id"),
-        F.lit(None).cast("string").alias("user_id"),
-        F.when(text("sid") != "", text("sid")).otherwise(invented_id("sess_", F.col("request_id")))
-        .alias("session_id"),
-        F.lit(False).alias("is_new_session"),
-        text("url").alias("url"), text("path").alias("path"), text("ref").alias("referrer"),
-        text("title").alias("title"))
+    @property
+    def dead_letters(self) -> DataFrame:
+        return self.rows.where(F.col("kind") == "dead").select(
+            F.col("request_id").alias("id"), "data", "error")
 
 
 def ingest(requests: DataFrame, projects: DataFrame, settings: DataFrame,
            rules=DOMAIN_RULES) -> Ingested:
-    """Admitted requests become canonical event rows (plus request_id and position);
-    the rest become dead letters."""
+    """Decode, admit and enrich a request log in one pass.
+
+    Every request is classified once.  Admitted POSTs are exploded into
+    their first 100 events, admitted GETs give one event, and each rejected
+    request gives one dead-letter row; empty and flat bodies give nothing.
+    Address and user agent are resolved per request, before the explode,
+    and only rejected requests keep their raw data.
+    """
     classified = classify_requests(spread(requests), projects, settings)
-    admitted = classified.where(F.col("error").isNull())
-    # Request-level enrichment happens once per request, before any explode.
-    admitted = admitted.withColumn("ip", client_ip(F.col("x_forwarded_for"), F.col("x_real_ip"),
-                                                   F.col("remote_addr"))) \
-        .withColumn("_ua", device_fields(F.col("user_agent")))
-    posts = _post_event_rows(admitted.where(F.col("method") == "POST"))
-    pixels = _pixel_event_rows(admitted.where(F.col("method") == "GET"))
-    rows = posts.unionByName(pixels, allowMissingColumns=True)
+    ok = F.col("error").isNull()
+    is_get = F.col("method") == "GET"
+    event_type_ = classified.schema["events"].dataType.elementType
+    items = (F.when(~ok | is_get, F.array(F.lit(None).cast(event_type_)))
+             .otherwise(F.slice(F.coalesce(F.col("events"), F.array().cast(
+                 classified.schema["events"].dataType)), 1, MAX_EVENTS)))
+    base = classified.withColumns({
+        "data": F.when(~ok, F.col("data")),
+        "ip": F.when(ok, client_ip(F.col("x_forwarded_for"), F.col("x_real_ip"),
+                                   F.col("remote_addr"))),
+        "_ua": F.when(ok, device_fields(F.col("user_agent"))),
+        "_items": items})
+    keep = [c for c in base.columns if c not in ("events", "_items", "body")]
+    rows = base.select(*keep, F.posexplode_outer("_items").alias("position", "event"))
+    kind = (F.when(~ok, F.lit("dead")).when(is_get, F.lit("event"))
+            .when(F.col("position").isNotNull(), F.lit("event")))
+    rows = rows.withColumn("kind", kind).where(F.col("kind").isNotNull())
+
+    e = F.col("event")
+
+    def sent(field: str) -> Column:
+        return F.coalesce(e[field], F.lit(""))
+
+    def query(name: str) -> Column:
+        return F.coalesce(F.col(f"q_{name}"), F.lit(""))
+
+    def either(get_value: Column, post_value: Column) -> Column:
+        return F.when(is_get, get_value).otherwise(post_value)
+
+    fields = {
+        "event_name": either(F.col("q_e"), sent("event")),
+        "event_type": either(F.lit("custom"), event_type(e["type"], sent("event"))),
+        "ts": either(F.col("received_at"), event_time(e["ts"], F.col("received_at"))),
+        "anon_id": either(F.when(query("aid") != "", query("aid"))
+                          .otherwise(invented_id("anon_", F.col("request_id"))), sent("anon_id")),
+        "user_id": either(F.lit(None).cast("string"), e["user_id"]),
+        "session_id": either(F.when(query("sid") != "", query("sid"))
+                             .otherwise(invented_id("sess_", F.col("request_id"))),
+                             sent("session_id")),
+        "is_new_session": either(F.lit(False), F.coalesce(e["is_new_session"], F.lit(False))),
+        "url": either(query("url"), sent("url")),
+        "path": either(query("path"), sent("path")),
+        "referrer": either(query("ref"), sent("referrer")),
+        "title": either(query("title"), sent("title")),
+        "revenue": e["revenue"].try_cast("decimal(18,4)"),
+        "sent_utm": e["utm"],
+        "_props": split_props(e["props"]),
+        "position": F.col("position").cast("int"),
+    }
+    for c in ("hash", "search", "locale", "currency"):
+        fields[c] = sent(c)
+    for c in ("screen_width", "screen_height", "order_id", "product_id", "product_name",
+              "product_category", "quantity", "banner_id", "banner_variant", "user_props",
+              "lcp", "fid", "cls", "ttfb", "fcp", "scroll_depth"):
+        fields[c] = e[c]
+    rows = rows.withColumns(fields)
     utm = F.when(F.coalesce(F.size("sent_utm"), F.lit(0)) > 0, F.col("sent_utm")) \
         .otherwise(url_params(F.col("url")))
-    rows = rows.withColumn("utm", utm)
-    rows = with_attribution(rows, "referrer", "utm", rules)
-    rows = rows.select(
-        "*", event_id(F.col("request_id"), F.col("position")).alias("event_id"),
-        *[F.col(f"_ua.{c}").alias(c) for c in ("ua_browser", "ua_browser_version", "ua_os",
-                                               "ua_os_version", "ua_device", "ua_device_type")],
-        F.col("_props.props_string").alias("props_string"),
-        F.col("_props.props_number").alias("props_number"),
-        F.col("_props.props_bool").alias("props_bool"))
-    events = canonical_columns(rows, extra=[F.col("request_id"),
-                                            F.col("position").cast("int").alias("position")])
-    return Ingested(events=events, dead_letters=dead_letters(classified))
+    rows = with_attribution(rows.withColumn("utm", utm), "referrer", "utm", rules)
+    rows = rows.withColumns({
+        "event_id": event_id(F.col("request_id"), F.col("position")),
+        **{c: F.col(f"_ua.{c}") for c in ("ua_browser", "ua_browser_version", "ua_os",
+                                          "ua_os_version", "ua_device", "ua_device_type")},
+        **{c: F.col(f"_props.{c}") for c in ("props_string", "props_number", "props_bool")}})
+    combined = canonical_columns(rows, extra=[F.col("request_id"), F.col("position"),
+                                              F.col("kind"), F.col("data"), F.col("error")])
+    return Ingested(rows=combined)

@@ -98,10 +98,10 @@ def ingest_collect_log(spark: SparkSession, folder: str) -> DataFrame:
     out = IG.ingest(t.requests(), t.dim("projects"), t.dim("project_settings"))
     batch = hashlib.md5(t.path("collect_requests").encode()).hexdigest()[:16]
     root = work_dir(spark, "ingest")
-    staged = sinks.store_table(spark, out.events, "ingest-staging", root=f"{root}/staging")
-    sinks.write_events(staged.drop("request_id", "position"), f"{root}/events", batch)
-    sinks.write_dead_letters(out.dead_letters, f"{root}/dead_letters", batch)
-    return staged.select(*OUTPUT_COLUMNS)
+    staged = IG.Ingested(sinks.store_table(spark, out.rows, "ingest-staging", root=f"{root}/staging"))
+    sinks.write_events(staged.events.drop("request_id", "position"), f"{root}/events", batch)
+    sinks.write_dead_letters(staged.dead_letters, f"{root}/dead_letters", batch)
+    return staged.events.select(*OUTPUT_COLUMNS)
 
 
 def attribute_referrers(spark: SparkSession, folder: str) -> DataFrame:

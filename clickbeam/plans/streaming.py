@@ -8,6 +8,7 @@ Output and checkpoints live in a fresh folder under the checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickbeam.plans.ingest import OUTPUT_COLUMNS
 from clickbeam.session import work_dir
@@ -40,7 +41,7 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     _run(jobs.ingest_stream(source, lambda: (t.dim("projects"), t.dim("project_settings")),
                             root, f"{root}/_checkpoint", ONCE))
     staged = spark.read.option("basePath", f"{root}/staged").parquet(f"{root}/staged/batch_id=*")
-    return staged.select(*OUTPUT_COLUMNS)
+    return staged.where(F.col("kind") == "event").select(*OUTPUT_COLUMNS)
 
 
 def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:

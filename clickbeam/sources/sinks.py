@@ -40,8 +40,9 @@ def canonical_columns(ev: DataFrame, extra: list[Column] | None = None) -> DataF
     ``extra`` columns are appended after them.
     """
     cols = []
+    present = set(ev.columns)
     for name, dtype, nullable in EVENT_FIELDS:
-        value = F.col(name).cast(dtype) if name in ev.columns else F.lit(None).cast(dtype)
+        value = F.col(name).cast(dtype) if name in present else F.lit(None).cast(dtype)
         if not nullable and name not in ("ts", "received_at"):
             value = F.coalesce(value, _default(dtype))
         cols.append(value.alias(name))

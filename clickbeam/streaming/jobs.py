@@ -63,10 +63,11 @@ def ingest_stream(requests: DataFrame, load_dimensions: Callable[[], tuple[DataF
         projects, settings = load_dimensions()
         out = IG.ingest(batch, projects, settings)
         staged_path = f"{out_root}/staged/batch_id={batch_id}"
-        out.events.write.mode("overwrite").parquet(staged_path)
-        staged = batch.sparkSession.read.schema(out.events.schema).parquet(staged_path)
-        sinks.write_events(staged.drop("request_id", "position"), f"{out_root}/events", batch_id)
-        sinks.write_dead_letters(out.dead_letters, f"{out_root}/dead_letters", batch_id)
+        out.rows.write.mode("overwrite").parquet(staged_path)
+        staged = IG.Ingested(batch.sparkSession.read.schema(out.rows.schema).parquet(staged_path))
+        sinks.write_events(staged.events.drop("request_id", "position"), f"{out_root}/events",
+                           batch_id)
+        sinks.write_dead_letters(staged.dead_letters, f"{out_root}/dead_letters", batch_id)
 
     return _start(requests, handle, checkpoint, trigger)
 

@@ -91,7 +91,7 @@ def test_ingest_stream_equals_batch(spark, folder, tmp_path):
     t = Tables(spark, folder)
     run(jobs.ingest_stream(jobs.request_stream(spark, str(src), 1),
                            lambda: (t.dim("projects"), t.dim("project_settings")), out, ck, ONCE))
-    staged = spark.read.parquet(f"{out}/staged")
+    staged = spark.read.parquet(f"{out}/staged").where(F.col("kind") == "event")
     batch = IG.ingest(t.requests(), t.dim("projects"), t.dim("project_settings"))
     cols = ["request_id", "position", "event_id", "event_name", "event_type", "ts", "anon_id",
             "path", "ip", "ref_source", "ref_source_category", "ref_medium", "ua_device_type"]
