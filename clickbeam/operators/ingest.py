@@ -105,10 +105,12 @@ def origin_allowed() -> Column:
         .otherwise(F.col("referer"))
     h = F.lower(header)
     entries = F.col("allowed_origins")
-    return (F.coalesce(header, F.lit("")).isin("", "null")
-            | (F.size(entries) == 0)
-            | F.exists(entries, lambda a: (a == "*") | F.contains(h, F.lower(a)))
-            | F.contains(h, F.lower(F.col("domain"))))
+    allowed = (F.coalesce(header, F.lit("")).isin("", "null")
+               | (F.coalesce(F.size(entries), F.lit(0)) <= 0)
+               | F.exists(F.coalesce(entries, F.array().cast("array<string>")),
+                          lambda a: a.isNotNull() & ((a == "*") | F.contains(h, F.lower(a))))
+               | F.contains(h, F.lower(F.col("domain"))))
+    return F.coalesce(allowed, F.lit(False))
 
 
 def classify_requests(requests: DataFrame, projects: DataFrame, settings: DataFrame) -> DataFrame:
