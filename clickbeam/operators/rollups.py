@@ -116,8 +116,12 @@ def daily_metrics(ev: DataFrame) -> DataFrame:
 
 
 def platform_usage(ev: DataFrame, workspaces: DataFrame, accounts: DataFrame,
-                   projects: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One row: events and approximate visitors today and this month, and tenant counts."""
+                   projects: DataFrame, as_of: dt.datetime, exact: bool = False) -> DataFrame:
+    """One row: events and approximate visitors today and this month, and tenant counts.
+
+    Visitors are HLL estimates (1% error) unless ``exact`` is set, which
+    counts distinct visitors exactly at the cost of a shuffle by visitor.
+    """
     as_of = utc(as_of)
     month_start = as_of.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
     day_start = as_of.replace(hour=0, minute=0, second=0, microsecond=0)
@@ -125,13 +129,22 @@ def platform_usage(ev: DataFrame, workspaces: DataFrame, accounts: DataFrame,
     rows = scope(ev, min(month_start, day_start), max(as_of, day_end))
     today = F.to_date("ts") == F.lit(as_of.date())
     month = F.col("ts") <= F.lit(as_of)
-    usage = rows.agg(
-        F.count_if(today).alias("events_today"),
-        F.count_if(month).alias("events_month"),
-        F.approx_count_distinct(F.when(today, F.col("anon_id")), 0.01).cast("double")
-        .alias("visitors_today_est"),
-        F.approx_count_distinct(F.when(month, F.col("anon_id")), 0.01).cast("double")
-        .alias("visitors_month_est"))
+    if exact:
+        per_visitor = rows.groupBy("anon_id").agg(F.count_if(today).alias("t"),
+                                                  F.count_if(month).alias("m"))
+        usage = per_visitor.agg(
+            F.sum("t").cast("long").alias("events_today"),
+            F.sum("m").cast("long").alias("events_month"),
+            F.count_if(F.col("t") > 0).cast("double").alias("visitors_today_est"),
+            F.count_if(F.col("m") > 0).cast("double").alias("visitors_month_est"))
+    else:
+        usage = rows.agg(
+            F.count_if(today).alias("events_today"),
+            F.count_if(month).alias("events_month"),
+            F.approx_count_distinct(F.when(today, F.col("anon_id")), 0.01).cast("double")
+            .alias("visitors_today_est"),
+            F.approx_count_distinct(F.when(month, F.col("anon_id")), 0.01).cast("double")
+            .alias("visitors_month_est"))
     return combine_single_rows(
         usage,
         workspaces.agg(F.count(F.lit(1)).alias("workspaces")),

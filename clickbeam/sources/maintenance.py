@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from clickbeam.functions.time import utc
 from clickbeam.schema import PARTITION_COLUMN, STORED_EVENT_SCHEMA
-from clickbeam.sources.sinks import SORT_KEY, expired
+from clickbeam.sources.sinks import BLOOM_COLUMNS, SORT_KEY, expired
 
 
 class Files:
@@ -82,10 +82,13 @@ def _rewrite_month(spark: SparkSession, files: Files, root: str, month: int, dir
         rows = rows.where(keep)
     if transform is not None:
         rows = transform(rows)
-    (rows.repartitionByRange(target_files, "workspace_id", "project_id")
-     .sortWithinPartitions(*SORT_KEY)
-     .drop(PARTITION_COLUMN)
-     .write.mode("overwrite").parquet(f"{staging}/{PARTITION_COLUMN}={month}"))
+    writer = (rows.repartitionByRange(target_files, *SORT_KEY)
+              .sortWithinPartitions(*SORT_KEY)
+              .drop(PARTITION_COLUMN)
+              .write.mode("overwrite"))
+    for column in BLOOM_COLUMNS:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    writer.parquet(f"{staging}/{PARTITION_COLUMN}={month}")
     trash = f"{root}/_trash/{token}"
     for i, d in enumerate(dirs):
         files.rename(d, f"{trash}/{i}")

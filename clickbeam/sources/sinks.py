@@ -17,6 +17,8 @@ from clickbeam.schema import EVENT_FIELDS, PARTITION_COLUMN, STORED_EVENT_SCHEMA
 from clickbeam.session import work_dir
 
 SORT_KEY = ["workspace_id", "project_id", "event_name", "ts", "anon_id"]
+# Point lookups (one visitor, one session, one path) skip row groups by bloom filter.
+BLOOM_COLUMNS = ["anon_id", "session_id", "path"]
 
 
 def _default(dtype) -> Column:
@@ -61,10 +63,15 @@ def write_events(ev: DataFrame, root: str, batch_id: str | int) -> str:
     tenant, name and time stay selective.
     """
     rows = with_event_month(canonical_columns(ev))
-    rows = (rows.repartitionByRange(PARTITION_COLUMN, "workspace_id", "project_id")
+    # Ranges over the whole clustering key, so one very busy tenant is still
+    # split over many writers instead of landing in one task.
+    rows = (rows.repartitionByRange(PARTITION_COLUMN, *SORT_KEY)
             .sortWithinPartitions(PARTITION_COLUMN, *SORT_KEY))
     target = f"{root.rstrip('/')}/batch_id={batch_id}"
-    rows.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(target)
+    writer = rows.write.mode("overwrite").partitionBy(PARTITION_COLUMN)
+    for column in BLOOM_COLUMNS:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    writer.parquet(target)
     return target
 
 

@@ -71,3 +71,17 @@ def test_platform_usage(spark, data_root):
         (exact[0], exact[1], exact[4], exact[5], exact[6])
     assert abs(r["visitors_today_est"] - exact[2]) <= max(1.0, 0.05 * exact[2])
     assert abs(r["visitors_month_est"] - exact[3]) <= max(1.0, 0.05 * exact[3])
+
+
+def test_platform_usage_exact_mode(spark, data_root):
+    from clickbeam.operators.rollups import platform_usage
+    from clickbeam.plans.common import AS_OF
+    from clickbeam.sources.tables import Tables
+    t = Tables(spark, f"{data_root}/sf0.01")
+    args = (t.events(), t.dim("workspaces"), t.dim("accounts"), t.dim("projects"), AS_OF)
+    exact = platform_usage(*args, exact=True).first()
+    approx = platform_usage(*args).first()
+    assert exact["events_today"] == approx["events_today"]
+    assert exact["events_month"] == approx["events_month"]
+    assert abs(exact["visitors_month_est"] - approx["visitors_month_est"]) <= \
+        max(1.0, 0.05 * exact["visitors_month_est"])
