@@ -149,3 +149,25 @@ def campaign_audience(events: DataFrame, banners: DataFrame, variants: DataFrame
     assigned = assign_variants(capped, variants, seed)
     return capped.join(assigned, ["banner_id", "anon_id"]).select(
         "banner_id", "anon_id", "project_id", "variant_id")
+
+
+BANNER_EVENTS = ("banner_impression", "banner_cta_click", "banner_dismiss")
+
+
+def banner_results(events: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """A/B results per (project, banner, variant): impressions, CTA clicks, dismissals, CTR.
+
+    Banner and variant come from the event columns, else from the
+    ``banner_id`` / ``variant_id`` properties the tag sends.
+    """
+    rows = scope(events, start, end).where(F.col("event_name").isin(list(BANNER_EVENTS)))
+    banner = F.coalesce(F.col("banner_id"), F.try_element_at("props_string", F.lit("banner_id")))
+    variant = F.coalesce(F.col("banner_variant"),
+                         F.try_element_at("props_string", F.lit("variant_id")))
+    out = (rows.where(banner.isNotNull())
+           .groupBy("project_id", banner.alias("banner_id"), variant.alias("variant_id"))
+           .agg(F.count_if(F.col("event_name") == "banner_impression").alias("impressions"),
+                F.count_if(F.col("event_name") == "banner_cta_click").alias("clicks"),
+                F.count_if(F.col("event_name") == "banner_dismiss").alias("dismissals")))
+    return out.withColumn("click_through_rate", F.when(
+        F.col("impressions") > 0, F.lit(100.0) * F.col("clicks") / F.col("impressions")))

@@ -56,3 +56,22 @@ def cart_abandonment(ev: DataFrame, by: Sequence[str] | None = None) -> DataFram
         .alias("abandoned_value"))
     return out.withColumn("abandonment_rate",
                           F.lit(100.0) * F.col("abandoned_sessions") / F.col("cart_sessions"))
+
+
+def event_definitions(ev: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+    """Catalogue of event names: first and last seen, count and the property keys used.
+
+    Keys are collected after a first aggregation to distinct (name, key)
+    pairs, so each name's key list is bounded by the keys actually sent.
+    """
+    by = keys_or_default(by)
+    names = ev.groupBy(*by, "event_name").agg(
+        F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
+        F.count(F.lit(1)).alias("events"))
+    keys = ev.select(*by, "event_name", F.explode(F.array_union(
+        F.array_union(F.map_keys("props_string"), F.map_keys("props_number")),
+        F.map_keys("props_bool"))).alias("key")).distinct()
+    key_lists = keys.groupBy(*by, "event_name").agg(
+        F.array_sort(F.collect_list("key")).alias("property_keys"))
+    return names.join(key_lists, [*by, "event_name"], "left").withColumn(
+        "property_keys", F.coalesce("property_keys", F.array().cast("array<string>")))

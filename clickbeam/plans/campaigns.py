@@ -51,3 +51,9 @@ def campaign_audience(spark: SparkSession, folder: str) -> DataFrame:
     ev, banners, variants = _inputs(spark, folder)
     audience = C.campaign_audience(ev, banners, variants, AS_OF, RANGE_START, RANGE_END, SEED)
     return sinks.store_table(spark, audience, "campaign_audience", partition_by=["project_id"])
+
+
+def banner_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Impressions, clicks, dismissals and click-through rate per banner variant."""
+    ev, _, _ = _inputs(spark, folder)
+    return C.banner_results(ev, RANGE_START, RANGE_END)

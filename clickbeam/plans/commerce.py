@@ -18,3 +18,8 @@ def product_performance(spark: SparkSession, folder: str) -> DataFrame:
 def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cart abandonment per project."""
     return commerce.cart_abandonment(scope(Tables(spark, folder).events(), RANGE_START, RANGE_END))
+
+
+def event_definitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-name catalogue with property keys, over all stored events."""
+    return commerce.event_definitions(Tables(spark, folder).events())

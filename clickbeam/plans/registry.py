@@ -86,4 +86,6 @@ JOBS = {
     "stream_sessionize": streaming.stream_sessionize,
     "product_performance": commerce.product_performance,
     "cart_abandonment": commerce.cart_abandonment,
+    "event_definitions": commerce.event_definitions,
+    "banner_results": campaigns.banner_results,
 }
