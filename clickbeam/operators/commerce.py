@@ -75,3 +75,28 @@ def event_definitions(ev: DataFrame, by: Sequence[str] | None = None) -> DataFra
         F.array_sort(F.collect_list("key")).alias("property_keys"))
     return names.join(key_lists, [*by, "event_name"], "left").withColumn(
         "property_keys", F.coalesce("property_keys", F.array().cast("array<string>")))
+
+
+VITALS = ("lcp", "fid", "cls", "ttfb", "fcp")
+
+
+def web_vitals_summary(ev: DataFrame, accuracy: int = 10_000,
+                       by: Sequence[str] | None = None) -> DataFrame:
+    """Median and 75th percentile of each web vital per (group, path, device type).
+
+    Percentiles are approximate (``percentile_approx`` with the given
+    accuracy), so memory per group stays bounded however many samples a
+    page collects.
+    """
+    by = keys_or_default(by)
+    rows = ev.where(F.col("event_name") == "web_vitals")
+    device = F.when(F.col("ua_device_type") == "", F.lit("unknown")).otherwise(F.col("ua_device_type"))
+    aggs = [F.count(F.lit(1)).alias("samples")]
+    for v in VITALS:
+        q = F.percentile_approx(v, [0.5, 0.75], accuracy)
+        aggs += [q.alias(f"_{v}")]
+    out = rows.groupBy(*by, "path", device.alias("device_type")).agg(*aggs)
+    cols = [*by, "path", "device_type", "samples"]
+    for v in VITALS:
+        cols += [F.col(f"_{v}")[0].alias(f"{v}_p50"), F.col(f"_{v}")[1].alias(f"{v}_p75")]
+    return out.select(*cols)

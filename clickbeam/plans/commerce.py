@@ -23,3 +23,9 @@ def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
 def event_definitions(spark: SparkSession, folder: str) -> DataFrame:
     """Event-name catalogue with property keys, over all stored events."""
     return commerce.event_definitions(Tables(spark, folder).events())
+
+
+def web_vitals_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Web-vital medians and 75th percentiles per project, path and device type."""
+    ev = scope(Tables(spark, folder).events(), RANGE_START, RANGE_END)
+    return commerce.web_vitals_summary(ev)

@@ -88,4 +88,5 @@ JOBS = {
     "cart_abandonment": commerce.cart_abandonment,
     "event_definitions": commerce.event_definitions,
     "banner_results": campaigns.banner_results,
+    "web_vitals_summary": commerce.web_vitals_summary,
 }

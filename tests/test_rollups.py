@@ -85,3 +85,33 @@ def test_platform_usage_exact_mode(spark, data_root):
     assert exact["events_month"] == approx["events_month"]
     assert abs(exact["visitors_month_est"] - approx["visitors_month_est"]) <= \
         max(1.0, 0.05 * exact["visitors_month_est"])
+
+
+def test_web_vitals_percentiles_close_to_exact(spark, data_root):
+    from clickbeam.plans import commerce
+    folder = f"{data_root}/sf0.01"
+    exact = {(r[0], r[1], r[2]): r[3:] for r in duck(folder).sql("""
+        SELECT project_id, path, CASE WHEN ua_device_type = '' THEN 'unknown' ELSE ua_device_type END,
+               count(*), quantile_disc(lcp, 0.5), quantile_disc(lcp, 0.75)
+        FROM web_events WHERE event_name = 'web_vitals'
+          AND ts BETWEEN TIMESTAMPTZ '2026-01-01 00:00:00+00' AND TIMESTAMPTZ '2026-03-31 23:59:59+00'
+        GROUP BY 1, 2, 3""").fetchall()}
+    got = {(r["project_id"], r["path"], r["device_type"]): r
+           for r in commerce.web_vitals_summary(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for key, (samples, p50, p75) in exact.items():
+        r = got[key]
+        assert r["samples"] == samples
+        if p50 is not None:
+            # Far fewer samples than the sketch accuracy: the estimate is a sample value
+            # within one rank of the exact discrete quantile.
+            assert r["lcp_p50"] <= r["lcp_p75"]
+            values = sorted(v[0] for v in duck(folder).sql(
+                f"SELECT lcp FROM web_events WHERE event_name = 'web_vitals' AND lcp IS NOT NULL "
+                f"AND project_id = '{key[0]}' AND path = '{key[1].replace(chr(39), chr(39) * 2)}' "
+                f"AND CASE WHEN ua_device_type = '' THEN 'unknown' ELSE ua_device_type END = '{key[2]}' "
+                f"AND ts BETWEEN TIMESTAMPTZ '2026-01-01 00:00:00+00' "
+                f"AND TIMESTAMPTZ '2026-03-31 23:59:59+00'").fetchall())
+            for estimate, q in ((r["lcp_p50"], p50), (r["lcp_p75"], p75)):
+                assert estimate in values
+                assert abs(values.index(estimate) - values.index(q)) <= 1
