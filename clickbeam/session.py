@@ -44,6 +44,19 @@ def build_session(master: str | None = None, app_name: str = "clickbeam",
     return spark
 
 
+def ensure_job_settings(spark: SparkSession) -> None:
+    """Apply the settings every report relies on to a session built elsewhere.
+
+    Reports are defined in UTC, so the session time zone is pinned to UTC;
+    the generated-code method limit is lowered only where it is still at
+    its default.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", "65535") == "65535":
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", BASE_CONF["spark.sql.codegen.hugeMethodLimit"])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

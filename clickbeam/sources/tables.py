@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickbeam.session import ensure_job_settings
 from clickbeam.schema import (COLLECT_REQUEST_SCHEMA, DIMENSION_SCHEMAS,
                               PARTITION_COLUMN, STORED_EVENT_SCHEMA)
 
@@ -68,6 +69,7 @@ class Tables:
     """The tables of one deployment, stored as ``<folder>/<name>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        ensure_job_settings(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
 
