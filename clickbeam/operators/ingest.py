@@ -4,7 +4,8 @@ Per request: decode, admit (project key, active project, origin), resolve
 the client address and parse the user agent.  Per event (after the
 explode): ids, times, type, property maps, URL parameters and
 attribution.  Everything is a column expression plus one broadcast join
-to the (size-checked) project table, so ingestion needs no shuffle.
+to the (size-checked) project table, so decoding and enrichment need no
+shuffle; only a log that arrives in too few splits is spread over the cores.
 """
 
 from __future__ import annotations
@@ -34,8 +35,6 @@ EVENT_TYPES = {
     "banner_impression": "banner", "banner_click": "banner", "banner_dismiss": "banner",
 }
 
-ERROR_ORDER = ["too_large", "invalid_body", "missing_key", "unknown_project", "origin_denied"]
-
 
 def event_id(request_id: Column, position: Column) -> Column:
     """A UUID-shaped id derived only from (request id, position)."""
