@@ -3,13 +3,16 @@
 Plain Parquet has no atomic multi-file commit.  A rewritten month is built
 completely in a staging folder that readers never list, then published by
 directory renames (atomic per directory on HDFS-like stores): readers see
-the old month or the new one, never a half-written month.  Only folders
-this code created itself are removed.
+the old month or the new one, never a half-written month.  A journal is
+written before the first rename, so a run that stops half-way is completed
+by the next maintenance call (``recover``).  Only folders this code
+created itself are removed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,9 +54,49 @@ class Files:
             raise OSError(f"could not move {src} to {dst}")
 
     def delete_own(self, p: str) -> None:
-        """Delete a folder this module created (staging or trash)."""
+        """Delete a folder this module created (staging, trash or journal)."""
         self._fs(p).delete(self._path(p), True)
 
+    def exists(self, p: str) -> bool:
+        return bool(self._fs(p).exists(self._path(p)))
+
+
+def _write_journal(spark: SparkSession, path: str, entry: dict) -> None:
+    spark.createDataFrame([(json.dumps(entry),)], "value string").coalesce(1) \
+        .write.mode("overwrite").text(path)
+
+
+def _finish_swap(files: Files, entry: dict) -> None:
+    """Move the old folders aside and the new one in; safe to repeat after a crash."""
+    for src, dst in entry["out"]:
+        if files.exists(src):
+            files.rename(src, dst)
+    staged, final = entry["in"]
+    if files.exists(staged) and not files.exists(final):
+        files.rename(staged, final)
+    for path in entry["cleanup"]:
+        if files.exists(path):
+            files.delete_own(path)
+
+
+def recover(spark: SparkSession, root: str) -> int:
+    """Complete month swaps that an earlier run started but did not finish.
+
+    A swap's journal is written before its first rename; if the rewritten
+    month is still staged, the swap is completed, otherwise only the
+    leftovers are cleared.  Returns the number of swaps completed.
+    """
+    files = Files(spark)
+    journals = f"{root.rstrip('/')}/_swaps"
+    done = 0
+    for journal in files.list_dirs(journals):
+        entry = json.loads(spark.read.text(journal).first()[0])
+        if files.exists(entry["in"][0]) or files.exists(entry["in"][1]):
+            _finish_swap(files, entry)
+            done += 1
+        files.delete_own(journal)
+    return done
+
 
 def _month_dirs(files: Files, root: str) -> dict[int, list[str]]:
     months: dict[int, list[str]] = {}
@@ -90,12 +133,14 @@ def _rewrite_month(spark: SparkSession, files: Files, root: str, month: int, dir
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
     writer.parquet(f"{staging}/{PARTITION_COLUMN}={month}")
     trash = f"{root}/_trash/{token}"
-    for i, d in enumerate(dirs):
-        files.rename(d, f"{trash}/{i}")
-    files.rename(f"{staging}/{PARTITION_COLUMN}={month}",
-                 f"{root}/batch_id=m{token}/{PARTITION_COLUMN}={month}")
-    files.delete_own(trash)
-    files.delete_own(staging)
+    entry = {"out": [[d, f"{trash}/{i}"] for i, d in enumerate(dirs)],
+             "in": [f"{staging}/{PARTITION_COLUMN}={month}",
+                    f"{root}/batch_id=m{token}/{PARTITION_COLUMN}={month}"],
+             "cleanup": [trash, staging]}
+    journal = f"{root}/_swaps/{token}"
+    _write_journal(spark, journal, entry)
+    _finish_swap(files, entry)
+    files.delete_own(journal)
 
 
 def _month_schema() -> T.StructType:
@@ -107,6 +152,7 @@ def compact_months(spark: SparkSession, root: str, months: list[int] | None = No
     """Rewrite each month spread over several batch folders into few sorted files."""
     files = Files(spark)
     root = root.rstrip("/")
+    recover(spark, root)
     done = []
     for month, dirs in sorted(_month_dirs(files, root).items()):
         if months is not None and month not in months:
@@ -140,6 +186,7 @@ def expire_events(spark: SparkSession, root: str, as_of: dt.datetime, months: in
     """
     files = Files(spark)
     root = root.rstrip("/")
+    recover(spark, root)
     as_of = utc(as_of)
     dropped, rewritten = [], []
     for month, dirs in sorted(_month_dirs(files, root).items()):
@@ -165,6 +212,7 @@ def reattribute(spark: SparkSession, root: str, rules=None) -> list[int]:
 
     files = Files(spark)
     root = root.rstrip("/")
+    recover(spark, root)
     months = _month_dirs(files, root)
     if not months:
         return []

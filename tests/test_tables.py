@@ -78,3 +78,28 @@ def test_no_python_in_plans(spark, folder, name):
     df = registry.JOBS[name](spark, folder)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(op in plan for op in PYTHON_OPERATORS)
+
+
+def test_interrupted_swap_is_completed(spark, folder, tmp_path):
+    ev = Tables(spark, folder).events()
+    root = str(tmp_path / "events")
+    for i, part in enumerate(ev.randomSplit([1.0, 1.0], seed=5)):
+        sinks.write_events(part, root, batch_id=i)
+    before = month_counts(sinks.read_stored_events(spark, root))
+    files = maintenance.Files(spark)
+    real_finish = maintenance._finish_swap
+
+    def crash_after_moving_out(files_, entry):
+        for src, dst in entry["out"]:
+            files_.rename(src, dst)
+        raise RuntimeError("stopped between renames")
+
+    maintenance._finish_swap = crash_after_moving_out
+    try:
+        with pytest.raises(RuntimeError):
+            maintenance.compact_months(spark, root)
+    finally:
+        maintenance._finish_swap = real_finish
+    assert maintenance.recover(spark, root) == 1
+    assert month_counts(sinks.read_stored_events(spark, root)) == before
+    assert not files.list_dirs(f"{root}/_swaps")
