@@ -246,6 +246,7 @@ def expire_month_partitions(spark: SparkSession, root: str, partition_col: str,
     """
     files = Files(spark)
     root = root.rstrip("/")
+    recover(spark, root)
     as_of = utc(as_of)
     dropped, rewritten = [], []
     for month_dir in files.list_dirs(root):
@@ -265,9 +266,11 @@ def expire_month_partitions(spark: SparkSession, root: str, partition_col: str,
                 ~expired(time_col, as_of, months) if time_col != "day"
                 else F.add_months(F.col("day"), months) > F.lit(as_of.date()))
             kept.write.mode("overwrite").parquet(staging)
-            files.rename(month_dir, f"{root}/_trash/{token}")
-            files.rename(staging, month_dir)
-            files.delete_own(f"{root}/_trash/{token}")
-            files.delete_own(f"{root}/_staging")
+            entry = {"out": [[month_dir, f"{root}/_trash/{token}"]], "in": [staging, month_dir],
+                     "cleanup": [f"{root}/_trash/{token}", staging]}
+            journal = f"{root}/_swaps/{token}"
+            _write_journal(spark, journal, entry)
+            _finish_swap(files, entry)
+            files.delete_own(journal)
             rewritten.append(month)
     return {"dropped": dropped, "rewritten": rewritten}
