@@ -103,3 +103,20 @@ def test_interrupted_swap_is_completed(spark, folder, tmp_path):
     assert maintenance.recover(spark, root) == 1
     assert month_counts(sinks.read_stored_events(spark, root)) == before
     assert not files.list_dirs(f"{root}/_swaps")
+
+
+def test_derived_tables_expire_like_events(spark, folder, tmp_path):
+    from clickbeam.operators.rollups import daily_metrics_states
+    from clickbeam.operators.sessions import sessions_table
+    ev = Tables(spark, folder).events()
+    as_of = dt.datetime(2026, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
+    s_root, d_root = str(tmp_path / "sessions"), str(tmp_path / "daily")
+    sessions = sinks.store_sessions(spark, sessions_table(ev), s_root)
+    daily = sinks.store_daily_states(spark, daily_metrics_states(ev), d_root)
+    want_s = sessions.where(~sinks.expired("started_at", as_of, 25)).count()
+    want_d = daily.where(F.add_months("day", 25) > F.lit(as_of.date())).count()
+    total_s, total_d = sessions.count(), daily.count()
+    maintenance.expire_month_partitions(spark, s_root, "started_month", "started_at", as_of, 25)
+    maintenance.expire_month_partitions(spark, d_root, "day_month", "day", as_of, 25)
+    assert spark.read.parquet(s_root).count() == want_s < total_s
+    assert spark.read.parquet(d_root).count() == want_d < total_d
