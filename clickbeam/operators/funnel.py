@@ -3,14 +3,9 @@
 Rule: a chain is rows r1..rk, each strictly later in (ts, event_id) order,
 with ri named step i and t(rk) <= t(r1) + window (t in whole seconds).
 Walking a visitor's rows in order, ``s1`` is t on step-1 rows, and on a
-step-k row ``sk`` is the latest ``s(k-1)`` seen on an earlier row if the
+step-k row ``sk`` is the latest ``s(k-1)`` seen on any earlier row if the
 row is still inside that start's window.  Keeping the latest start leaves
 the most room, so a chain is found whenever one exists.
-
-Skew: a chain ending in time chunk c (chunk length = window) starts in c or
-c-1.  Each row is therefore placed in its own chunk and copied into the
-next one, and the scan runs per (visitor, chunk): exact, and no task ever
-holds more than two chunks of one visitor.
 """
 
 from __future__ import annotations
@@ -22,37 +17,98 @@ from pyspark.sql import functions as F
 
 from clickbeam.functions.time import whole_seconds
 from clickbeam.operators.scope import keys_or_default
+from clickbeam.operators.sequence import CHUNK, DEFAULT_CHUNK_SECONDS, chunked
+from clickbeam.session import checkpoint_root
+
+
+# Visitors with more step events than this are "hot" and take the chunked path.
+HOT_VISITOR_ROWS = 1_000_000
 
 
 def funnel_levels(ev: DataFrame, steps: Sequence[str], window_hours: float = 168,
-                  by: Sequence[str] | None = None) -> DataFrame:
-    """Per (by, anon_id): the highest step reached (rows with level >= 1 only)."""
+                  by: Sequence[str] | None = None, hot_visitor_rows: int = HOT_VISITOR_ROWS,
+                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Per (by, anon_id): the highest step reached (rows with level >= 1 only).
+
+    Ordinary visitors are scanned in window-length chunks (one shuffle).
+    Visitors with more than ``hot_visitor_rows`` step events (crawlers) are
+    split off and scanned in short chunks with carried prefix maxima, so no
+    task holds a whole window of one huge visitor.  The hot list has at most
+    (step rows / hot_visitor_rows) entries, which bounds its broadcast.
+    """
     if len(steps) < 1:
         raise ValueError("a funnel needs at least one step")
     by = keys_or_default(by)
     keys = [*by, "anon_id"]
-    window = int(window_hours * 3600)
-    chunk = max(window, 1)
     rows = (ev.where(F.col("event_name").isin(list(steps)))
             .select(*keys, "ts", "event_id", "event_name", whole_seconds("ts").alias("t")))
-    home = F.floor(F.col("t") / F.lit(chunk))
-    rows = rows.withColumn("_slot", F.explode(F.array(home, home + 1)))
-    # Copies of one event are one event: drop them inside the scan's partitioning.
-    rows = rows.repartition(*keys, "_slot").dropDuplicates([*keys, "_slot", "event_id"])
-    w = Window.partitionBy(*keys, "_slot").orderBy("ts", "event_id")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("s1", F.when(F.col("event_name") == steps[0], F.col("t")))
-    for k in range(2, len(steps) + 1):
-        prev_start = F.max(f"s{k - 1}").over(earlier)
-        rows = rows.withColumn(
-            f"s{k}", F.when((F.col("event_name") == steps[k - 1])
-                            & (F.col("t") <= prev_start + F.lit(window)), prev_start))
+    hot = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > hot_visitor_rows).select(*keys))
+    if hot.isEmpty():
+        return _levels_by_window_chunks(rows, steps, window_hours, keys)
+    hot = F.broadcast(hot)
+    cold = _levels_by_window_chunks(rows.join(hot, keys, "left_anti"), steps, window_hours, keys)
+    heavy = _levels_by_prefix_chunks(rows.join(hot, keys, "left_semi"), steps, window_hours, keys,
+                                     chunk_seconds)
+    return cold.unionByName(heavy)
+
+
+def _final_levels(d: DataFrame, steps: Sequence[str], keys: list[str]) -> DataFrame:
     level = F.greatest(*[F.when(F.col(f"s{k}").isNotNull(), F.lit(k))
                          for k in range(1, len(steps) + 1)], F.lit(0))
-    out = rows.groupBy(*keys).agg(F.max(level).alias("level"))
+    out = d.groupBy(*keys).agg(F.max(level).alias("level"))
     return out.where(F.col("level") >= 1).select(*keys, F.col("level").cast("int").alias("level"))
 
 
+def _levels_by_window_chunks(rows: DataFrame, steps: Sequence[str], window_hours: float,
+                             keys: list[str]) -> DataFrame:
+    """A chain ending in chunk c (chunk length = window) starts in c or c-1: each row is
+    placed in its own chunk and copied into the next, and the scan runs per (visitor,
+    chunk) in one pass."""
+    window = int(window_hours * 3600)
+    home = F.floor(F.col("t") / F.lit(max(window, 1)))
+    d = rows.withColumn("_slot", F.explode(F.array(home, home + 1)))
+    # Copies of one event are one event: dropped inside the scan's partitioning.
+    d = d.repartition(*keys, "_slot").dropDuplicates([*keys, "_slot", "event_id"])
+    w = Window.partitionBy(*keys, "_slot").orderBy("ts", "event_id")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("s1", F.when(F.col("event_name") == steps[0], F.col("t")))
+    for k in range(2, len(steps) + 1):
+        latest_start = F.max(f"s{k - 1}").over(earlier)
+        d = d.withColumn(f"s{k}", F.when((F.col("event_name") == steps[k - 1])
+                                         & (F.col("t") <= latest_start + F.lit(window)),
+                                         latest_start))
+    return _final_levels(d, steps, keys)
+
+
+def _levels_by_prefix_chunks(rows: DataFrame, steps: Sequence[str], window_hours: float,
+                             keys: list[str], chunk_seconds: int) -> DataFrame:
+    """``s(k-1)`` on earlier rows is a prefix maximum, which splits over short time
+    chunks: each (visitor, chunk) takes the running maximum of its own rows plus the
+    maximum of all earlier chunks from a per-chunk summary.  One pass per step; each
+    pass is written to the checkpoint folder so the plan stays linear."""
+    window = int(window_hours * 3600)
+    d = chunked(rows, keys, chunk_seconds, dedupe=True)
+    w = Window.partitionBy(*keys, CHUNK).orderBy("ts", "event_id")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    chunks_before = (Window.partitionBy(*keys).orderBy(CHUNK)
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    d = d.withColumn("s1", F.when(F.col("event_name") == steps[0], F.col("t")))
+    for k in range(2, len(steps) + 1):
+        prev = f"s{k - 1}"
+        if k > 2:
+            checkpoint_root(d.sparkSession)
+            d = d.checkpoint(eager=True)
+        carry = (d.groupBy(*keys, CHUNK).agg(F.max(prev).alias("_m"))
+                 .select(*keys, CHUNK, F.max("_m").over(chunks_before).alias("_carry")))
+        d = d.join(carry, [*keys, CHUNK], "left")
+        latest_start = F.greatest(F.max(prev).over(earlier), F.col("_carry"))
+        d = d.withColumn(f"s{k}", F.when((F.col("event_name") == steps[k - 1])
+                                         & (F.col("t") <= latest_start + F.lit(window)),
+                                         latest_start)).drop("_carry")
+    return _final_levels(d, steps, keys)
+
+
 def funnel_report(levels: DataFrame, steps: Sequence[str],
                   by: Sequence[str] | None = None) -> DataFrame:
     """Per group and step: visitors reaching it, conversion, drop-off and visitors lost.

@@ -95,3 +95,14 @@ def test_identity_matches_plain_window(noisy, spark):
             else:
                 want[r["event_id"]] = current
     assert got == want
+
+
+@pytest.mark.parametrize("chunk", [1, 60, 3600, 86400 * 30])
+def test_funnel_independent_of_chunk_size(noisy, chunk):
+    from clickbeam.operators.funnel import funnel_levels
+    steps = ["page_view", "identify", "click", "logout"]
+    want = sorted(tuple(r) for r in funnel_levels(noisy, steps, 1).collect())
+    # A threshold of 10 rows sends the busiest visitors down the short-chunk path.
+    got = sorted(tuple(r) for r in funnel_levels(noisy, steps, 1, hot_visitor_rows=10,
+                                                 chunk_seconds=chunk).collect())
+    assert got == want and want
