@@ -252,27 +252,27 @@ def project_overview(ev: DataFrame, by: Sequence[str] | None = None) -> DataFram
     def gid_of(cols: Sequence[str]) -> int:
         return sum(1 << (n - 1 - i) for i, c in enumerate(grouping_cols) if c not in cols)
 
-    sessions = g.where(F.col("gid") == gid_of(sets[0]))
-    visitors = g.where(F.col("gid") == gid_of(sets[1]))
-    paths = g.where((F.col("gid") == gid_of(sets[2])) & (F.col("page_views") > 0))
-    sources = g.where((F.col("gid") == gid_of(sets[3])) & (F.col("page_views") > 0))
-    per_group = sessions.groupBy(*by).agg(
-        F.sum("events").cast("long").alias("events"),
-        F.sum("page_views").cast("long").alias("page_views"),
-        F.count(F.lit(1)).alias("sessions"),
-        money_sum(F.col("revenue")).alias("total_revenue"),
-        (F.lit(100.0) * F.count_if(F.col("page_views") <= 1) / F.count(F.lit(1))).alias("bounce_rate"),
-        F.avg((F.col("last_sec") - F.col("first_sec")).cast("double")).alias("avg_duration_seconds"),
-        F.sum("new_sessions").alias("new_sessions"))
-    visitor_counts = visitors.groupBy(*by).agg(F.count(F.lit(1)).alias("visitors"))
-    top_path = top_n(paths, by, [F.col("page_views").desc(), F.col("path").asc()], 1).select(
-        *by, F.col("path").alias("top_path"))
-    top_source = top_n(sources, by, [F.col("page_views").desc(), F.col("source").asc(),
-                                     F.col("category").asc()], 1).select(
-        *by, F.col("source").alias("top_source"))
-    out = (per_group.join(visitor_counts, by)
-           .join(top_path, by, "left").join(top_source, by, "left"))
-    return out.select(
+    # Fold all four row kinds in one aggregation, so the scan and the grouping-sets
+    # exchange run once (separate filtered branches would each rescan the table).
+    is_s, is_v = F.col("gid") == gid_of(sets[0]), F.col("gid") == gid_of(sets[1])
+    is_p = (F.col("gid") == gid_of(sets[2])) & (F.col("page_views") > 0)
+    is_src = (F.col("gid") == gid_of(sets[3])) & (F.col("page_views") > 0)
+    out = g.groupBy(*by).agg(
+        F.sum(F.when(is_s, F.col("events"))).cast("long").alias("events"),
+        F.sum(F.when(is_s, F.col("page_views"))).cast("long").alias("page_views"),
+        F.count_if(is_s).alias("sessions"),
+        F.count_if(is_v).alias("visitors"),
+        money_sum(F.when(is_s, F.col("revenue"))).alias("total_revenue"),
+        (F.lit(100.0) * F.count_if(is_s & (F.col("page_views") <= 1)) / F.count_if(is_s))
+        .alias("bounce_rate"),
+        F.avg(F.when(is_s, (F.col("last_sec") - F.col("first_sec")).cast("double")))
+        .alias("avg_duration_seconds"),
+        F.sum(F.when(is_s, F.col("new_sessions"))).alias("new_sessions"),
+        F.min_by("path", F.when(is_p, F.struct((-F.col("page_views")).alias("v"), "path")))
+        .alias("top_path"),
+        F.min_by("source", F.when(is_src, F.struct((-F.col("page_views")).alias("v"), "source",
+                                                   "category"))).alias("top_source"))
+    return out.where(F.col("sessions") > 0).select(
         *by, "events", "page_views", "sessions", "visitors", "total_revenue", "bounce_rate",
         "avg_duration_seconds",
         (F.lit(100.0) * F.col("new_sessions") / F.col("visitors")).alias("new_user_share"),

@@ -120,3 +120,16 @@ def test_derived_tables_expire_like_events(spark, folder, tmp_path):
     maintenance.expire_month_partitions(spark, d_root, "day_month", "day", as_of, 25)
     assert spark.read.parquet(s_root).count() == want_s < total_s
     assert spark.read.parquet(d_root).count() == want_d < total_d
+
+
+def test_top_k_pages_limit_before_shuffle(spark, folder):
+    from clickbeam.plans import explorer
+    plan = explorer.raw_events_page(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+
+
+def test_overview_reads_events_once(spark, folder):
+    from clickbeam.plans import reports
+    plan = reports.project_overview(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Expand") >= 1
+    assert plan.count("FileScan parquet") + plan.count("Scan parquet") <= 2
