@@ -79,18 +79,17 @@ def summary_totals(ev: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     """Events, page views, exact sessions, exact visitors, all and purchase revenue."""
     by = keys_or_default(by)
     s = _per_session(ev, by)
-    sessions = s.groupBy(*by, "session_id").agg(F.lit(1).alias("one")).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("sessions"))
-    visitors = s.groupBy(*by, "anon_id").agg(F.lit(1).alias("one")).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("visitors"))
-    sums = s.groupBy(*by).agg(
+    # One aggregation over the (small) per-session rows; Spark expands only those rows
+    # for the two distinct counts, and the event table is scanned once.
+    out = s.groupBy(*by).agg(
         F.sum("events").cast("long").alias("events"),
         F.sum("page_views").cast("long").alias("page_views"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("anon_id").alias("visitors"),
         money_sum(F.col("total_revenue")).alias("total_revenue"),
         money_sum(F.col("purchase_revenue")).alias("purchase_revenue"))
-    return (sums.join(sessions, by).join(visitors, by)
-            .select(*by, "events", "page_views", "sessions", "visitors",
-                    "total_revenue", "purchase_revenue"))
+    return out.select(*by, "events", "page_views", "sessions", "visitors", "total_revenue",
+                      "purchase_revenue")
 
 
 def new_user_share(ev: DataFrame, by: Sequence[str] | None = None) -> DataFrame:

@@ -46,24 +46,23 @@ def daily_metrics_states(ev: DataFrame) -> DataFrame:
         F.sum("revenue").alias("revenue"),
         F.hll_sketch_agg("v", HLL_LG_K).alias("v_sk"),
         F.hll_sketch_agg("s", HLL_LG_K).alias("s_sk"))
-    # grouping_id has a bit set for each grouping column a set leaves out.
-    by_name = g.where(F.col("gid") == 1)
-    by_path = g.where(F.col("gid") == 2)
-    names = by_name.groupBy(*keys).agg(
-        F.hll_union_agg("v_sk").alias("visitor_sketch"),
-        F.hll_union_agg("s_sk").alias("session_sketch"),
-        F.sum("pv").cast("long").alias("page_views"),
-        F.sum("n").cast("long").alias("events"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY_SUM).alias("total_revenue"),
-        F.sum(F.when(F.col("event_name") == PURCHASE, F.col("n")).otherwise(F.lit(0)))
+    # grouping_id has a bit set for each grouping column a set leaves out: 1 marks the
+    # per-name rows, 2 the per-path rows.  Both kinds fold in one aggregation, so the
+    # events are scanned once.
+    by_name, by_path = F.col("gid") == 1, F.col("gid") == 2
+    return g.groupBy(*keys).agg(
+        F.hll_union_agg(F.when(by_name, F.col("v_sk"))).alias("visitor_sketch"),
+        F.hll_union_agg(F.when(by_name, F.col("s_sk"))).alias("session_sketch"),
+        F.sum(F.when(by_name, F.col("pv"))).cast("long").alias("page_views"),
+        F.sum(F.when(by_name, F.col("n"))).cast("long").alias("events"),
+        F.coalesce(F.sum(F.when(by_name, F.col("revenue"))), F.lit(0)).cast(MONEY_SUM)
+        .alias("total_revenue"),
+        F.sum(F.when(by_name & (F.col("event_name") == PURCHASE), F.col("n")).otherwise(F.lit(0)))
         .cast("long").alias("transactions"),
-        F.map_from_entries(F.collect_list(F.struct("event_name", F.col("n").cast("long"))))
-        .alias("event_counts"))
-    paths = by_path.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("path", F.col("pv").cast("long"))))
-        .alias("page_counts"))
-    return names.join(paths, keys, "left").withColumn(
-        "page_counts", F.coalesce("page_counts", F.create_map().cast("map<string,bigint>")))
+        F.map_from_entries(F.collect_list(F.when(
+            by_name, F.struct("event_name", F.col("n").cast("long"))))).alias("event_counts"),
+        F.map_from_entries(F.collect_list(F.when(
+            by_path, F.struct("path", F.col("pv").cast("long"))))).alias("page_counts"))
 
 
 STATE_COLUMNS = ["visitor_sketch", "session_sketch", "page_views", "events", "total_revenue",
