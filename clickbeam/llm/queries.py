@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickbeam.llm.debruijn import remove_repeated_spans
 from clickbeam.llm.decontaminate import find_benchmark_matches
+from clickbeam.llm.jaccard import join_similar
 from clickbeam.llm.mixing import mix_sources
 from clickbeam.llm.quality import filter_quality
 from clickbeam.llm.radix import remove_repeated_bytes
+from clickbeam.llm.tokens import read_token_files, write_token_files
 from clickbeam.llm.toxicity import fit_toxicity, score_toxicity
+from clickbeam.llm.wrapper import extract_articles
+from clickbeam.session import work_dir
+
+#: File of the tokenizer in the folder that TOKENIZER_DIR names, and the id that ends a document.
+TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +62,25 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its text statistics and the verdict of rules learned from labelled documents."""
     return filter_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def tokenize(docs: DataFrame) -> DataFrame:
+    """Write documents as token sequences, and return each one's place and checksum as read back."""
+    out = work_dir(docs.sparkSession, "tokens")
+    manifest = write_token_files(docs, out, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+    return read_token_files(manifest, out)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its place and checksum in the token files of all documents."""
+    return tokenize(table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class of near copies and its number of links."""
+    return join_similar(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, the text of its article."""
+    return extract_articles(table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
