@@ -67,6 +67,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.units = Units(self.tokenizer)
+        self.top_id = self.tokenizer.get_vocab_size() - 1
         self.added = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __call__(self, text: str) -> bytes:
@@ -85,9 +86,9 @@ def encoder(path: str) -> Encoder:
 class SequenceWriter:
     """Cuts a stream of ids into sequences and writes them in batches of equal size."""
 
-    def __init__(self, store: fs.FileSystem, path: str, length: int):
-        self.length, self.left, self.size = length, [], 0
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.bool_(), length))])
+    def __init__(self, store: fs.FileSystem, path: str, length: int, kind: np.dtype):
+        self.length, self.left, self.size, self.kind = length, [], 0, kind
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))])
         self.file = store.open_output_stream(path)
         self.writer = pa.ipc.new_file(self.file, self.schema)
 
@@ -102,7 +103,7 @@ class SequenceWriter:
         self.left, self.size = [ids[n:]], len(ids) - n
         for start in range(0, n, self.length * BATCH_SEQUENCES):
             part = ids[start:min(n, start + self.length * BATCH_SEQUENCES)]
-            full = np.zeros(-(-len(part) // self.length) * self.length, np.uint32)
+            full = np.zeros(-(-len(part) // self.length) * self.length, self.kind)
             full[:len(part)] = part
             lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (full, np.arange(len(full)) < len(part))]
             self.writer.write_batch(pa.record_batch(lists, schema=self.schema))
@@ -129,7 +130,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     Returns the manifest, one row per shard: ``shard``, ``file``, ``n_docs`` and
     ``n_tokens``. It is the truth about the folder: a task that ran twice leaves a
     file that no row names. The last sequence of a shard is filled up with ids that
-    its mask excludes. Nothing is read from ``folder`` or deleted in it.
+    its mask excludes. Ids take the narrowest unsigned type that holds the vocabulary.
+    Nothing is read from ``folder`` or deleted in it.
     """
     run = uuid.uuid4().hex[:12]
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -140,9 +142,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         store.create_dir(path, recursive=True)
         file, writer, ids, counts = f"{run}-{task.partitionId():05}-{task.taskAttemptId()}", None, [], []
         for piece in pieces(batches):
-            writer = writer or SequenceWriter(store, posixpath.join(path, f"{file}.arrow"), length)
+            writer = writer or SequenceWriter(store, posixpath.join(path, f"{file}.arrow"), length, np.min_scalar_type(max(encoder(tokenizer).top_id, end_id)))
             for text in column(piece.batch, "text").fill_null("").to_pylist():
-                own = np.append(np.frombuffer(encoder(tokenizer)(text), "<u4"), np.uint32(end_id)).astype(np.uint32)
+                own = np.append(np.frombuffer(encoder(tokenizer)(text), "<u4"), end_id).astype(writer.kind)
                 writer.add(own)
                 counts.append(len(own))
             ids += column(piece.batch, "doc_id").to_pylist()
