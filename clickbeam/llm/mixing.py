@@ -114,7 +114,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     columns = ["doc_id", "source", "size", "source_size", "target", "whole", "chance"]
     state = state.select(columns)
     while True:
-        blocks = -(-count // block_docs)
+        blocks = -(-count // max(block_docs, 12))  # each round must leave fewer blocks
         last = blocks <= 1
         block = F.pmod(F.xxhash64("doc_id", "size", F.lit(blocks)), F.lit(max(blocks, 1)))
         state = state.withColumn("block", block).groupBy("source", "block").applyInPandas(_balance(seed, blocks), state.select(columns).schema)
