@@ -8,21 +8,12 @@ from pyspark.sql import functions as F
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4 = rf"{_OCTET}(\.{_OCTET}){{3}}"
 _H = r"[0-9A-Fa-f]{1,4}"
-# Full, compressed and IPv4-suffixed IPv6 forms.
-IPV6 = ("(" + "|".join([
-    rf"({_H}:){{7}}{_H}",
-    rf"({_H}:){{1,7}}:",
-    rf"({_H}:){{1,6}}:{_H}",
-    rf"({_H}:){{1,5}}(:{_H}){{1,2}}",
-    rf"({_H}:){{1,4}}(:{_H}){{1,3}}",
-    rf"({_H}:){{1,3}}(:{_H}){{1,4}}",
-    rf"({_H}:){{1,2}}(:{_H}){{1,5}}",
-    rf"{_H}:(:{_H}){{1,6}}",
-    rf":((:{_H}){{1,7}}|:)",
-    rf"({_H}:){{6}}{IPV4}",
-    rf"::(ffff(:0{{1,4}})?:)?{IPV4}",
-    rf"({_H}:){{1,5}}:{IPV4}",
-]) + ")")
+# Eight groups, of which '::' stands for one or more and an IPv4 address for the last two.
+IPV6 = "(" + "|".join([
+    rf"({_H}:){{7}}{_H}", rf"({_H}:){{6}}{IPV4}",
+    *(rf"{f'({_H}:){{{n - 1}}}{_H}' if n else ''}::({_H}(:{_H}){{0,{6 - n}}})?" for n in range(7)), rf"({_H}:){{6}}{_H}::",
+    *(rf"{f'({_H}:){{{n - 1}}}{_H}' if n else ''}::({_H}:){{0,{5 - n}}}{IPV4}" for n in range(6)),
+]) + ")"
 VALID_IP = rf"^({IPV4}|{IPV6})$"
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from clickbeam.functions.hashing import unit_draw
 from clickbeam.functions.time import ts_lit, utc
-from clickbeam.operators.joins import broadcast_if_small
 from clickbeam.operators.reports import is_page_view
 from clickbeam.operators.scope import scope
 
@@ -63,8 +62,8 @@ def match_banners(events: DataFrame, banners: DataFrame, start: dt.datetime, end
     ``banners`` are rows of ``active_banners``.  Candidates are visitors with
     a page view of the banner's project in the range.
     """
-    targets = broadcast_if_small(parse_targeting(banners).select(
-        "banner_id", "project_id", "patterns", "percentage"))
+    targets = parse_targeting(banners).select(
+        "banner_id", "project_id", "patterns", "percentage")
     views = (scope(events, start, end).where(is_page_view())
              .select("project_id", "anon_id", "url").distinct())
     pairs = views.join(targets, "project_id")
@@ -95,7 +94,7 @@ def assign_variants(audience: DataFrame, variants: DataFrame, seed: str = "42")
 
     With all weights 0 every running weight is 0 >= 0, so the first variant wins.
     """
-    ranges = broadcast_if_small(variant_ranges(variants))
+    ranges = variant_ranges(variants)
     u = unit_draw(F.lit(f"{seed}:variant:"), F.col("anon_id"), F.lit(":"), F.col("banner_id"))
     pairs = audience.select("banner_id", "anon_id").join(ranges, "banner_id")
     chosen = (pairs.where(F.col("running") >= u * F.col("total"))
@@ -122,7 +121,7 @@ def impression_counts(events: DataFrame, banners: DataFrame, as_of: dt.datetime)
         F.coalesce(F.col("banner_id"),
                    F.try_element_at("props_string", F.lit("banner_id"))).alias("banner_id"),
         "anon_id", "ts")
-    rows = rows.join(broadcast_if_small(caps), "banner_id")
+    rows = rows.join(caps, "banner_id")
     start_us = F.lit(int(as_of.timestamp() * 1_000_000)) - F.col("days").cast("long") * 86_400_000_000
     return (rows.where(F.unix_micros("ts") > start_us)
             .groupBy("banner_id", "anon_id").agg(F.count(F.lit(1)).alias("impressions")))
@@ -132,8 +131,8 @@ def apply_frequency_cap(candidates: DataFrame, events: DataFrame, banners: DataF
                         as_of: dt.datetime) -> DataFrame:
     """Keep candidates with fewer impressions than the banner's cap in its window."""
     counts = impression_counts(events, banners, as_of)
-    caps = broadcast_if_small(banners.select(
-        "banner_id", F.coalesce("frequency_cap_per_user", F.lit(DEFAULT_CAP)).alias("cap")))
+    caps = banners.select(
+        "banner_id", F.coalesce("frequency_cap_per_user", F.lit(DEFAULT_CAP)).alias("cap"))
     out = (candidates.join(counts, ["banner_id", "anon_id"], "left").join(caps, "banner_id")
            .withColumn("impressions", F.coalesce("impressions", F.lit(0)).cast("long")))
     return out.where(F.col("impressions") < F.col("cap")).drop("cap")

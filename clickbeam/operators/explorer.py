@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickbeam.functions.time import ts_lit, utc
-from clickbeam.operators.joins import broadcast_if_small
 from clickbeam.operators.reports import top_n
 from clickbeam.operators.scope import in_range, keys_or_default, scope
 from clickbeam.operators.sequence import global_sequence
@@ -67,7 +66,7 @@ def session_events(ev: DataFrame, sessions: DataFrame) -> DataFrame:
     The numbering is computed per time chunk plus the running count of
     earlier chunks, so a long session is never sorted in one task.
     """
-    wanted = broadcast_if_small(sessions.select("session_id").distinct())
+    wanted = sessions.select("session_id").distinct()
     rows = ev.join(wanted, "session_id", "left_semi")
     seq = global_sequence(rows.select("ts", "event_id", "event_name", "anon_id", "path"))
     return seq.select("seq", "event_id", "ts", "event_name", "anon_id", "path")

@@ -20,7 +20,7 @@ from clickbeam.functions.hashing import stable_id
 from clickbeam.functions.network import client_ip
 from clickbeam.functions.referrers import DOMAIN_RULES, literal_map, with_attribution
 from clickbeam.functions.urls import url_params
-from clickbeam.operators.joins import broadcast_if_small, spread
+from clickbeam.operators.joins import spread
 from clickbeam.schema import (DEFAULT_ALLOWED_ORIGINS, DEFAULT_SAMPLE_RATE,
                               DEFAULT_SESSION_TIMEOUT_MINUTES)
 from clickbeam.sources.collect import MAX_EVENTS, decode_pixels, decode_posts, invented_id
@@ -49,9 +49,14 @@ def event_type(sent_type: Column, name: Column) -> Column:
     return F.when(F.coalesce(sent_type, F.lit("")) != "", sent_type).otherwise(implied)
 
 
+# The last millisecond of the year 9999. Micro- and nanoseconds lie beyond it.
+LATEST_CLIENT_MS = 253_402_300_799_999
+
+
 def event_time(client_ts: Column, received_at: Column) -> Column:
-    """Client epoch milliseconds when positive, else the server receive time."""
-    return F.when(client_ts > 0, F.timestamp_millis(client_ts)).otherwise(received_at)
+    """Client epoch milliseconds if positive and before the year 10000, else the server receive time."""
+    usable = client_ts.between(1, LATEST_CLIENT_MS)
+    return F.when(usable, F.timestamp_millis(F.when(usable, client_ts))).otherwise(received_at)
 
 
 def split_props(props: Column) -> Column:
@@ -133,7 +138,7 @@ def classify_requests(requests: DataFrame, projects: DataFrame, settings: DataFr
     posts = posts.withColumns({name: F.lit(None).cast("string")
                                for name in common if name not in present})
     both = posts.select(*common).unionByName(pixels.select(*common))
-    known = broadcast_if_small(project_settings_table(projects, settings))
+    known = project_settings_table(projects, settings)
     both = both.join(known, "public_key", "left")
     error = (F.when(F.col("decode_error").isNotNull(), F.col("decode_error"))
              .when(F.col("project_id").isNull(), F.lit("unknown_project"))

@@ -5,20 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension side is broadcast only below this many rows; beyond it the
-# join falls back to a shuffle join chosen by the planner.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a side for broadcast after checking its row count.
-
-    The count runs on the (small) dimension side only.  Sides over the
-    limit are returned as they are, so the planner picks a shuffle join.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def combine_single_rows(*parts: DataFrame) -> DataFrame:
     """Merge one-row aggregates with disjoint columns into one row, without a join."""
     union = parts[0]

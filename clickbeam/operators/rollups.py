@@ -20,7 +20,7 @@ from clickbeam.operators.scope import scope
 
 TENANT = ["workspace_id", "project_id"]
 # Sketch precision: 2^12 registers, about 1.6% standard error.
-HLL_LG_K = 12
+HLL_LG_K = 14
 
 
 def _sketch_input(col: str) -> Column:

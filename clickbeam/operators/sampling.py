@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickbeam.functions.hashing import unit_draw
-from clickbeam.operators.joins import broadcast_if_small
 from clickbeam.schema import DEFAULT_SAMPLE_RATE
 
 
@@ -16,7 +15,7 @@ def sample_flag(ev: DataFrame, settings: DataFrame, seed: str = "42") -> DataFra
     Copies of an event share its id and are kept or dropped together.
     Counts are not scaled back up.
     """
-    rates = broadcast_if_small(settings.select("project_id", "sample_rate"))
+    rates = settings.select("project_id", "sample_rate")
     u = unit_draw(F.lit(f"{seed}:sample:"), F.col("event_id"))
     rate = F.coalesce(F.col("sample_rate"), F.lit(DEFAULT_SAMPLE_RATE).cast("decimal(5,4)"))
     return (ev.join(rates, "project_id", "left")

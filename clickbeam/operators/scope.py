@@ -61,7 +61,8 @@ def property_filter(key: str, op: str, value: str) -> Column:
         return prop != F.lit(value)
     if op == "contains":
         # '%' and '_' inside the value keep their LIKE meaning.
-        return prop.like(f"%{value}%")
+        escaped = value.replace("\\", "\\\\")
+        return prop.like(f"%{escaped}%")
     raise ValueError(f"unknown filter operator: {op!r}")
 
 

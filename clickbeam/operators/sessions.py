@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickbeam.functions.time import whole_seconds
-from clickbeam.operators.joins import broadcast_if_small
 from clickbeam.operators.reports import PURCHASE, is_page_view
 from clickbeam.operators.scope import keys_or_default
 from clickbeam.operators.sequence import sessionize_gaps
@@ -35,7 +34,7 @@ def sessionize(ev: DataFrame, settings: DataFrame | None = None,
     """
     rows = ev.select("project_id", "anon_id", "ts", "event_id")
     if settings is not None:
-        timeouts = broadcast_if_small(settings.select("project_id", "session_timeout_minutes"))
+        timeouts = settings.select("project_id", "session_timeout_minutes")
         rows = rows.join(timeouts, "project_id", "left")
         timeout = F.coalesce("session_timeout_minutes", F.lit(timeout_minutes))
     else:

@@ -16,7 +16,6 @@ from clickbeam.sources.tables import Tables
 from clickbeam.streaming import jobs
 
 ONCE = {"availableNow": True}
-STREAM_TIMEOUT_SECONDS = 3600
 
 
 def _glob(folder: str, table: str) -> str:
@@ -25,10 +24,7 @@ def _glob(folder: str, table: str) -> str:
 
 
 def _run(query) -> None:
-    query.awaitTermination(STREAM_TIMEOUT_SECONDS)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("stream did not finish its available input")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 

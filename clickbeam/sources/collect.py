@@ -17,7 +17,8 @@ from clickbeam.schema import CLIENT_EVENT_DDL
 
 MAX_BODY_BYTES = 262_144
 MAX_EVENTS = 100
-BODY_SCHEMA = f"k STRING, events ARRAY<STRUCT<{CLIENT_EVENT_DDL}>>, _corrupt STRING"
+BODY_SCHEMA = f"bodies ARRAY<STRUCT<k: STRING, events: ARRAY<STRUCT<{CLIENT_EVENT_DDL}>>>>, _corrupt STRING"
+STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_posts(requests: DataFrame) -> DataFrame:
@@ -27,12 +28,14 @@ def decode_posts(requests: DataFrame) -> DataFrame:
     JSON object, or a field of the wrong JSON type).
     """
     posts = requests.where(F.col("method") == "POST")
-    parsed = F.from_json("body", BODY_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    posts = posts.withColumn("_body", F.when(F.octet_length("body") <= MAX_BODY_BYTES, parsed))
+    # As the only element of a list, a body can't have text after its object.
+    wrapped = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit("]}"))
+    posts = posts.withColumn("_parsed", F.when(F.octet_length("body") <= MAX_BODY_BYTES, F.from_json(wrapped, BODY_SCHEMA, STRICT_JSON)))
+    sound = F.col("_parsed._corrupt").isNull() & (F.size("_parsed.bodies") == 1)
+    posts = posts.withColumn("_body", F.when(sound, F.col("_parsed.bodies")[0])).drop("_parsed")
     error = (F.when(F.col("body").isNull(), F.lit("invalid_body"))
              .when(F.octet_length("body") > MAX_BODY_BYTES, F.lit("too_large"))
-             .when(F.col("_body").isNull() | F.col("_body._corrupt").isNotNull(), F.lit("invalid_body")))
+             .when(F.col("_body").isNull(), F.lit("invalid_body")))
     return posts.withColumn("decode_error", error)
 
 

@@ -21,46 +21,10 @@ from pyspark.sql import types as T
 
 from clickbeam.functions.time import utc
 from clickbeam.schema import PARTITION_COLUMN, STORED_EVENT_SCHEMA
+from clickbeam.sources.files import Files
 from clickbeam.sources.sinks import BLOOM_COLUMNS, SORT_KEY, expired
 
 
-class Files:
-    """Minimal file-system operations through Spark's Hadoop configuration."""
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self.jvm = spark.sparkContext._jvm
-        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _path(self, p: str):
-        return self.jvm.org.apache.hadoop.fs.Path(p)
-
-    def _fs(self, p: str):
-        return self._path(p).getFileSystem(self.conf)
-
-    def list_dirs(self, p: str) -> list[str]:
-        fs = self._fs(p)
-        if not fs.exists(self._path(p)):
-            return []
-        return [s.getPath().toString() for s in fs.listStatus(self._path(p)) if s.isDirectory()]
-
-    def size(self, p: str) -> int:
-        return int(self._fs(p).getContentSummary(self._path(p)).getLength())
-
-    def rename(self, src: str, dst: str) -> None:
-        fs = self._fs(src)
-        fs.mkdirs(self._path(dst).getParent())
-        if not fs.rename(self._path(src), self._path(dst)):
-            raise OSError(f"could not move {src} to {dst}")
-
-    def delete_own(self, p: str) -> None:
-        """Delete a folder this module created (staging, trash or journal)."""
-        self._fs(p).delete(self._path(p), True)
-
-    def exists(self, p: str) -> bool:
-        return bool(self._fs(p).exists(self._path(p)))
-
-
 def _write_journal(spark: SparkSession, path: str, entry: dict) -> None:
     spark.createDataFrame([(json.dumps(entry),)], "value string").coalesce(1) \
         .write.mode("overwrite").text(path)
@@ -68,11 +32,11 @@ def _write_journal(spark: SparkSession, path: str, entry: dict) -> None:
 
 def _finish_swap(files: Files, entry: dict) -> None:
     """Move the old folders aside and the new one in; safe to repeat after a crash."""
-    for src, dst in entry["out"]:
-        if files.exists(src):
-            files.rename(src, dst)
     staged, final = entry["in"]
-    if files.exists(staged) and not files.exists(final):
+    if files.exists(staged):  # else the new folder is in place, perhaps under an old one's name
+        for src, dst in entry["out"]:
+            if files.exists(src) and not files.exists(dst):
+                files.rename(src, dst)
         files.rename(staged, final)
     for path in entry["cleanup"]:
         if files.exists(path):
@@ -90,7 +54,11 @@ def recover(spark: SparkSession, root: str) -> int:
     journals = f"{root.rstrip('/')}/_swaps"
     done = 0
     for journal in files.list_dirs(journals):
-        entry = json.loads(spark.read.text(journal).first()[0])
+        line = spark.read.schema("value string").text(journal).first()
+        if line is None:  # stopped while writing the journal, so before the first rename
+            files.delete_own(journal)
+            continue
+        entry = json.loads(line[0])
         if files.exists(entry["in"][0]) or files.exists(entry["in"][1]):
             _finish_swap(files, entry)
             done += 1
@@ -138,18 +106,25 @@ def _rewrite_month(spark: SparkSession, files: Files, root: str, month: int, dir
                     f"{root}/batch_id=m{token}/{PARTITION_COLUMN}={month}"],
              "cleanup": [trash, staging]}
     journal = f"{root}/_swaps/{token}"
+    _mark_merged(files, root, dirs)
     _write_journal(spark, journal, entry)
     _finish_swap(files, entry)
     files.delete_own(journal)
 
 
+def _mark_merged(files: Files, root: str, dirs: list[str]) -> None:
+    """Remember the batches whose rows leave their own folders, so that a replay doesn't add them again."""
+    for batch in {d.rstrip("/").rsplit("/", 2)[1] for d in dirs}:
+        files.make_dir(f"{root}/_merged/{batch}")
+
+
 def _month_schema() -> T.StructType:
     return T.StructType([f for f in STORED_EVENT_SCHEMA.fields if f.name != PARTITION_COLUMN])
 
 
 def compact_months(spark: SparkSession, root: str, months: list[int] | None = None,
                    target_bytes: int = TARGET_FILE_BYTES) -> list[int]:
-    """Rewrite each month spread over several batch folders into few sorted files."""
+    """Rewrite each month that has more files than its size calls for into few sorted ones."""
     files = Files(spark)
     root = root.rstrip("/")
     recover(spark, root)
@@ -157,7 +132,8 @@ def compact_months(spark: SparkSession, root: str, months: list[int] | None = No
     for month, dirs in sorted(_month_dirs(files, root).items()):
         if months is not None and month not in months:
             continue
-        if len(dirs) > 1:
+        wanted = max(1, -(-sum(files.size(d) for d in dirs) // target_bytes))
+        if sum(files.count(d) for d in dirs) > wanted:
             _rewrite_month(spark, files, root, month, dirs, target_bytes=target_bytes)
             done.append(month)
     return done
@@ -193,6 +169,7 @@ def expire_events(spark: SparkSession, root: str, as_of: dt.datetime, months: in
         start, end = month_bounds(month)
         if add_months(end, months) <= as_of:
             token = uuid.uuid4().hex[:12]
+            _mark_merged(files, root, dirs)
             for i, d in enumerate(dirs):
                 files.rename(d, f"{root}/_trash/{token}/{i}")
             files.delete_own(f"{root}/_trash/{token}")

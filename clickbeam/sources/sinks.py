@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickbeam.functions.time import month_number, utc
 from clickbeam.schema import EVENT_FIELDS, PARTITION_COLUMN, STORED_EVENT_SCHEMA
 from clickbeam.session import work_dir
+from clickbeam.sources.files import Files
 
 SORT_KEY = ["workspace_id", "project_id", "event_name", "ts", "anon_id"]
 # Point lookups (one visitor, one session, one path) skip row groups by bloom filter.
@@ -60,14 +61,18 @@ def write_events(ev: DataFrame, root: str, batch_id: str | int) -> str:
 
     Rows are range-partitioned by month and tenant and sorted by the table's
     clustering key inside each file, so Parquet min/max statistics on
-    tenant, name and time stay selective.
+    tenant, name and time stay selective. A batch that maintenance has since
+    merged into rewritten months is stored already, so its replay adds nothing.
     """
+    files = Files(ev.sparkSession)
+    target = f"{root.rstrip('/')}/batch_id={batch_id}"
+    if files.exists(f"{root.rstrip('/')}/_merged/batch_id={batch_id}"):
+        return target
     rows = with_event_month(canonical_columns(ev))
     # Ranges over the whole clustering key, so one very busy tenant is still
     # split over many writers instead of landing in one task.
     rows = (rows.repartitionByRange(PARTITION_COLUMN, *SORT_KEY)
             .sortWithinPartitions(PARTITION_COLUMN, *SORT_KEY))
-    target = f"{root.rstrip('/')}/batch_id={batch_id}"
     writer = rows.write.mode("overwrite").partitionBy(PARTITION_COLUMN)
     for column in BLOOM_COLUMNS:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")

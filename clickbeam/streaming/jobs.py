@@ -157,13 +157,18 @@ def live_feed(events: DataFrame, out_root: str, checkpoint: str,
 def active_user_windows(events: DataFrame, window: str = "5 minutes", slide: str = "1 minute",
                         watermark: str = "10 minutes") -> DataFrame:
     """Approximate distinct visitors per project in sliding windows (bounded state)."""
-    return (events.withWatermark("ts", watermark)
+    return (bounded_clock(events).withWatermark("ts", watermark)
             .groupBy("project_id", F.window("ts", window, slide).alias("window"))
             .agg(F.approx_count_distinct("anon_id", 0.01).alias("active_visitors"))
             .select("project_id", F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"), "active_visitors"))
 
 
+def bounded_clock(events: DataFrame) -> DataFrame:
+    """Event times no later than their receipt, so that one fast client clock can't close the windows of all others."""
+    return events.withColumn("ts", F.least("ts", "received_at"))
+
+
 def stream_active_users(events: DataFrame, out_root: str, checkpoint: str,
                         trigger: dict | None = None, **kwargs) -> StreamingQuery:
     """Sliding-window visitor counts; each batch writes the windows it updated."""
@@ -192,7 +197,7 @@ def stream_sessionize(events: DataFrame, out_root: str, checkpoint: str,
     Sessions are emitted once the watermark passes their end.
     """
     gap = f"{timeout_minutes * 60_000 - 1} milliseconds"
-    sessions = (events.withWatermark("ts", watermark)
+    sessions = (bounded_clock(events).withWatermark("ts", watermark)
                 .groupBy("project_id", "anon_id", F.session_window("ts", gap).alias("s"))
                 .agg(F.count(F.lit(1)).alias("events"), F.min("ts").alias("started_at"),
                      F.max("ts").alias("ended_at"))

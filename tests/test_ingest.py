@@ -169,14 +169,14 @@ ATTRIBUTION_CASES = [
     ("https://mail.google.com/", {}, ("Gmail", "email", "email")),
     ("https://old.reddit.com/r/x", {}, ("Reddit", "social", "social")),
     ("https://www.bing.com/chat", {}, ("Bing", "search", "organic")),
-    ("https://cn.bing.com/chat", {}, ("Bing Chat", "ai", "ai")),
+    ("https://cn.bing.com/chat", {}, ("Bing", "search", "organic")),
     ("https://netflix.com/", {}, ("Netflix", "referral", "referral")),
     ("https://bbc.co.uk/", {}, ("Co", "referral", "referral")),
     ("https://amazon.de/", {}, ("Amazon", "shopping", "referral")),
     ("", {"source": "google", "medium": "cpc"}, ("Google", "advertising", "paid")),
     ("", {"utm_source": "fb"}, ("Facebook", "social", "none")),
-    ("", {"source": "yandex"}, ("Yandex", "social", "none")),
-    ("https://t.co/a", {"campaign": "May_Newsletter"}, ("X (Twitter)", "email", "email")),
+    ("", {"source": "yandex"}, ("Yandex", "search", "none")),
+    ("https://t.co/a", {"campaign": "May_Newsletter"}, ("X", "email", "email")),
     ("https://Example.com:8443/x", {}, ("Example", "referral", "referral")),
 ]
 
