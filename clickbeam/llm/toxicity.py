@@ -24,6 +24,8 @@ SAMPLE_DOCS, MODEL_FEATURES = 10_000, 2_000
 BEGINNINGS = (5, 6, 7, 8)
 #: A feature must be in so many toxic documents of the sample.
 LEAST_DOCS = 4
+#: Standard deviations by which these must exceed chance. Among 100,000 features, none does so by accident.
+LEAST_SURPRISE = 5
 
 
 @dataclass
@@ -70,7 +72,7 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
-def _fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, width: int, rounds: int = 400, shrink: float = 2e-4) -> tuple[np.ndarray, np.ndarray]:
+def _fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, width: int, rounds: int = 400, shrink: float = 5e-5) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of greatest likelihood, by gradient steps with adapted length."""
     n, top = len(grades), int(grades.max(initial=1))
     shares = np.clip([np.mean(grades <= k) for k in range(top)], 1e-3, 1 - 1e-3)
@@ -120,7 +122,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     share = n_toxic / n_docs
     counted = known.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all"))
     surprise = (F.col("bad") - F.col("all") * share) / F.sqrt(F.col("all") * share * (1 - share))
-    chosen = (counted.where(F.col("bad") >= LEAST_DOCS).withColumn("surprise", surprise).where("surprise > 3")
+    chosen = (counted.where(F.col("bad") >= LEAST_DOCS).withColumn("surprise", surprise).where(F.col("surprise") > LEAST_SURPRISE)
               .orderBy(F.desc("surprise"), "feature").limit(model_features).select("feature").toPandas()["feature"].to_numpy(np.int64))
     chosen = np.sort(chosen.view(np.uint64))
     wanted = F.array(*(F.lit(int(x)) for x in chosen.view(np.int64))) if len(chosen) else F.expr("cast(array() as array<long>)")
