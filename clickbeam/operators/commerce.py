@@ -13,6 +13,32 @@ from clickbeam.operators.scope import keys_or_default
 CART_EVENTS = ("add_to_cart", "remove_from_cart", "begin_checkout", "purchase")
 
 
+#: What a cart or order in the ``products`` property says of each product.
+PRODUCT_LIST = "array<struct<id string, product_id string, name string, price decimal(18,4), quantity bigint>>"
+
+
+def product_lines(ev: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per product that a cart, checkout or purchase event names.
+
+    Checkouts and purchases of several products have no ``product_id`` but list
+    the products in a property. Such a line has a quantity of 1 unless stated, and
+    its revenue is price times quantity. ``is_first`` is false where the same event
+    has named the product before.
+    """
+    own = F.array(F.struct("product_id", "product_name", "quantity", F.col("revenue").cast(MONEY_SUM).alias("revenue")))
+    units = lambda x: F.coalesce(F.when(x["quantity"] > 0, x["quantity"]), F.lit(1).cast("long"))
+    listed = F.transform(F.from_json(F.col("props_string")["products"], PRODUCT_LIST), lambda x: F.struct(
+        F.coalesce(x["id"], x["product_id"]).alias("product_id"), x["name"].alias("product_name"),
+        units(x).alias("quantity"), (x["price"] * units(x)).cast(MONEY_SUM).alias("revenue")))
+    rows = (ev.where(F.col("event_name").isin(list(CART_EVENTS)))
+            .select(*by, "event_name", "event_id", "ts",
+                    F.when(F.col("product_id").isNotNull(), own).otherwise(listed).alias("lines")))
+    lines = rows.select("*", F.posexplode("lines").alias("place", "line"))
+    is_first = F.array_position(F.col("lines")["product_id"], F.col("line")["product_id"]) == F.col("place") + 1
+    return (lines.select(*by, "event_name", "event_id", "ts", "line.*", is_first.alias("is_first"))
+            .where(F.col("product_id").isNotNull()))
+
+
 def product_performance(ev: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     """Per product: cart adds and removals, checkouts, purchases, units, revenue, conversion.
 
@@ -20,15 +46,15 @@ def product_performance(ev: DataFrame, by: Sequence[str] | None = None) -> DataF
     revenue and units count purchase events only.
     """
     by = keys_or_default(by)
-    rows = ev.where(F.col("product_id").isNotNull() & F.col("event_name").isin(list(CART_EVENTS)))
+    rows = product_lines(ev, by)
     name = F.col("event_name")
     purchase = name == "purchase"
     out = rows.groupBy(*by, "product_id").agg(
         F.max(F.struct("ts", "event_id", "product_name")).alias("_latest"),
-        F.count_if(name == "add_to_cart").alias("add_to_cart"),
-        F.count_if(name == "remove_from_cart").alias("remove_from_cart"),
-        F.count_if(name == "begin_checkout").alias("begin_checkout"),
-        F.count_if(purchase).alias("purchases"),
+        F.count_if((name == "add_to_cart") & F.col("is_first")).alias("add_to_cart"),
+        F.count_if((name == "remove_from_cart") & F.col("is_first")).alias("remove_from_cart"),
+        F.count_if((name == "begin_checkout") & F.col("is_first")).alias("begin_checkout"),
+        F.count_if(purchase & F.col("is_first")).alias("purchases"),
         F.coalesce(F.sum(F.when(purchase, F.col("quantity"))), F.lit(0)).cast("long").alias("units"),
         F.coalesce(F.sum(F.when(purchase, F.col("revenue"))), F.lit(0)).cast(MONEY_SUM).alias("revenue"))
     return out.select(
@@ -40,19 +66,20 @@ def product_performance(ev: DataFrame, by: Sequence[str] | None = None) -> DataF
 
 def cart_abandonment(ev: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     """Per day of session start: sessions with a cart, those without a purchase, the
-    abandonment rate and the cart revenue left behind."""
+    abandonment rate and the cart revenue left behind, without removed products."""
     by = keys_or_default(by)
     per_session = ev.groupBy(*by, "session_id").agg(
         F.min("ts").alias("started_at"),
         F.count_if(F.col("event_name") == "add_to_cart").alias("adds"),
         F.count_if(F.col("event_name") == "purchase").alias("purchases"),
-        F.sum(F.when(F.col("event_name") == "add_to_cart", F.col("revenue"))).alias("cart_value"))
+        F.sum(F.when(F.col("event_name") == "add_to_cart", F.col("revenue"))
+              .when(F.col("event_name") == "remove_from_cart", -F.col("revenue"))).alias("cart_value"))
     carts = per_session.where(F.col("adds") > 0)
     abandoned = F.col("purchases") == 0
     out = carts.groupBy(*by, F.to_date("started_at").alias("day")).agg(
         F.count(F.lit(1)).alias("cart_sessions"),
         F.count_if(abandoned).alias("abandoned_sessions"),
-        F.coalesce(F.sum(F.when(abandoned, F.col("cart_value"))), F.lit(0)).cast(MONEY_SUM)
+        F.coalesce(F.sum(F.when(abandoned & (F.col("cart_value") > 0), F.col("cart_value"))), F.lit(0)).cast(MONEY_SUM)
         .alias("abandoned_value"))
     return out.withColumn("abandonment_rate",
                           F.lit(100.0) * F.col("abandoned_sessions") / F.col("cart_sessions"))
