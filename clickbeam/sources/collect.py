@@ -8,18 +8,48 @@ per event.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickbeam.functions.hashing import stable_id
 from clickbeam.functions.urls import first_value, query_pairs
-from clickbeam.schema import CLIENT_EVENT_DDL
+from clickbeam.schema import CLIENT_EVENT_DDL, CLIENT_EVENT_FIELDS
 
 MAX_BODY_BYTES = 262_144
 MAX_EVENTS = 100
 BODY_SCHEMA = f"bodies ARRAY<STRUCT<k: STRING, events: ARRAY<STRUCT<{CLIENT_EVENT_DDL}>>>>, _corrupt STRING"
 STRICT_JSON = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+TEXT_FIELDS = [name for name, kind in CLIENT_EVENT_FIELDS if kind == "STRING"]
+TEXT_MAPS = [name for name, kind in CLIENT_EVENT_FIELDS if kind == "MAP<STRING, STRING>"]
+#: The same fields with their JSON types kept.
+TYPED_SCHEMA = "k VARIANT, events ARRAY<STRUCT<" + ", ".join(
+    [f"`{name}` VARIANT" for name in TEXT_FIELDS] + [f"`{name}` MAP<STRING, VARIANT>" for name in TEXT_MAPS]) + ">>"
+
+
+def has_misfit_text(body: Column, decoded: Column) -> Column:
+    """Whether a text field of a decoded body holds a boolean, an object or an array.
+
+    Decoding turns these into text. Only bodies with a text that looks like one of
+    them are parsed again, with their types.
+    """
+    def texts(event: Column, kind: str) -> Column:
+        maps = [F.coalesce(F.map_values(event[name]), F.array().cast(f"array<{kind}>")) for name in TEXT_MAPS]
+        return F.concat(F.array(*(event[name] for name in TEXT_FIELDS)), *maps)
+
+    def suspect(text: Column) -> Column:
+        return F.coalesce(text.startswith("{") | text.startswith("[") | text.isin("true", "false"), F.lit(False))
+
+    def misfit(value: Column) -> Column:
+        return F.coalesce(F.schema_of_variant(value).rlike("^(BOOLEAN|OBJECT|ARRAY)"), F.lit(False))
+
+    def found(parsed: Column, kind: str, test: Callable[[Column], Column]) -> Column:
+        return test(parsed["k"]) | F.coalesce(F.exists(parsed["events"], lambda e: F.exists(texts(e, kind), test)), F.lit(False))
+
+    return F.when(found(decoded, "string", suspect), found(F.from_json(body, TYPED_SCHEMA), "variant", misfit)).otherwise(False)
+
 
 def decode_posts(requests: DataFrame) -> DataFrame:
     """POST requests with their decoded body and a rejection reason (null if decodable).
@@ -32,7 +62,9 @@ def decode_posts(requests: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit("]}"))
     posts = posts.withColumn("_parsed", F.when(F.octet_length("body") <= MAX_BODY_BYTES, F.from_json(wrapped, BODY_SCHEMA, STRICT_JSON)))
     sound = F.col("_parsed._corrupt").isNull() & (F.size("_parsed.bodies") == 1)
-    posts = posts.withColumn("_body", F.when(sound, F.col("_parsed.bodies")[0])).drop("_parsed")
+    # Within the filter the decoded body is a variable, so Spark doesn't decode it again for each field.
+    fitting = F.filter("_parsed.bodies", lambda decoded: ~has_misfit_text(F.col("body"), decoded))
+    posts = posts.withColumn("_body", F.when(sound, F.get(fitting, F.lit(0)))).drop("_parsed")
     error = (F.when(F.col("body").isNull(), F.lit("invalid_body"))
              .when(F.octet_length("body") > MAX_BODY_BYTES, F.lit("too_large"))
              .when(F.col("_body").isNull(), F.lit("invalid_body")))

@@ -39,7 +39,10 @@ def test_addresses_agree_with_the_standard_library(spark):
 
 @pytest.mark.parametrize("body, sound", [
     ('{"k":"a","events":[{"event":"e"}]}', True), (' {"k":"a"} ', True), ("{'k':'a'}", False), ('{"k":"a"} more', False), ('{"k":"a"},{"k":"b"}', False),
-    ('{"k":"a","events":[{"event":"e","revenue":NaN}]}', False), ('{"k":"a","events":5}', False), ("[]", False), ("", False), ("null", False)])
+    ('{"k":"a","events":[{"event":"e","revenue":NaN}]}', False), ('{"k":"a","events":5}', False), ("[]", False), ("", False), ("null", False),
+    ('{"k":"a","events":[{"event":true}]}', False), ('{"k":"a","events":[{"event":"e","title":{"x":1}}]}', False), ('{"k":"a","events":[{"event":"e"},{"url":["x"]}]}', False),
+    ('{"k":"a","events":[{"utm":{"source":false}}]}', False), ('{"k":"a","events":[{"event":"true","title":"{x}","url":7,"path":null,"user_props":{"a":"[b]","c":1}}]}', True),
+    ('{"k":"a","events":[{"event":"[e]","props":{"title":{"x":true}}}]}', True)])
 def test_bodies_are_decoded_strictly(spark, body, sound):
     row = decode_posts(spark.createDataFrame([("POST", body)], "method string, body string")).first()
     assert (row["decode_error"] is None) == sound
