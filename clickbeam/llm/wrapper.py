@@ -2,9 +2,9 @@
 
 Pages of one host come from few templates. Every page is aligned with the next one
 of its host by simple tree matching. Over all alignments of a host, texts that stay
-equal at their place are template, and the element whose text varies most is the
-slot that holds the content. Menus, adverts, forms and the like may vary as well,
-so elements of such kinds are never content.
+equal at their place are template, and every place whose text varies is a slot for
+content. Menus, adverts, forms and the like may vary as well, so elements of such
+kinds are never content.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from clickbeam.session import work_dir
 
 #: A text is template if it is equal in so many alignments, and in such a share of those that have its place.
 LEAST_EQUAL, EQUAL_SHARE = 5, 0.9
+#: Paths (with a final slash) of what lies in an element that is the article by its kind.
+IN_ARTICLE = r"/(?:article|main)[./]"
 #: Elements nested deeper than this are read as siblings.
 DEEPEST = 100
 
@@ -145,17 +147,12 @@ def match_trees(a: dict, b: dict, path: str = "") -> tuple[int, list[tuple[str,
     return best[-1]
 
 
-def container(path: str) -> str:
-    """The element that would hold a block as content: an article or main part around it, else its parent."""
-    around = re.match(r".*?/(?:article|main)(?:\.[a-z]*)?(?=/|$)", path)
-    return around[0] if around else path.rpartition("/")[0] or path
-
-
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """Learn a wrapper for each host from all its pages (``host``, ``html``).
 
-    Returns ``host``, ``slot`` (path of the content element) and ``template`` (texts
-    that belong to the template, as path and hash). Large hosts spread over tasks.
+    Returns ``host``, ``slots`` (paths outside article and main parts whose text
+    varies) and ``template`` (texts that belong to the template, as path and hash).
+    Large hosts spread over tasks.
     """
     def align(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, tree = None, {}
@@ -175,27 +172,27 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
                             else:
                                 varied[host, path, None] += size
                 last, tree = host, now
-            yield pd.DataFrame([(*key, container(key[1]), n, varied[key]) for key, n in times.items()], columns=["host", "path", "text", "slot", "n", "varied"]).astype({"text": "Int64"})
+            yield pd.DataFrame([(*key, n, varied[key]) for key, n in times.items()], columns=["host", "path", "text", "n", "varied"]).astype({"text": "Int64"})
 
     spread = pages.where("host is not null").repartitionByRange("host", F.xxhash64("html")).sortWithinPartitions("host", F.xxhash64("html"))
-    votes = (spread.select("host", "html").mapInPandas(align, "host string, path string, text long, slot string, n long, varied long")
-             .groupBy("host", "path", "text", "slot").agg(F.sum("n").alias("n"), F.sum("varied").alias("varied")))
-    places = votes.groupBy("host", "path", "slot").agg(
+    votes = (spread.select("host", "html").mapInPandas(align, "host string, path string, text long, n long, varied long")
+             .groupBy("host", "path", "text").agg(F.sum("n").alias("n"), F.sum("varied").alias("varied")))
+    places = votes.groupBy("host", "path").agg(
         F.sum("varied").alias("varied"),
         F.max(F.when(F.col("text").isNull(), F.col("n"))).alias("aligned"),
         F.collect_list(F.when(F.col("text").isNotNull() & (F.col("n") >= LEAST_EQUAL), F.struct("text", "n"))).alias("texts"))
     fixed = F.transform(F.filter("texts", lambda x: x["n"] >= EQUAL_SHARE * F.col("aligned")), lambda x: F.concat_ws(" ", "path", x["text"].cast("string")))
-    slots = places.withColumn("fixed", fixed).groupBy("host", "slot").agg(F.sum("varied").alias("varied"), F.flatten(F.collect_list("fixed")).alias("fixed"))
-    return slots.groupBy("host").agg(F.max_by("slot", F.struct("varied", "slot")).alias("slot"), F.flatten(F.collect_list("fixed")).alias("template"))
+    slot = F.when((F.col("varied") > 0) & ~F.concat("path", F.lit("/")).rlike(IN_ARTICLE), F.col("path"))
+    return places.groupBy("host").agg(F.collect_list(slot).alias("slots"), F.flatten(F.collect_list(fixed)).alias("template"))
 
 
-def article(html: str | None, slot: str | None, template: Iterable[str]) -> str:
-    """The blocks in a page's slot that aren't template; without such a slot, in its article, main part or body."""
-    blocks, fixed = text_blocks(html), set(template)
-    inside = [x for x in blocks if slot and f"{x[0]}/".startswith(f"{slot}/")]
-    for tag in ("article", "main"):
-        inside = inside or [x for x in blocks if re.search(rf"/{tag}[./]", f"{x[0]}/")]
-    return "\n".join(text for path, text in inside or blocks if not fixed or f"{path} {crc32(text.encode('utf-8', 'replace'))}" not in fixed)
+def article(html: str | None, slots: Iterable[str], template: Iterable[str]) -> str:
+    """The blocks of a page that aren't template; if it has an article or main part, those in there or in a slot."""
+    blocks, varying, fixed = text_blocks(html), set(slots), set(template)
+    inside = [bool(re.search(IN_ARTICLE, f"{path}/")) for path, _ in blocks]
+    if any(inside):
+        blocks = [x for x, sure in zip(blocks, inside, strict=True) if sure or x[0] in varying]
+    return "\n".join(text for path, text in blocks if not fixed or f"{path} {crc32(text.encode('utf-8', 'replace'))}" not in fixed)
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -213,11 +210,11 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     # Read back from a table, the wrappers have a known size, by which Spark picks the join.
     place = work_dir(spark, "wrappers")
     induce_wrappers(hosts.select("host", "html")).write.parquet(place)
-    wrapped = hosts.join(spark.read.parquet(place).withColumnRenamed("host", "of"), F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "slot", "template")
+    wrapped = hosts.join(spark.read.parquet(place).withColumnRenamed("host", "of"), F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "slots", "template")
 
     def extract(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            texts = [article(html, slot, () if template is None else template) for html, slot, template in zip(rows["html"], rows["slot"], rows["template"], strict=True)]
+            texts = [article(html, () if slots is None else slots, () if template is None else template) for html, slots, template in zip(rows["html"], rows["slots"], rows["template"], strict=True)]
             yield pd.DataFrame({"page_id": rows["page_id"], "url": rows["url"], "text": texts})
 
     return wrapped.mapInPandas(extract, wrapped.select("page_id", "url", F.lit("").alias("text")).schema)

@@ -175,6 +175,19 @@ def test_articles(spark):
     assert got == want + Counter([(50, ""), (51, ""), (52, "plain text")])
 
 
+def test_articles_keep_every_varying_part(spark):
+    parts = ('<div class="entry-header"><h1>Title {0}</h1></div><div class="entry-content"><p>Text {0}</p><ul>{1}</ul></div>', '<h1>Title {0}</h1><article><p>Text {0}</p><ul>{1}</ul></article>')
+    rows, want = [], {}
+    for n, part in enumerate(parts):
+        for i in range(20 * n, 20 * n + 20):
+            items = [f"item {i} {j} " + "long " * 9 + "list" for j in range(12)]
+            text = part.format(i, "".join(f"<li>{x}</li>" for x in items))
+            rows.append((i, f"https://{n}.example/{i}", f'<body><div class="slogan">Same on all pages</div>{text}<div class="menu">Menu {i}</div></body>'))
+            want[i] = "\n".join([f"Title {i}", f"Text {i}", *items])
+    got = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == want
+
+
 def test_empty_tables(spark):
     docs, labels = spark.createDataFrame([], "doc_id long, text string, source string"), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     items, pages = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "page_id long, url string, html string")
