@@ -1,9 +1,10 @@
 """Scan for secrets, with a random forest that removes false positives.
 
-Any long run of key characters is a candidate. The forest judges it by its shape
-(length, changes between kinds of characters, parts that are common words) and by
-its place (paths, quotes, assignments and neighbouring words), as learned from
-labelled findings.
+Candidates are long runs of key characters, and values of any length and characters
+that are assigned, follow a word such as "password", or stand before the @ of an
+address. The forest judges them by their shape (length, changes between kinds of
+characters, parts that are common words) and by their place (paths, quotes,
+assignments and neighbouring words), as learned from labelled findings.
 """
 
 from __future__ import annotations
@@ -25,7 +26,15 @@ from clickbeam.llm.textscan import column, pieces
 SAMPLE_FINDINGS, DICTIONARY_WORDS, NEIGHBOUR_WORDS = 20_000, 5_000, 1_000
 TREES, DEPTH = 40, 8
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: A value in quotes, or else up to white space or the next assignment in a list or query.
+_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|((?:(?![,;&?]["']?[\w.-]+["']?[:=])\S)+))"""
+_ASSIGNED = re.compile(r"""(?<=[\w"'\])\s])(?::=|=>|==?|:(?!//))\s{0,8}""" + _VALUE)
+_CREDENTIAL = (r"(?:pass(?:word|wort|wd|phrase|code|e)?|kennwort|contraseña|clave|pwd|pw|pin|secret|geheimnis|token|bearer|basic|credentials?|auth|"
+               r"(?:api|access|private|secret|account|encryption|signing)?[ _-]?key)s?")
+_AFTER_WORD = re.compile(rf"""(?<![^\W_]){_CREDENTIAL}(?![^\W_])["'\]]{{0,2}}(?:\s{{0,8}}(?::=|=>|==?|:)\s{{0,8}}|\s{{1,8}}(?:(?:is|was|ist|lautet|est|es)\b:?\s{{1,8}})?)""" + _VALUE, re.IGNORECASE)
+_NAMED = re.compile(rf"(?<![^\W_]){_CREDENTIAL}(?![^\W_])", re.IGNORECASE)
+_ADDRESS = re.compile(r'[^\s"<>]+')
 _WORD = re.compile(r"[^\W\d_]+")
 #: Characters beside a candidate that are looked at.
 _CONTEXT = 60
@@ -45,6 +54,22 @@ def _kind(char: str) -> int:
     return 0 if char.islower() else 1 if char.isupper() else 2 if char.isdigit() else 3
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Character ranges that may be secrets, in order. They overlap where one value lies in another."""
+    found = {x.span() for x in _RUN.finditer(text)}
+    for x in (y for pattern in (_ASSIGNED, _AFTER_WORD) for y in pattern.finditer(text)):
+        start, stop = x.span(x.lastindex)
+        found.add((start, stop if x.lastindex < 3 else start + len(x[3].rstrip(".,;:)]}>'\""))))
+    for x in _ADDRESS.finditer(text) if "@" in text else ():
+        start = x.start()
+        for part in x[0].split("://") if "@" in x[0] else ():
+            colon, at = part.find(":"), part.rfind("@")
+            if 0 <= colon < at - 1:
+                found.add((start + colon + 1, start + at))
+            start += len(part) + 3
+    return sorted(x for x in found if x[0] < x[1])
+
+
 def _neighbours(text: str, start: int, stop: int) -> tuple[str, str]:
     """The nearest words before and after a candidate, in lower case."""
     before = _WORD.findall(text[max(0, start - _CONTEXT):start])
@@ -69,6 +94,9 @@ def features(text: str, start: int, stop: int, dictionary: frozenset[str], befor
         float(found.count("/") + left.endswith((".", "/")) + (right in (".", "/") and bool(right))),
         float(left[-1:] in ("'", '"') and right in ("'", '"') and bool(right)),
         float("=" in left or ":" in left),
+        kinds.count(3) / len(found),
+        float(right == "@"),
+        float(bool(_NAMED.search(text[max(0, start - 24):start]))),
         before.get(previous, 0.5),
         after.get(following, 0.5),
     ]
@@ -107,18 +135,19 @@ def fit_secret_model(findings: DataFrame, sample_findings: int = SAMPLE_FINDINGS
 def scan_secrets(docs: DataFrame, model: SecretModel, threshold: float = 0.5) -> DataFrame:
     """Find the secrets in whole texts.
 
-    Returns one row per secret: ``doc_id``, ``start`` and ``stop`` (characters of the
-    text) and ``chance``. Null and empty texts have none; repeated rows repeat their
-    findings. Other columns are ignored.
+    Returns one row per finding: ``doc_id``, ``start`` and ``stop`` (characters of the
+    text) and ``chance``. A secret within a longer value can be found with and without
+    the rest of that value. Null and empty texts have none; repeated rows repeat
+    their findings. Other columns are ignored.
     """
     words = (model.dictionary, model.before, model.after)
 
-    def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             found = {"row": [], "start": [], "stop": [], "features": []}
             for row, text in enumerate(column(piece.batch, "text").to_pylist()):
-                for x in _CANDIDATE.finditer(text or ""):
-                    for name, value in zip(found, (row, x.start(), x.end(), features(text, x.start(), x.end(), *words)), strict=True):
+                for start, stop in candidates(text or ""):
+                    for name, value in zip(found, (row, start, stop, features(text, start, stop, *words)), strict=True):
                         found[name].append(value)
             ids = column(piece.batch, "doc_id").take(pa.array(found["row"], pa.int64()))
             yield pa.RecordBatch.from_arrays([ids, pa.array(found["start"], pa.int64()), pa.array(found["stop"], pa.int64()), pa.array(found["features"], pa.list_(pa.float64()))],
@@ -126,5 +155,5 @@ def scan_secrets(docs: DataFrame, model: SecretModel, threshold: float = 0.5) ->
 
     rows = docs.select("doc_id", "text")
     schema = rows.select("doc_id", F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("stop"), F.expr("cast(array() as array<double>)").alias("features")).schema
-    judged = model.forest.transform(rows.mapInArrow(candidates, schema).withColumn("features", array_to_vector("features")))
+    judged = model.forest.transform(rows.mapInArrow(judge, schema).withColumn("features", array_to_vector("features")))
     return judged.select("doc_id", "start", "stop", vector_to_array("probability")[1].alias("chance")).where(F.col("chance") >= threshold)

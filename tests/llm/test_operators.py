@@ -17,6 +17,7 @@ from clickbeam.llm.jaccard import join_similar
 from clickbeam.llm.mixing import mix_sources
 from clickbeam.llm.quality import filter_quality
 from clickbeam.llm.radix import remove_repeated_bytes
+from clickbeam.llm.secrets import fit_secret_model, scan_secrets
 from clickbeam.llm.tokens import read_token_files, write_token_files
 from clickbeam.llm.toxicity import fit_toxicity, score_toxicity
 from clickbeam.llm.wrapper import extract_articles
@@ -188,6 +189,24 @@ def test_articles_keep_every_varying_part(spark):
     assert {r.page_id: r.text for r in got} == want
 
 
+def test_short_and_odd_secrets(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(5)
+    word = lambda n: "".join(rng.choice("abcdefghi") for _ in range(n))
+    key = lambda: f"{word(4).title()}{rng.choice('!#$x')}{rng.randint(10, 999)}{word(2)}"
+    rows = []
+    for _ in range(150):
+        for before, value, after, secret in (('password="', key(), '"', True), ("db://user:", key(), "@host", True), ("token: ", key(), " ", True), ("note: ", word(6), " ", False), ("password: ", word(6), " ", False)):
+            start = len(f"{word(5)} {before}")
+            rows.append((f"{word(5)} {before}{value}{after} {word(5)}", start, start + len(value), secret))
+    model = fit_secret_model(spark.createDataFrame(rows, "text string, start long, stop long, is_secret boolean"))
+    texts = {1: ('a password="Tr0ub4dor3" b', "Tr0ub4dor3"), 2: ("a db://me:p4!s#W@host b", "p4!s#W"), 3: ("a token: aB3$x9 b", "aB3$x9"), 4: ("a note: abcdef b", None), 5: (None, None)}
+    found = scan_secrets(spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id long, text string"), model).collect()
+    got = {(r.doc_id, texts[r.doc_id][0][r.start:r.stop]) for r in found}
+    assert {(i, x) for i, (_, x) in texts.items() if x} <= got
+    assert {i for i, _ in got} == {1, 2, 3}
+
+
 def test_empty_tables(spark):
     docs, labels = spark.createDataFrame([], "doc_id long, text string, source string"), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     items, pages = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "page_id long, url string, html string")
