@@ -1,10 +1,10 @@
 """Removal of long word sequences that an earlier document already has.
 
-The k-word windows of the corpus are the edges of a De Bruijn graph over word
-sequences. Stretches of edges that always occur together are compacted into one
-path row, and Spark groups and joins work on paths; only where paths branch are
-their edges compared one by one. Each document's own text then verifies which of
-its words the repeated edges cover.
+The k-word windows of the corpus would be the edges of a De Bruijn graph, but no
+graph is built. Consecutive windows with the same smallest short word sequence form
+a run, and Spark groups runs by hashes of that sequence and of their content; only
+where different runs share the sequence are windows compared one by one. Each
+document's own text then tells which of its words the repeated windows cover.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from clickbeam.llm.repeats import Windows, ids, keyed, mark_repeats, repeated_mask
 from clickbeam.llm.textscan import Piece, Words, pieces, strings
 
-#: Words of an edge, and of the anchors by which edges are compacted into paths.
+#: Words of a window, and of the anchors by which windows are grouped into runs.
 EDGE_WORDS, ANCHOR_WORDS = 13, 5
 
 

@@ -1,9 +1,9 @@
 """Removal of long byte sequences that occur more than once in a corpus.
 
-Suffixes of all texts are sorted only as deep as the threshold, most significant
-digit first, and only groups with more than one member go on to the next digit:
-first the anchor within the window, then the content around it, then single
-windows. The groups left at full depth are exactly the repeated windows.
+Suffixes are not sorted. Consecutive windows with the same smallest short byte
+sequence (their anchor) form a run, and Spark groups runs by hashes: first of the
+anchor, then of the run's content, and single windows only where different runs
+share an anchor. The groups with more than one member are the repeated windows.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from clickbeam.llm.repeats import Windows, ids, keyed, mark_repeats, repeated_mask
 from clickbeam.llm.textscan import Piece, byte_values, pieces, strings
 
-#: Bytes of a window, and of the first digit.
-WINDOW_BYTES, DIGIT_BYTES = 200, 64
+#: Bytes of a window, and of the anchors by which windows are grouped into runs.
+WINDOW_BYTES, ANCHOR_BYTES = 200, 64
 
 
 def _bytes(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
@@ -34,7 +34,7 @@ def remove_repeated_bytes(docs: DataFrame, window_bytes: int = WINDOW_BYTES) ->
     stay whole. Repeated rows are occurrences of their own, so all copies of a
     long text go. Other columns are ignored.
     """
-    windows = Windows(_bytes, window_bytes, min(DIGIT_BYTES, window_bytes))
+    windows = Windows(_bytes, window_bytes, min(ANCHOR_BYTES, window_bytes))
 
     def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
