@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
+from zlib import crc32
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,11 @@ from clickbeam.llm.debruijn import remove_repeated_spans
 from clickbeam.llm.decontaminate import find_benchmark_matches
 from clickbeam.llm.jaccard import join_similar
 from clickbeam.llm.mixing import mix_sources
+from clickbeam.llm.packing import pack_documents, store_sequences
 from clickbeam.llm.quality import filter_quality
 from clickbeam.llm.radix import remove_repeated_bytes
+from clickbeam.llm.ranking import rank_documents
+from clickbeam.llm.textscan import column
 from clickbeam.llm.tokens import read_token_files, write_token_files
 from clickbeam.llm.toxicity import fit_toxicity, score_toxicity
 from clickbeam.llm.wrapper import extract_articles
@@ -20,6 +26,8 @@ from clickbeam.session import work_dir
 
 #: File of the tokenizer in the folder that TOKENIZER_DIR names, and the id that ends a document.
 TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 2
+#: File of the tokenizer for packed sequences.
+PACKING_FILE = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +92,25 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per web page, the text of its article."""
     return extract_articles(table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document, its place and checksum in the stored sequences."""
+    packed = pack_documents(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], PACKING_FILE), END_ID)
+    stored = store_sequences(packed, work_dir(spark, "sequences"))
+
+    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = column(batch, "ids")
+            values, ends = ids.flatten().to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
+            sums = [crc32(values[a:b].astype("<u4")) for a, b in zip(ends, ends[1:])]
+            kept = [column(batch, x) for x in ("doc_id", "start", "length", "doc_tokens", "sequence_id")]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(sums, pa.int64())], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "ids_crc32"])
+
+    summed = stored.mapInArrow(check, "doc_id long, start long, length long, doc_tokens long, sequence_id long, ids_crc32 long")
+    return summed.withColumn("offset", F.lit(0).cast("long"))  # each sequence holds one piece
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per benchmark item, the ten documents that match its terms best."""
+    return rank_documents(table(spark, folder, "benchmark"), table(spark, folder, "documents"))
