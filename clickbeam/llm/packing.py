@@ -24,21 +24,32 @@ LONGEST = 4096
 #: Words whose ids a Python worker remembers, and characters of the longest of them.
 KNOWN_WORDS, KNOWN_CHARS = 500_000, 40
 
-#: No token of a tokenizer that drops white space crosses a blank or line end.
-_WORD = re.compile(r"[^ \n]+")
+#: Latin letters whose lower case is one letter.
+_LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
+#: A Latin word before a blank or mark, or all up to the next blank. No token crosses these borders.
+_UNIT = re.compile(rf"[{_LATIN}]++(?=[ -&(-@\[-`{{-~\n]|\Z)|[^ \n]+")
+_WORD = re.compile(rf"[{_LATIN}]+")
+#: Byte-level vocabularies write visible bytes as they are and number the others from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_HIDDEN = {byte: 256 + i for i, byte in enumerate(x for x in range(256) if x not in _VISIBLE)}
 
 
 class Words(dict):
-    """The ids of words, encoded when first met."""
+    """The ids of words, encoded when first met, for a byte-level BPE file that lowers case and drops white space."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.int32).tobytes()
+        if _WORD.fullmatch(word):  # a single piece, which needs no further splitting
+            found = [x.id for x in self.model.tokenize(word.lower().encode().decode("latin-1").translate(_HIDDEN))]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        ids = np.array(found, np.int32).tobytes()
         if len(word) <= KNOWN_CHARS:
             if len(self) >= KNOWN_WORDS:
                 self.clear()
@@ -47,7 +58,7 @@ class Words(dict):
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        return np.frombuffer(b"".join(map(self.__getitem__, _WORD.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, _UNIT.findall(text))), np.int32)
 
 
 @cache
@@ -66,7 +77,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int =
     """Encode whole texts and cut their ids into sequences of 1, 2, 4, ... ``longest`` tokens.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. ``tokenizer`` is the path, on every
-    executor, of a tokenizer file that drops white space. Every document ends with
+    executor, of a byte-level BPE file that lowers case and drops white space. Every document ends with
     ``end_id``; null or empty text has only that. Repeated documents are packed each.
 
     Returns one row per sequence: ``doc_id``, ``start`` (ids of the document before it), ``length``,
