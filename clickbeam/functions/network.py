@@ -1,4 +1,4 @@
-"""Client address resolution from forwarding headers."""
+"""Client addresses: resolution from forwarding headers, and addresses as binary digits."""
 
 from __future__ import annotations
 
@@ -31,3 +31,20 @@ def client_ip(x_forwarded_for: Column, x_real_ip: Column, remote_addr: Column) -
     host = F.regexp_replace(host, r"^\[(.*)\]$", "$1")
     return (F.when(is_ip(forwarded), forwarded).when(is_ip(real), real)
             .when(is_ip(host), host).otherwise(F.lit("0.0.0.0")))
+
+
+def address_bits(ip: Column) -> Column:
+    """An address as 32 (IPv4) or 128 (IPv6) binary digits, which sort by value; null if it is none.
+
+    An IPv4-mapped IPv6 address is its IPv4 address. Letter case and shortened zeros make no difference.
+    """
+    tail = F.regexp_extract(ip, f"{IPV4}$", 0)
+    numbers = F.transform(F.split(tail, r"\."), lambda x: F.lpad(F.conv(x, 10, 2), 8, "0"))
+    ipv4 = F.array_join(numbers, "")
+    last_groups = F.concat(F.conv(F.substring(ipv4, 1, 16), 2, 16), F.lit(":"), F.conv(F.substring(ipv4, 17, 16), 2, 16))
+    halves = F.split(F.when(tail == "", ip).otherwise(F.concat(F.left(ip, F.length(ip) - F.length(tail)), last_groups)), "::")
+    first, last = (F.filter(F.split(F.coalesce(F.get(halves, F.lit(i)), F.lit("")), ":"), lambda x: x != "") for i in (0, 1))
+    groups = F.concat(first, F.array_repeat(F.lit("0"), 8 - F.size(first) - F.size(last)), last)
+    ipv6 = F.array_join(F.transform(groups, lambda x: F.lpad(F.conv(x, 16, 2), 16, "0")), "")
+    mapped = F.startswith(ipv6, F.lit("0" * 80 + "1" * 16))
+    return F.when(is_ip(ip), F.when(~F.contains(ip, F.lit(":")), ipv4).when(mapped, F.right(ipv6, F.lit(32))).otherwise(ipv6))

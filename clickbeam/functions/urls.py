@@ -27,8 +27,8 @@ def first_value(pairs: Column, name: str) -> Column:
 
 
 def url_query(url: Column) -> Column:
-    """Text after the first '?' and before the next '#' ('' when there is none)."""
-    return F.regexp_extract(url, r"\?([^#]*)", 1)
+    """Text after the first '?', without the fragment that the first '#' begins ('' when there is none)."""
+    return F.regexp_extract(url, r"^[^#?]*\?([^#]*)", 1)
 
 
 def url_params(url: Column) -> Column:

@@ -21,6 +21,7 @@ from clickbeam.functions.network import client_ip
 from clickbeam.functions.referrers import DOMAIN_RULES, literal_map, with_attribution
 from clickbeam.functions.urls import url_params
 from clickbeam.operators.joins import spread
+from clickbeam.operators.places import with_places
 from clickbeam.schema import (DEFAULT_ALLOWED_ORIGINS, DEFAULT_SAMPLE_RATE,
                               DEFAULT_SESSION_TIMEOUT_MINUTES)
 from clickbeam.sources.collect import MAX_EVENTS, decode_pixels, decode_posts, invented_id
@@ -185,15 +186,22 @@ class Ingested:
             F.col("request_id").alias("id"), "data", "error")
 
 
+def request_addresses(requests: DataFrame) -> DataFrame:
+    """The client address ``ip`` of each request."""
+    return requests.select("request_id", client_ip(F.col("x_forwarded_for"), F.col("x_real_ip"),
+                                                   F.col("remote_addr")).alias("ip"))
+
+
 def ingest(requests: DataFrame, projects: DataFrame, settings: DataFrame,
-           rules=DOMAIN_RULES) -> Ingested:
+           rules=DOMAIN_RULES, ranges: DataFrame | None = None) -> Ingested:
     """Decode, admit and enrich a request log in one pass.
 
     Every request is classified once.  Admitted POSTs are exploded into
     their first 100 events, admitted GETs give one event, and each rejected
     request gives one dead-letter row; empty and flat bodies give nothing.
     Address and user agent are resolved per request, before the explode,
-    and only rejected requests keep their raw data.
+    and only rejected requests keep their raw data.  With ``ranges`` of
+    addresses, events get their country, region and city.
     """
     classified = classify_requests(spread(requests), projects, settings)
     ok = F.col("error").isNull()
@@ -208,6 +216,8 @@ def ingest(requests: DataFrame, projects: DataFrame, settings: DataFrame,
                                    F.col("remote_addr"))),
         "_ua": F.when(ok, device_fields(F.col("user_agent"))),
         "_items": items})
+    if ranges is not None:
+        base = with_places(base, ranges, request_addresses(requests))
     keep = [c for c in base.columns if c not in ("events", "_items", "body")]
     rows = base.select(*keep, F.posexplode_outer("_items").alias("position", "event"))
     kind = (F.when(~ok, F.lit("dead")).when(is_get, F.lit("event"))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickbeam.functions.devices import device_fields
-from clickbeam.functions.network import client_ip
 from clickbeam.functions.referrers import with_attribution
 from clickbeam.functions.urls import url_params
 from clickbeam.operators import ingest as IG
+from clickbeam.operators.places import with_places
 from clickbeam.sources import collect, sinks
 from clickbeam.sources.tables import Tables
 from clickbeam.session import work_dir
@@ -54,9 +54,13 @@ def split_props(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_client_ip(spark: SparkSession, folder: str) -> DataFrame:
     """Client address of every request."""
-    r = Tables(spark, folder).requests()
-    return r.select("request_id", client_ip(F.col("x_forwarded_for"), F.col("x_real_ip"),
-                                            F.col("remote_addr")).alias("ip"))
+    return IG.request_addresses(Tables(spark, folder).requests())
+
+
+def enrich_geo(spark: SparkSession, folder: str) -> DataFrame:
+    """Client address and its country, region and city of every request."""
+    t = Tables(spark, folder)
+    return with_places(IG.request_addresses(t.requests()), t.dim("geo_ip"))
 
 
 def enrich_devices(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +91,12 @@ def split_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.store_table(spark, letters, "dead_letters")
 
 
+def ingest_rows(spark: SparkSession, folder: str) -> IG.Ingested:
+    """The enriched events and the dead letters of the whole request log."""
+    t = Tables(spark, folder)
+    return IG.ingest(t.requests(), t.dim("projects"), t.dim("project_settings"), ranges=t.dim("geo_ip"))
+
+
 def ingest_collect_log(spark: SparkSession, folder: str) -> DataFrame:
     """Decode, admit and enrich the whole request log; append events, write dead letters.
 
@@ -94,9 +104,8 @@ def ingest_collect_log(spark: SparkSession, folder: str) -> DataFrame:
     and the returned rows are both read from it.  The batch id is derived
     from the log's location, so rerunning the same log replaces its rows.
     """
-    t = Tables(spark, folder)
-    out = IG.ingest(t.requests(), t.dim("projects"), t.dim("project_settings"))
-    batch = hashlib.md5(t.path("collect_requests").encode()).hexdigest()[:16]
+    out = ingest_rows(spark, folder)
+    batch = hashlib.md5(Tables(spark, folder).path("collect_requests").encode()).hexdigest()[:16]
     root = work_dir(spark, "ingest")
     staged = IG.Ingested(sinks.store_table(spark, out.rows, "ingest-staging", root=f"{root}/staging"))
     sinks.write_events(staged.events.drop("request_id", "position"), f"{root}/events", batch)

@@ -34,7 +34,7 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     root = work_dir(spark, "ingest-stream")
     source = jobs.request_stream(spark, _glob(folder, "collect_requests"))
-    _run(jobs.ingest_stream(source, lambda: (t.dim("projects"), t.dim("project_settings")),
+    _run(jobs.ingest_stream(source, lambda: (t.dim("projects"), t.dim("project_settings"), t.dim("geo_ip")),
                             root, f"{root}/_checkpoint", ONCE))
     staged = spark.read.option("basePath", f"{root}/staged").parquet(f"{root}/staged/batch_id=*")
     return staged.where(F.col("kind") == "event").select(*OUTPUT_COLUMNS)

@@ -102,6 +102,21 @@ DIMENSION_SCHEMAS = {
     "banner_variants": T.StructType([
         T.StructField("variant_id", S), T.StructField("banner_id", S),
         T.StructField("name", S), T.StructField("weight", I)]),
+    "geo_ip": T.StructType([T.StructField(n, S) for n in (
+        "range_id", "start_ip", "end_ip", "country", "region", "city")]),
+    "workspace_settings": T.StructType([
+        T.StructField("workspace_id", S),
+        *(T.StructField(n, B) for n in ("pii_masking_enabled", "pii_mask_emails", "pii_mask_phones",
+                                        "pii_mask_credit_cards")),
+        T.StructField("data_retention_days", I), T.StructField("updated_at", TS)]),
+    "project_privacy": T.StructType([
+        T.StructField("project_id", S), T.StructField("anonymize_ip", B),
+        T.StructField("updated_at", TS)]),
+    "privacy_requests": T.StructType([
+        T.StructField("request_id", S), T.StructField("workspace_id", S),
+        T.StructField("request_type", S), T.StructField("identifier_type", S),
+        T.StructField("identifier_value", S), T.StructField("status", S),
+        T.StructField("created_at", TS), T.StructField("completed_at", TS)]),
 }
 
 # Defaults for projects without a settings row.

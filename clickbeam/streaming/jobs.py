@@ -49,7 +49,7 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
-def ingest_stream(requests: DataFrame, load_dimensions: Callable[[], tuple[DataFrame, DataFrame]],
+def ingest_stream(requests: DataFrame, load_dimensions: Callable[[], tuple[DataFrame, ...]],
                   out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Decode, admit, enrich and append each micro-batch of the request log.
 
@@ -57,11 +57,12 @@ def ingest_stream(requests: DataFrame, load_dimensions: Callable[[], tuple[DataF
     ``staged/``, the canonical rows to ``events/`` and rejected requests to
     ``dead_letters/``, each in a folder of its own.  The project and
     settings tables are reread every batch so key and origin changes apply
-    without a restart.  No watermark: late requests always count.
+    without a restart; a table of address ranges may follow them.  No
+    watermark: late requests always count.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        projects, settings = load_dimensions()
-        out = IG.ingest(batch, projects, settings)
+        projects, settings, *ranges = load_dimensions()
+        out = IG.ingest(batch, projects, settings, ranges=ranges[0] if ranges else None)
         staged_path = f"{out_root}/staged/batch_id={batch_id}"
         out.rows.write.mode("overwrite").parquet(staged_path)
         staged = IG.Ingested(batch.sparkSession.read.schema(out.rows.schema).parquet(staged_path))

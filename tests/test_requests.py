@@ -128,3 +128,9 @@ def test_pixel_ids_are_stable(spark, data_root):
     first = {tuple(r) for r in ingest.read_pixel_hits(spark, folder).collect()}
     again = {tuple(r) for r in ingest.read_pixel_hits(spark, folder).collect()}
     assert first == again
+
+
+@pytest.mark.parametrize("url, wanted", [
+    ("https://a.example/p#x?k=v", {}), ("https://a.example/p?a=1#x?k=v", {"a": "1"}), ("?a=1&a=&a=2?&b", {"a": "2?"}), ("https://a.example/p", {})])
+def test_fragments_hold_no_parameters(spark, url, wanted):
+    assert spark.createDataFrame([(url,)], "url string").select(url_params(F.col("url"))).first()[0] == wanted
