@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,20 +95,24 @@ def ingest_rows(spark: SparkSession, folder: str) -> IG.Ingested:
     return IG.ingest(t.requests(), t.dim("projects"), t.dim("project_settings"), ranges=t.dim("geo_ip"))
 
 
-def ingest_collect_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode, admit and enrich the whole request log; append events, write dead letters.
+def append_log(spark: SparkSession, folder: str, root: str) -> IG.Ingested:
+    """Append the events of the whole request log to the store ``root``/events, and write its dead letters.
 
-    The enriched rows are written once to a staging table; the event table
-    and the returned rows are both read from it.  The batch id is derived
-    from the log's location, so rerunning the same log replaces its rows.
+    The enriched rows are written once to a staging table, from which all outputs
+    are read. The batch is named by the log's content: the same log is added once.
     """
-    out = ingest_rows(spark, folder)
-    batch = hashlib.md5(Tables(spark, folder).path("collect_requests").encode()).hexdigest()[:16]
-    root = work_dir(spark, "ingest")
-    staged = IG.Ingested(sinks.store_table(spark, out.rows, "ingest-staging", root=f"{root}/staging"))
+    requests = Tables(spark, folder).requests()
+    size, mark = requests.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64("request_id", "received_at")), F.lit(0))).first()
+    batch = f"{size}-{mark & (1 << 64) - 1:016x}"
+    staged = IG.Ingested(sinks.store_table(spark, ingest_rows(spark, folder).rows, "ingest-staging", root=f"{root}/staging/{batch}"))
     sinks.write_events(staged.events.drop("request_id", "position"), f"{root}/events", batch)
     sinks.write_dead_letters(staged.dead_letters, f"{root}/dead_letters", batch)
-    return staged.events.select(*OUTPUT_COLUMNS)
+    return staged
+
+
+def ingest_collect_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode, admit and enrich the whole request log; append events, write dead letters."""
+    return append_log(spark, folder, work_dir(spark, "ingest")).events.select(*OUTPUT_COLUMNS)
 
 
 def attribute_referrers(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +136,8 @@ def extract_url_params(spark: SparkSession, folder: str) -> DataFrame:
 def reattribute_stored_events(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite a copy of the event table with recomputed attribution; return its summary.
 
-    Months whose attribution changed are rewritten whole (staged, then
-    swapped in); the result counts rows per month and source category.
+    Months whose attribution changed are rewritten whole; the result
+    counts rows per month and source category.
     """
     from clickbeam.sources import maintenance
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickbeam.functions.time import end_of_day, utc
+from clickbeam.functions.time import end_of_day, month_number, utc
 from clickbeam.operators import scope as SC
 from clickbeam.operators.sampling import sample_flag
 from clickbeam.plans.common import AS_OF, RANGE_END, RANGE_START
@@ -88,11 +88,10 @@ def expire_old_data(spark: SparkSession, folder: str) -> DataFrame:
     ev = Tables(spark, folder).events()
     root = work_dir(spark, "events")
     sinks.write_events(ev, root, batch_id=0)
-    sessions_root, daily_root = work_dir(spark, "sessions"), work_dir(spark, "daily")
-    sinks.store_sessions(spark, sessions_table(ev), sessions_root)
-    sinks.store_daily_states(spark, daily_metrics_states(ev), daily_root)
-    maintenance.expire_events(spark, root, AS_OF, months=25)
-    maintenance.expire_month_partitions(spark, sessions_root, "started_month", "started_at", AS_OF, 25)
-    maintenance.expire_month_partitions(spark, daily_root, "day_month", "day", AS_OF, 25)
+    sinks.add_rows(sessions_table(ev).withColumn("started_month", month_number("started_at")), root, "sessions", "started_month")
+    sinks.add_rows(daily_metrics_states(ev).withColumn("day_month", month_number("day")), root, "daily_metrics", "day_month")
+    maintenance.expire_table(spark, root, AS_OF)
+    maintenance.expire_table(spark, root, AS_OF, table="sessions", is_expired=sinks.expired("started_at", AS_OF))
+    maintenance.expire_table(spark, root, AS_OF, table="daily_metrics", is_expired=sinks.expired_days("day", AS_OF))
     stored = sinks.read_stored_events(spark, root)
     return stored.groupBy("event_month").agg(F.count(F.lit(1)).alias("rows"))

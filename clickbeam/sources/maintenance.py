@@ -1,141 +1,51 @@
-"""Table maintenance: month compaction and retention expiry.
-
-Plain Parquet has no atomic multi-file commit.  A rewritten month is built
-completely in a staging folder that readers never list, then published by
-directory renames (atomic per directory on HDFS-like stores): readers see
-the old month or the new one, never a half-written month.  A journal is
-written before the first rename, so a run that stops half-way is completed
-by the next maintenance call (``recover``).  Only folders this code
-created itself are removed.
+"""Maintenance of stored tables: compaction, expiry and new attribution.
+
+Months are rewritten into new folders, then published in one step (see ``store``), so
+readers see the old rows or the new ones. Events that arrive meanwhile are kept.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickbeam.functions.time import utc
-from clickbeam.schema import PARTITION_COLUMN, STORED_EVENT_SCHEMA
-from clickbeam.sources.files import Files
-from clickbeam.sources.sinks import BLOOM_COLUMNS, SORT_KEY, expired
-
-
-def _write_journal(spark: SparkSession, path: str, entry: dict) -> None:
-    spark.createDataFrame([(json.dumps(entry),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(path)
-
-
-def _finish_swap(files: Files, entry: dict) -> None:
-    """Move the old folders aside and the new one in; safe to repeat after a crash."""
-    staged, final = entry["in"]
-    if files.exists(staged):  # else the new folder is in place, perhaps under an old one's name
-        for src, dst in entry["out"]:
-            if files.exists(src) and not files.exists(dst):
-                files.rename(src, dst)
-        files.rename(staged, final)
-    for path in entry["cleanup"]:
-        if files.exists(path):
-            files.delete_own(path)
-
-
-def recover(spark: SparkSession, root: str) -> int:
-    """Complete month swaps that an earlier run started but did not finish.
-
-    A swap's journal is written before its first rename; if the rewritten
-    month is still staged, the swap is completed, otherwise only the
-    leftovers are cleared.  Returns the number of swaps completed.
-    """
-    files = Files(spark)
-    journals = f"{root.rstrip('/')}/_swaps"
-    done = 0
-    for journal in files.list_dirs(journals):
-        line = spark.read.schema("value string").text(journal).first()
-        if line is None:  # stopped while writing the journal, so before the first rename
-            files.delete_own(journal)
-            continue
-        entry = json.loads(line[0])
-        if files.exists(entry["in"][0]) or files.exists(entry["in"][1]):
-            _finish_swap(files, entry)
-            done += 1
-        files.delete_own(journal)
-    return done
-
-
-def _month_dirs(files: Files, root: str) -> dict[int, list[str]]:
-    months: dict[int, list[str]] = {}
-    for batch in files.list_dirs(root):
-        if "/batch_id=" not in batch:
-            continue
-        for month_dir in files.list_dirs(batch):
-            name = month_dir.rstrip("/").rsplit("/", 1)[-1]
-            if name.startswith(f"{PARTITION_COLUMN}="):
-                months.setdefault(int(name.split("=", 1)[1]), []).append(month_dir)
-    return months
-
+from clickbeam.schema import PARTITION_COLUMN
+from clickbeam.sources.sinks import BLOOM_OPTIONS, EVENTS, SORT_KEY, expired
+from clickbeam.sources.store import Folders, Store, replace_folders
 
 # Compacted files aim at this size; a month becomes ceil(bytes / target) files.
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 
 
-def _rewrite_month(spark: SparkSession, files: Files, root: str, month: int, dirs: list[str],
-                   keep=None, target_bytes: int = TARGET_FILE_BYTES, transform=None) -> None:
-    """Rewrite one month from ``dirs`` into fresh sorted files and swap it in."""
-    token = uuid.uuid4().hex[:12]
-    target_files = max(1, -(-sum(files.size(d) for d in dirs) // target_bytes))
-    staging = f"{root}/_staging/{token}"
-    rows = spark.read.schema(_month_schema()).parquet(*dirs).withColumn(PARTITION_COLUMN, F.lit(month))
-    if keep is not None:
-        rows = rows.where(keep)
-    if transform is not None:
-        rows = transform(rows)
-    writer = (rows.repartitionByRange(target_files, *SORT_KEY)
-              .sortWithinPartitions(*SORT_KEY)
-              .drop(PARTITION_COLUMN)
-              .write.mode("overwrite"))
-    for column in BLOOM_COLUMNS:
-        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-    writer.parquet(f"{staging}/{PARTITION_COLUMN}={month}")
-    trash = f"{root}/_trash/{token}"
-    entry = {"out": [[d, f"{trash}/{i}"] for i, d in enumerate(dirs)],
-             "in": [f"{staging}/{PARTITION_COLUMN}={month}",
-                    f"{root}/batch_id=m{token}/{PARTITION_COLUMN}={month}"],
-             "cleanup": [trash, staging]}
-    journal = f"{root}/_swaps/{token}"
-    _mark_merged(files, root, dirs)
-    _write_journal(spark, journal, entry)
-    _finish_swap(files, entry)
-    files.delete_own(journal)
-
-
-def _mark_merged(files: Files, root: str, dirs: list[str]) -> None:
-    """Remember the batches whose rows leave their own folders, so that a replay doesn't add them again."""
-    for batch in {d.rstrip("/").rsplit("/", 2)[1] for d in dirs}:
-        files.make_dir(f"{root}/_merged/{batch}")
-
-
-def _month_schema() -> T.StructType:
-    return T.StructType([f for f in STORED_EVENT_SCHEMA.fields if f.name != PARTITION_COLUMN])
+def month_of(folder: str) -> int:
+    """The month of a partition folder such as ``event_month=202601``."""
+    return int(folder.split("=", 1)[1])
+
+
+def rewrite_events(store: Store, old: Folders, change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                   target_bytes: int = TARGET_FILE_BYTES) -> Folders:
+    """Write the changed rows of some months to sorted files of the target size."""
+    size = sum(store.files.size(f"{store.root}/{EVENTS}/{folder}") for folders in old.values() for folder in folders)
+    rows = change(store.read(EVENTS, old))
+    ordered = rows.repartitionByRange(max(1, -(-size // target_bytes)), PARTITION_COLUMN, *SORT_KEY).sortWithinPartitions(PARTITION_COLUMN, *SORT_KEY)
+    return store.write(ordered, EVENTS, PARTITION_COLUMN, BLOOM_OPTIONS)
 
 
 def compact_months(spark: SparkSession, root: str, months: list[int] | None = None,
                    target_bytes: int = TARGET_FILE_BYTES) -> list[int]:
     """Rewrite each month that has more files than its size calls for into few sorted ones."""
-    files = Files(spark)
-    root = root.rstrip("/")
-    recover(spark, root)
-    done = []
-    for month, dirs in sorted(_month_dirs(files, root).items()):
-        if months is not None and month not in months:
-            continue
-        wanted = max(1, -(-sum(files.size(d) for d in dirs) // target_bytes))
-        if sum(files.count(d) for d in dirs) > wanted:
-            _rewrite_month(spark, files, root, month, dirs, target_bytes=target_bytes)
-            done.append(month)
+    store, done = Store(spark, root), []
+    for name, folders in sorted(store.folders(EVENTS).items()):
+        paths = [f"{store.root}/{EVENTS}/{folder}" for folder in folders]
+        wanted = max(1, -(-sum(map(store.files.size, paths)) // target_bytes))
+        if (months is None or month_of(name) in months) and sum(map(store.files.count, paths)) > wanted:
+            new = rewrite_events(store, {name: folders}, target_bytes=target_bytes)
+            store.commit(lambda version: replace_folders(version, EVENTS, {name: folders}, new))
+            done.append(month_of(name))
     return done
 
 
@@ -154,100 +64,47 @@ def add_months(when: dt.datetime, months: int) -> dt.datetime:
     return when.replace(year=year, month=mon + 1, day=min(when.day, last.day))
 
 
-def expire_events(spark: SparkSession, root: str, as_of: dt.datetime, months: int = 25) -> dict:
-    """Drop event rows with ts + ``months`` months <= as_of.
+def expire_table(spark: SparkSession, root: str, as_of: dt.datetime, months: int = 25, table: str = EVENTS,
+                 is_expired: Column | None = None) -> dict:
+    """Drop rows older than ``months`` months, by ``ts`` or as ``is_expired`` says.
 
-    Months that are entirely expired are removed whole; the boundary month
-    is rewritten with its remaining rows; younger months are not touched.
+    Months that are entirely expired leave the table without being read; the
+    month on the boundary is rewritten with its remaining rows; younger months
+    aren't touched.
     """
-    files = Files(spark)
-    root = root.rstrip("/")
-    recover(spark, root)
-    as_of = utc(as_of)
-    dropped, rewritten = [], []
-    for month, dirs in sorted(_month_dirs(files, root).items()):
-        start, end = month_bounds(month)
-        if add_months(end, months) <= as_of:
-            token = uuid.uuid4().hex[:12]
-            _mark_merged(files, root, dirs)
-            for i, d in enumerate(dirs):
-                files.rename(d, f"{root}/_trash/{token}/{i}")
-            files.delete_own(f"{root}/_trash/{token}")
-            dropped.append(month)
-        elif add_months(start, months) <= as_of:
-            _rewrite_month(spark, files, root, month, dirs, keep=~expired("ts", as_of, months))
-            rewritten.append(month)
-    return {"dropped": dropped, "rewritten": rewritten}
+    store, as_of = Store(spark, root), utc(as_of)
+    is_expired = expired("ts", as_of, months) if is_expired is None else is_expired
+    live = store.folders(table)
+    bounds = {name: month_bounds(month_of(name)) for name in live}
+    dropped = {name: live[name] for name, (_, end) in bounds.items() if add_months(end, months) <= as_of}
+    edge = {name: live[name] for name, (start, _) in bounds.items() if name not in dropped and add_months(start, months) <= as_of}
+    new: Folders = {}
+    if edge:
+        keep = lambda rows: rows.where(~is_expired)
+        partition = next(iter(edge)).split("=")[0]
+        new = rewrite_events(store, edge, keep) if table == EVENTS else store.write(keep(store.read(table, edge)), table, partition)
+    if dropped or edge:
+        store.commit(lambda version: replace_folders(version, table, dropped | edge, new))
+    return {"dropped": sorted(map(month_of, dropped)), "rewritten": sorted(map(month_of, edge))}
 
 
 def reattribute(spark: SparkSession, root: str, rules=None) -> list[int]:
-    """Recompute source, category and medium of every stored event, month by month.
+    """Recompute source, category and medium of every stored event.
 
     Only months where some row's attribution changes are rewritten.
     """
     from clickbeam.functions.referrers import DOMAIN_RULES, with_attribution
 
-    files = Files(spark)
-    root = root.rstrip("/")
-    recover(spark, root)
-    months = _month_dirs(files, root)
+    store, rules = Store(spark, root), rules or DOMAIN_RULES
+    months, fields = store.folders(EVENTS), ("ref_source", "ref_source_category", "ref_medium")
     if not months:
         return []
-    rules = rules or DOMAIN_RULES
-    stored = spark.read.option("basePath", root).schema(STORED_EVENT_SCHEMA).parquet(
-        f"{root}/batch_id=*")
-    old = stored.select(PARTITION_COLUMN, "referrer", "utm",
-                        F.struct("ref_source", "ref_source_category", "ref_medium").alias("_old"))
-    fresh = with_attribution(old, "referrer", "utm", rules)
+    stored = store.read(EVENTS, months).select(PARTITION_COLUMN, "referrer", "utm", F.struct(*fields).alias("_old"))
+    fresh = with_attribution(stored, "referrer", "utm", rules)
     # One row per month that needs a rewrite: a handful of small values.
-    changed = (fresh.where(F.col("_old") != F.struct("ref_source", "ref_source_category",
-                                                      "ref_medium"))
-               .select(PARTITION_COLUMN).distinct().collect())
-    rewritten = []
-    for row in changed:
-        month = row[0]
-        _rewrite_month(spark, files, root, month, months[month],
-                       transform=lambda df: with_attribution(
-                           df.drop("ref_source", "ref_source_category", "ref_medium"),
-                           "referrer", "utm", rules).select(*df.columns))
-        rewritten.append(month)
-    return rewritten
-
-
-def expire_month_partitions(spark: SparkSession, root: str, partition_col: str, time_col: str,
-                            as_of: dt.datetime, months: int = 25) -> dict:
-    """Expiry for derived tables partitioned by a yyyymm column (sessions, daily rollups).
-
-    Rows expire when ``time_col`` + ``months`` months <= as_of; whole expired
-    months are removed and the boundary month is rewritten.
-    """
-    files = Files(spark)
-    root = root.rstrip("/")
-    recover(spark, root)
-    as_of = utc(as_of)
-    dropped, rewritten = [], []
-    for month_dir in files.list_dirs(root):
-        name = month_dir.rstrip("/").rsplit("/", 1)[-1]
-        if not name.startswith(f"{partition_col}="):
-            continue
-        month = int(name.split("=", 1)[1])
-        start, end = month_bounds(month)
-        token = uuid.uuid4().hex[:12]
-        if add_months(end, months) <= as_of:
-            files.rename(month_dir, f"{root}/_trash/{token}")
-            files.delete_own(f"{root}/_trash/{token}")
-            dropped.append(month)
-        elif add_months(start, months) <= as_of:
-            staging = f"{root}/_staging/{token}"
-            kept = spark.read.parquet(month_dir).where(
-                ~expired(time_col, as_of, months) if time_col != "day"
-                else F.add_months(F.col("day"), months) > F.lit(as_of.date()))
-            kept.write.mode("overwrite").parquet(staging)
-            entry = {"out": [[month_dir, f"{root}/_trash/{token}"]], "in": [staging, month_dir],
-                     "cleanup": [f"{root}/_trash/{token}", staging]}
-            journal = f"{root}/_swaps/{token}"
-            _write_journal(spark, journal, entry)
-            _finish_swap(files, entry)
-            files.delete_own(journal)
-            rewritten.append(month)
-    return {"dropped": dropped, "rewritten": rewritten}
+    changed = {f"{PARTITION_COLUMN}={row[0]}" for row in fresh.where(F.col("_old") != F.struct(*fields)).select(PARTITION_COLUMN).distinct().collect()}
+    old = {name: folders for name, folders in months.items() if name in changed}
+    if old:
+        new = rewrite_events(store, old, lambda rows: with_attribution(rows.drop(*fields), "referrer", "utm", rules).select(*rows.columns))
+        store.commit(lambda version: replace_folders(version, EVENTS, old, new))
+    return sorted(map(month_of, old))

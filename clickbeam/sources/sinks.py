@@ -1,9 +1,7 @@
 """Writers for the event table, derived tables and dead letters.
 
-Layout of the event table: ``<root>/batch_id=<id>/event_month=<yyyymm>/``.
-Each ingestion batch owns one ``batch_id`` folder and rewrites it whole,
-so replaying a batch replaces its own rows instead of adding copies;
-readers prune on ``event_month`` as usual.
+Events are partitioned by ``event_month`` (yyyymm) in a store, which remembers the
+batches it holds, so replaying one adds no copies.
 """
 
 from __future__ import annotations
@@ -15,11 +13,13 @@ from pyspark.sql import functions as F
 from clickbeam.functions.time import month_number, utc
 from clickbeam.schema import EVENT_FIELDS, PARTITION_COLUMN, STORED_EVENT_SCHEMA
 from clickbeam.session import work_dir
-from clickbeam.sources.files import Files
+from clickbeam.sources.store import Folders, Store, add_folders
 
 SORT_KEY = ["workspace_id", "project_id", "event_name", "ts", "anon_id"]
 # Point lookups (one visitor, one session, one path) skip row groups by bloom filter.
-BLOOM_COLUMNS = ["anon_id", "session_id", "path"]
+BLOOM_OPTIONS = {f"parquet.bloom.filter.enabled#{c}": "true" for c in ("anon_id", "session_id", "path")}
+# The event table's name in a store.
+EVENTS = "events"
 
 
 def _default(dtype) -> Column:
@@ -56,34 +56,66 @@ def with_event_month(ev: DataFrame) -> DataFrame:
     return ev.withColumn(PARTITION_COLUMN, month_number("ts"))
 
 
-def write_events(ev: DataFrame, root: str, batch_id: str | int) -> str:
-    """Write one batch of events, replacing any earlier write of the same batch.
+def _checksum(ev: DataFrame) -> list[int]:
+    """Rows and a checksum of their ids."""
+    row = ev.agg(F.count(F.lit(1)), F.coalesce(F.bit_xor(F.xxhash64("event_id")), F.lit(0))).first()
+    return [row[0], row[1]]
+
+
+def write_events(ev: DataFrame, root: str, batch_id: str | int, stream: str | None = None) -> bool:
+    """Add one batch of events to the store at ``root``, once; False if it is stored already.
+
+    A batch that is written again must hold the same events, or else its id
+    was used twice and ValueError is raised. Batches of a ``stream``, named by an id
+    of its own, are numbered; only its last one can be replayed, with the same input.
 
     Rows are range-partitioned by month and tenant and sorted by the table's
     clustering key inside each file, so Parquet min/max statistics on
-    tenant, name and time stay selective. A batch that maintenance has since
-    merged into rewritten months is stored already, so its replay adds nothing.
+    tenant, name and time stay selective.
     """
-    files = Files(ev.sparkSession)
-    target = f"{root.rstrip('/')}/batch_id={batch_id}"
-    if files.exists(f"{root.rstrip('/')}/_merged/batch_id={batch_id}"):
-        return target
+    store = Store(ev.sparkSession, root)
     rows = with_event_month(canonical_columns(ev))
+    key = str(batch_id) if stream is None else f"stream {stream}"
+    known = store.version()["batches"].get(key)
+    if known is not None and stream is None:
+        if known != _checksum(rows):
+            raise ValueError(f"batch {batch_id} was written before with other events")
+        return False
+    if known is not None and int(batch_id) <= known:
+        return False
     # Ranges over the whole clustering key, so one very busy tenant is still
     # split over many writers instead of landing in one task.
-    rows = (rows.repartitionByRange(PARTITION_COLUMN, *SORT_KEY)
-            .sortWithinPartitions(PARTITION_COLUMN, *SORT_KEY))
-    writer = rows.write.mode("overwrite").partitionBy(PARTITION_COLUMN)
-    for column in BLOOM_COLUMNS:
-        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-    writer.parquet(target)
-    return target
+    ordered = (rows.repartitionByRange(PARTITION_COLUMN, *SORT_KEY)
+               .sortWithinPartitions(PARTITION_COLUMN, *SORT_KEY))
+    new = store.write(ordered, EVENTS, PARTITION_COLUMN, BLOOM_OPTIONS)
+    written = int(batch_id) if stream is not None else _checksum(_read_new(store, new))
+
+    def add(version: dict) -> None:
+        if version["batches"].get(key) != known:
+            raise RuntimeError(f"batch {batch_id} is being written by another run")
+        version["batches"][key] = written
+        add_folders(version, EVENTS, STORED_EVENT_SCHEMA, new)
+
+    store.commit(add)
+    return True
+
+
+def _read_new(store: Store, new: Folders) -> DataFrame:
+    paths = [f"{store.root}/{EVENTS}/{folder}" for folders in new.values() for folder in folders]
+    schema = "event_id string"
+    return store.spark.read.schema(schema).parquet(*paths).select("event_id") if paths else store.spark.createDataFrame([], schema)
 
 
 def read_stored_events(spark: SparkSession, root: str) -> DataFrame:
-    """Read an event table written by ``write_events`` with the fixed schema."""
-    return (spark.read.option("basePath", root).schema(STORED_EVENT_SCHEMA)
-            .parquet(f"{root.rstrip('/')}/batch_id=*"))
+    """Read the event table written by ``write_events`` with the fixed schema."""
+    return Store(spark, root).read(EVENTS)
+
+
+def add_rows(rows: DataFrame, root: str, table: str, partition: str) -> None:
+    """Add rows to a derived table of the store at ``root``."""
+    store = Store(rows.sparkSession, root)
+    new = store.write(rows, table, partition)
+    store.commit(lambda version: add_folders(version, table, rows.schema, new))
 
 
 def store_table(spark: SparkSession, df: DataFrame, name: str,
@@ -132,3 +164,8 @@ def expired(col: str, as_of: dt.datetime, months: int = 25) -> Column:
     """True when ``col`` + ``months`` calendar months (day clamped to month end) <= as_of."""
     shifted = F.col(col) + F.make_ym_interval(F.lit(0), F.lit(months))
     return shifted <= F.lit(utc(as_of))
+
+
+def expired_days(col: str, as_of: dt.datetime, months: int = 25) -> Column:
+    """The same for a date."""
+    return F.add_months(F.col(col), months) <= F.lit(utc(as_of).date())

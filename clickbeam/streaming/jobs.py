@@ -10,6 +10,7 @@ read, so late rows always count and no state grows without bound.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from clickbeam.operators.rollups import daily_metrics_states, merge_daily_metric
 from clickbeam.operators.sessions import latest_version
 from clickbeam.schema import COLLECT_REQUEST_SCHEMA, STORED_EVENT_SCHEMA
 from clickbeam.sources import sinks
+from clickbeam.sources.files import Files
 
 DEFAULT_TRIGGER = {"processingTime": "2 seconds"}
 
@@ -53,9 +55,9 @@ def ingest_stream(requests: DataFrame, load_dimensions: Callable[[], tuple[DataF
                   out_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Decode, admit, enrich and append each micro-batch of the request log.
 
-    Per batch id the enriched rows (with request id and position) go to
-    ``staged/``, the canonical rows to ``events/`` and rejected requests to
-    ``dead_letters/``, each in a folder of its own.  The project and
+    The enriched rows (with request id and position) of each batch go to a
+    folder of their own in ``staged/``, rejected requests likewise to
+    ``dead_letters/``, and the canonical rows to the store ``events/``.  The project and
     settings tables are reread every batch so key and origin changes apply
     without a restart; a table of address ranges may follow them.  No
     watermark: late requests always count.
@@ -63,12 +65,15 @@ def ingest_stream(requests: DataFrame, load_dimensions: Callable[[], tuple[DataF
     def handle(batch: DataFrame, batch_id: int) -> None:
         projects, settings, *ranges = load_dimensions()
         out = IG.ingest(batch, projects, settings, ranges=ranges[0] if ranges else None)
-        staged_path = f"{out_root}/staged/batch_id={batch_id}"
+        # The id in the checkpoint outlives restarts, and a fresh checkpoint has another.
+        stream = json.loads(Files(batch.sparkSession).read_text(f"{checkpoint}/metadata"))["id"]
+        name = f"batch_id={stream}-{batch_id}"
+        staged_path = f"{out_root}/staged/{name}"
         out.rows.write.mode("overwrite").parquet(staged_path)
         staged = IG.Ingested(batch.sparkSession.read.schema(out.rows.schema).parquet(staged_path))
         sinks.write_events(staged.events.drop("request_id", "position"), f"{out_root}/events",
-                           batch_id)
-        sinks.write_dead_letters(staged.dead_letters, f"{out_root}/dead_letters", batch_id)
+                           batch_id, stream)
+        sinks.write_dead_letters(staged.dead_letters, f"{out_root}/dead_letters", f"{stream}-{batch_id}")
 
     return _start(requests, handle, checkpoint, trigger)
 

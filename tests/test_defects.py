@@ -1,4 +1,4 @@
-"""Awkward input and interrupted maintenance: nothing fails, is lost or counted twice."""
+"""Awkward input: nothing fails or is taken for what it isn't."""
 
 import datetime as dt
 import ipaddress
@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from clickbeam.functions.network import is_ip
 from clickbeam.operators.ingest import event_time
 from clickbeam.operators.scope import property_filter
-from clickbeam.sources import maintenance
 from clickbeam.sources.collect import decode_posts
-from clickbeam.sources.sinks import read_stored_events, write_events
 
 
 def test_unusable_client_times_fall_back(spark):
@@ -53,34 +51,3 @@ def test_bodies_are_decoded_strictly(spark, body, sound):
 def test_contains_takes_a_backslash_literally(spark):
     rows = spark.createDataFrame([({"p": "at C:\\dir now"},), ({"p": "C:dir"},)], "props_string map<string,string>")
     assert rows.where(property_filter("p", "contains", "C:\\dir")).count() == 1
-
-
-def _events(spark, ids):
-    return spark.createDataFrame([(i, dt.datetime(2026, 1, 3)) for i in ids], "event_id string, ts timestamp").withColumn("received_at", F.col("ts"))
-
-
-def test_replay_after_compaction_adds_nothing(spark, tmp_path):
-    root = str(tmp_path / "events")
-    for batch, ids in ((7, "abc"), (8, "de")):
-        write_events(_events(spark, ids), root, batch)
-    assert maintenance.compact_months(spark, root) == [202601]
-    write_events(_events(spark, "abc"), root, 7)
-    assert sorted(r.event_id for r in read_stored_events(spark, root).collect()) == list("abcde")
-
-
-def test_stopped_expiry_keeps_the_published_month(spark, tmp_path, monkeypatch):
-    root = str(tmp_path / "sessions")
-    rows = spark.createDataFrame([(1, dt.datetime(2024, 1, 2)), (2, dt.datetime(2024, 1, 30))], "id int, started_at timestamp").withColumn("started_month", F.lit(202401))
-    rows.write.partitionBy("started_month").parquet(root)
-    finish = maintenance._finish_swap
-
-    def stop(files, entry):
-        finish(files, entry)
-        raise RuntimeError("stopped before the journal was removed")
-
-    monkeypatch.setattr(maintenance, "_finish_swap", stop)
-    with pytest.raises(RuntimeError):
-        maintenance.expire_month_partitions(spark, root, "started_month", "started_at", dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc))
-    monkeypatch.undo()
-    maintenance.recover(spark, root)
-    assert [r.id for r in spark.read.parquet(f"{root}/started_month=202401").collect()] == [2]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickbeam.operators import ingest as IG
 from clickbeam.operators import rollups, sessions
+from clickbeam.sources.sinks import read_stored_events
 from clickbeam.sources.tables import Tables
 from clickbeam.streaming import jobs
 from tests.compare import norm
@@ -98,7 +99,7 @@ def test_ingest_stream_equals_batch(spark, folder, tmp_path):
     assert as_set(staged, cols) == as_set(batch.events, cols)
     dead = spark.read.parquet(f"{out}/dead_letters")
     assert as_set(dead, ["id", "error"]) == as_set(batch.dead_letters, ["id", "error"])
-    events = spark.read.parquet(f"{out}/events")
+    events = read_stored_events(spark, f"{out}/events")
     assert events.count() == staged.count()
 
 

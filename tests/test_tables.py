@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from clickbeam.functions.time import month_number
 from clickbeam.plans import registry
 from clickbeam.sources import maintenance, sinks
+from clickbeam.sources.store import Store, replace_folders
 from clickbeam.sources.tables import Tables, read_events
 
 
@@ -24,7 +26,7 @@ def test_write_round_trip_and_replay(spark, folder, tmp_path):
     ev = Tables(spark, folder).events()
     root = str(tmp_path / "events")
     sinks.write_events(ev, root, batch_id=7)
-    sinks.write_events(ev, root, batch_id=7)  # a replayed batch replaces itself
+    sinks.write_events(ev, root, batch_id=7)  # a replayed batch adds nothing
     stored = sinks.read_stored_events(spark, root)
     assert month_counts(stored) == month_counts(ev)
     cols = [c for c in ev.columns if c not in ("utm", "props_string", "props_number", "props_bool",
@@ -48,7 +50,7 @@ def test_expiry_drops_only_old_rows(spark, folder, tmp_path):
     root = str(tmp_path / "events")
     sinks.write_events(ev, root, batch_id=0)
     as_of = dt.datetime(2026, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
-    maintenance.expire_events(spark, root, as_of, 25)
+    maintenance.expire_table(spark, root, as_of, 25)
     kept = sinks.read_stored_events(spark, root)
     want = ev.where(~sinks.expired("ts", as_of, 25))
     assert month_counts(kept) == month_counts(want)
@@ -59,7 +61,7 @@ def test_month_pruning_reaches_the_scan(spark, folder, tmp_path):
     sinks.write_events(Tables(spark, folder).events(), root, batch_id=0)
     start = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
     end = dt.datetime(2026, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
-    stored = spark.read.option("basePath", root).parquet(f"{root}/batch_id=*")
+    stored = sinks.read_stored_events(spark, root)
     pruned = stored.where((F.col("event_month") >= 202602) & (F.col("event_month") <= 202603))
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "event_month" in plan
@@ -80,46 +82,93 @@ def test_no_python_in_plans(spark, folder, name):
     assert not any(op in plan for op in PYTHON_OPERATORS)
 
 
-def test_interrupted_swap_is_completed(spark, folder, tmp_path):
+def test_readers_see_a_change_whole_or_not_at_all(spark, folder, tmp_path, monkeypatch):
     ev = Tables(spark, folder).events()
     root = str(tmp_path / "events")
     for i, part in enumerate(ev.randomSplit([1.0, 1.0], seed=5)):
         sinks.write_events(part, root, batch_id=i)
-    before = month_counts(sinks.read_stored_events(spark, root))
-    files = maintenance.Files(spark)
-    real_finish = maintenance._finish_swap
+    before = month_counts(ev)
+    opened = sinks.read_stored_events(spark, root)
+    commit = Store.commit
+
+    def read_then_commit(store, change):
+        assert month_counts(sinks.read_stored_events(spark, root)) == before  # all new folders are written
+        return commit(store, change)
+
+    monkeypatch.setattr(Store, "commit", read_then_commit)
+    assert maintenance.compact_months(spark, root)
+    assert month_counts(sinks.read_stored_events(spark, root)) == before == month_counts(opened)
+    assert Store(spark, root).unused_folders()
+
+
+def test_a_stopped_change_leaves_the_store_as_it_was(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "events")
+    for batch in (0, 1):
+        sinks.write_events(some_events(spark, "ab" if batch else "cd"), root, batch)
+    monkeypatch.setattr(Store, "commit", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        maintenance.compact_months(spark, root)
+    assert ids(spark, root) == list("abcd")
+    monkeypatch.undo()
+    assert maintenance.compact_months(spark, root) == [202601]
+    assert ids(spark, root) == list("abcd")
 
-    def crash_after_moving_out(files_, entry):
-        for src, dst in entry["out"]:
-            files_.rename(src, dst)
-        raise RuntimeError("stopped between renames")
 
-    maintenance._finish_swap = crash_after_moving_out
-    try:
-        with pytest.raises(RuntimeError):
-            maintenance.compact_months(spark, root)
-    finally:
-        maintenance._finish_swap = real_finish
-    assert maintenance.recover(spark, root) == 1
-    assert month_counts(sinks.read_stored_events(spark, root)) == before
-    assert not files.list_dirs(f"{root}/_swaps")
+def some_events(spark, names):
+    return spark.createDataFrame([(i, dt.datetime(2026, 1, 3)) for i in names], "event_id string, ts timestamp").withColumn("received_at", F.col("ts"))
+
+
+def ids(spark, root):
+    return sorted(r.event_id for r in sinks.read_stored_events(spark, root).collect())
+
+
+def test_no_event_is_lost_under_a_used_batch_id(spark, tmp_path):
+    root = str(tmp_path / "events")
+    for batch, names in ((7, "abc"), (8, "de")):
+        assert sinks.write_events(some_events(spark, names), root, batch)
+    maintenance.compact_months(spark, root)
+    assert not sinks.write_events(some_events(spark, "abc"), root, 7)
+    with pytest.raises(ValueError):
+        sinks.write_events(some_events(spark, "xyz"), root, 7)
+    assert sinks.write_events(some_events(spark, "f"), root, 0, "one") and sinks.write_events(some_events(spark, "g"), root, 1, "one")
+    assert not sinks.write_events(some_events(spark, "g"), root, 1, "one")
+    assert sinks.write_events(some_events(spark, "h"), root, 0, "another")
+    assert ids(spark, root) == list("abcdefgh")
+
+
+def test_writers_apply_their_changes_in_turn(spark, tmp_path):
+    """A batch that arrives while a month is compacted stays; two compactions of one month don't both count."""
+    root = str(tmp_path / "events")
+    store = Store(spark, root)
+    for batch in (0, 1):
+        sinks.write_events(some_events(spark, "ab" if batch else "cd"), root, batch)
+    old = store.folders("events")
+    first, second = maintenance.rewrite_events(store, old), maintenance.rewrite_events(store, old)
+    sinks.write_events(some_events(spark, "e"), root, 2)
+    store.commit(lambda version: replace_folders(version, "events", old, first))
+    with pytest.raises(RuntimeError):
+        store.commit(lambda version: replace_folders(version, "events", old, second))
+    assert ids(spark, root) == list("abcde")
+    assert not store.files.create_text(f"{root}/_versions/{1:012}.json", "{}")
 
 
 def test_derived_tables_expire_like_events(spark, folder, tmp_path):
     from clickbeam.operators.rollups import daily_metrics_states
     from clickbeam.operators.sessions import sessions_table
     ev = Tables(spark, folder).events()
-    as_of = dt.datetime(2026, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
-    s_root, d_root = str(tmp_path / "sessions"), str(tmp_path / "daily")
-    sessions = sinks.store_sessions(spark, sessions_table(ev), s_root)
-    daily = sinks.store_daily_states(spark, daily_metrics_states(ev), d_root)
-    want_s = sessions.where(~sinks.expired("started_at", as_of, 25)).count()
-    want_d = daily.where(F.add_months("day", 25) > F.lit(as_of.date())).count()
-    total_s, total_d = sessions.count(), daily.count()
-    maintenance.expire_month_partitions(spark, s_root, "started_month", "started_at", as_of, 25)
-    maintenance.expire_month_partitions(spark, d_root, "day_month", "day", as_of, 25)
-    assert spark.read.parquet(s_root).count() == want_s < total_s
-    assert spark.read.parquet(d_root).count() == want_d < total_d
+    as_of, root = dt.datetime(2026, 3, 31, 23, 59, 59, tzinfo=dt.timezone.utc), str(tmp_path / "store")
+    sessions, daily = sessions_table(ev), daily_metrics_states(ev)
+    for rows, name, time, gone in ((sessions, "sessions", "started_at", sinks.expired("started_at", as_of)), (daily, "daily", "day", sinks.expired_days("day", as_of))):
+        sinks.add_rows(rows.withColumn("month", month_number(time)), root, name, "month")
+        maintenance.expire_table(spark, root, as_of, table=name, is_expired=gone)
+        assert Store(spark, root).read(name).count() == rows.where(~gone).count() < rows.count()
+
+
+def test_a_log_is_added_once(spark, data_root, tmp_path):
+    from clickbeam.plans import ingest
+    for _ in range(2):
+        out = ingest.append_log(spark, f"{data_root}/sf0.001", str(tmp_path))
+    assert sinks.read_stored_events(spark, f"{tmp_path}/events").count() == out.events.count() > 0
 
 
 def test_top_k_pages_limit_before_shuffle(spark, folder):
