@@ -33,18 +33,34 @@ def client_ip(x_forwarded_for: Column, x_real_ip: Column, remote_addr: Column) -
             .when(is_ip(host), host).otherwise(F.lit("0.0.0.0")))
 
 
+def _ipv4_bits(ip: Column) -> Column:
+    """Binary digits of the IPv4 address at the end of a text."""
+    numbers = F.split(F.regexp_extract(ip, f"{IPV4}$", 0), r"\.")
+    return F.array_join(F.transform(numbers, lambda x: F.lpad(F.conv(x, 10, 2), 8, "0")), "")
+
+
+def ipv6_groups(ip: Column) -> Column:
+    """The eight groups of an IPv6 address in lower case, without leading zeros."""
+    tail, bits = F.regexp_extract(ip, f"{IPV4}$", 0), _ipv4_bits(ip)
+    last_groups = F.concat(F.conv(F.substring(bits, 1, 16), 2, 16), F.lit(":"), F.conv(F.substring(bits, 17, 16), 2, 16))
+    halves = F.split(F.when(tail == "", ip).otherwise(F.concat(F.left(ip, F.length(ip) - F.length(tail)), last_groups)), "::")
+    first, last = (F.filter(F.split(F.coalesce(F.get(halves, F.lit(i)), F.lit("")), ":"), lambda x: x != "") for i in (0, 1))
+    groups = F.concat(first, F.array_repeat(F.lit("0"), 8 - F.size(first) - F.size(last)), last)
+    return F.transform(groups, lambda x: F.lower(F.conv(x, 16, 16)))
+
+
 def address_bits(ip: Column) -> Column:
     """An address as 32 (IPv4) or 128 (IPv6) binary digits, which sort by value; null if it is none.
 
     An IPv4-mapped IPv6 address is its IPv4 address. Letter case and shortened zeros make no difference.
     """
-    tail = F.regexp_extract(ip, f"{IPV4}$", 0)
-    numbers = F.transform(F.split(tail, r"\."), lambda x: F.lpad(F.conv(x, 10, 2), 8, "0"))
-    ipv4 = F.array_join(numbers, "")
-    last_groups = F.concat(F.conv(F.substring(ipv4, 1, 16), 2, 16), F.lit(":"), F.conv(F.substring(ipv4, 17, 16), 2, 16))
-    halves = F.split(F.when(tail == "", ip).otherwise(F.concat(F.left(ip, F.length(ip) - F.length(tail)), last_groups)), "::")
-    first, last = (F.filter(F.split(F.coalesce(F.get(halves, F.lit(i)), F.lit("")), ":"), lambda x: x != "") for i in (0, 1))
-    groups = F.concat(first, F.array_repeat(F.lit("0"), 8 - F.size(first) - F.size(last)), last)
-    ipv6 = F.array_join(F.transform(groups, lambda x: F.lpad(F.conv(x, 16, 2), 16, "0")), "")
+    ipv6 = F.array_join(F.transform(ipv6_groups(ip), lambda x: F.lpad(F.conv(x, 16, 2), 16, "0")), "")
     mapped = F.startswith(ipv6, F.lit("0" * 80 + "1" * 16))
-    return F.when(is_ip(ip), F.when(~F.contains(ip, F.lit(":")), ipv4).when(mapped, F.right(ipv6, F.lit(32))).otherwise(ipv6))
+    return F.when(is_ip(ip), F.when(~F.contains(ip, F.lit(":")), _ipv4_bits(ip)).when(mapped, F.right(ipv6, F.lit(32))).otherwise(ipv6))
+
+
+def anonymous_ip(ip: Column) -> Column:
+    """An address without its last number (IPv4, also after '::ffff:') or with its first three groups only; '' if it is none."""
+    ipv4 = ~F.contains(ip, F.lit(":")) | ip.rlike(f"(?i)^::ffff:{IPV4}$")
+    network = F.concat(F.array_join(F.slice(ipv6_groups(ip), 1, 3), ":"), F.lit("::"))
+    return F.when(is_ip(ip), F.when(ipv4, F.regexp_replace(ip, "[0-9]+$", "0")).otherwise(network)).otherwise(F.lit(""))
