@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickbeam.operators import users as U
+from clickbeam.operators import visitors
+from clickbeam.session import work_dir
 from clickbeam.sources.tables import Tables
 
 
@@ -22,3 +24,13 @@ def user_stats(spark: SparkSession, folder: str) -> DataFrame:
 def propagate_identity(spark: SparkSession, folder: str) -> DataFrame:
     """Signed-in user id carried forward on every event."""
     return U.propagate_identity(Tables(spark, folder).events())
+
+
+def build_visitor_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all that is known of each visitor: totals, first touch, latest values and traits."""
+    return visitors.update_visitor_state(spark, work_dir(spark, "visitors"), Tables(spark, folder).events())
+
+
+def carry_traits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored event with the traits known of its browser at that moment."""
+    return visitors.carry_traits(Tables(spark, folder).events())

@@ -88,7 +88,7 @@ def write_events(ev: DataFrame, root: str, batch_id: str | int, stream: str | No
     ordered = (rows.repartitionByRange(PARTITION_COLUMN, *SORT_KEY)
                .sortWithinPartitions(PARTITION_COLUMN, *SORT_KEY))
     new = store.write(ordered, EVENTS, PARTITION_COLUMN, BLOOM_OPTIONS)
-    written = int(batch_id) if stream is not None else _checksum(_read_new(store, new))
+    written = int(batch_id) if stream is not None else _checksum(store.read_new(EVENTS, STORED_EVENT_SCHEMA, new))
 
     def add(version: dict) -> None:
         if version["batches"].get(key) != known:
@@ -100,12 +100,6 @@ def write_events(ev: DataFrame, root: str, batch_id: str | int, stream: str | No
     return True
 
 
-def _read_new(store: Store, new: Folders) -> DataFrame:
-    paths = [f"{store.root}/{EVENTS}/{folder}" for folders in new.values() for folder in folders]
-    schema = "event_id string"
-    return store.spark.read.schema(schema).parquet(*paths).select("event_id") if paths else store.spark.createDataFrame([], schema)
-
-
 def read_stored_events(spark: SparkSession, root: str) -> DataFrame:
     """Read the event table written by ``write_events`` with the fixed schema."""
     return Store(spark, root).read(EVENTS)

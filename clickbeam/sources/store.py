@@ -45,8 +45,11 @@ class Store:
     def read(self, table: str, folders: Folders | None = None) -> DataFrame:
         """A table as it is now, or some folders of it."""
         version = self.version()
-        schema = T.StructType.fromJson(version["schemas"][table])
         chosen = version["tables"].get(table, {}) if folders is None else folders
+        return self.read_new(table, T.StructType.fromJson(version["schemas"][table]), chosen)
+
+    def read_new(self, table: str, schema: T.StructType, chosen: Folders) -> DataFrame:
+        """Folders of a table that no version may name yet."""
         paths = [f"{self.root}/{table}/{folder}" for part in chosen.values() for folder in part]
         if not paths:
             return self.spark.createDataFrame([], schema)
