@@ -140,20 +140,24 @@ def sessionize_gaps(df: DataFrame, keys: Sequence[str], timeout_col: str,
 
 def with_last_marker(df: DataFrame, keys: Sequence[str], marker: Column, value: str,
                      out: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-                     dedupe: bool = False) -> DataFrame:
+                     dedupe: bool = False, forward: bool = True) -> DataFrame:
     """Add ``out``: the ``value`` struct of the latest marked row strictly before each row.
 
     ``marker`` selects the rows that carry state; ``value`` names a struct
     column holding that state.  Rows with no earlier marked row get null.
+    If not ``forward``, time runs backwards: the earliest marked row strictly
+    after each row counts.
     """
     keys = list(keys)
     d = chunked(df, keys, chunk_seconds, dedupe).withColumn("_mark", F.when(marker, F.col(value)))
-    w = Window.partitionBy(*keys, CHUNK).orderBy(*ORDER)
+    order, chunk = (ORDER, F.col(CHUNK)) if forward else ([F.desc(c) for c in ORDER], F.desc(CHUNK))
+    w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     d = d.withColumn("_local", F.last("_mark", ignorenulls=True)
                      .over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    outermost = F.max_by if forward else F.min_by
     summary = (d.where(F.col("_mark").isNotNull()).groupBy(*keys, CHUNK)
-               .agg(F.max_by("_mark", _order_struct()).alias("_chunk_last")))
-    wc = Window.partitionBy(*keys).orderBy(CHUNK)
+               .agg(outermost("_mark", _order_struct()).alias("_chunk_last")))
+    wc = Window.partitionBy(*keys).orderBy(chunk)
     # Each chunk inherits the last marker of the nearest earlier chunk that has one.
     chunks = d.select(*keys, CHUNK).distinct()
     carry = (chunks.join(summary, [*keys, CHUNK], "left")
@@ -165,6 +169,38 @@ def with_last_marker(df: DataFrame, keys: Sequence[str], marker: Column, value:
     return d.drop("_mark", "_local", "_carry", CHUNK)
 
 
+def with_following(df: DataFrame, keys: Sequence[str], value: str, n: int, out: str,
+                   chunk_seconds: int = DEFAULT_CHUNK_SECONDS, dedupe: bool = False) -> DataFrame:
+    """Add ``out``: the ``value`` of the key's next ``n`` rows in (ts, event_id) order, as an array.
+
+    A row near the end of its chunk goes on with the first rows of the chunks after it.
+    """
+    keys = list(keys)
+    d = chunked(df, keys, chunk_seconds, dedupe)
+    w = Window.partitionBy(*keys, CHUNK).orderBy(*ORDER)
+    d = d.withColumn("_local", F.collect_list(value).over(w.rowsBetween(1, n))).withColumn("_rn", F.row_number().over(w))
+    first = (d.groupBy(*keys, CHUNK)
+             .agg(F.array_sort(F.collect_list(F.when(F.col("_rn") <= n, F.struct("_rn", value)))).alias("_first")))
+    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(1, n)
+    after = first.select(*keys, CHUNK, F.flatten(F.collect_list(F.col(f"_first.{value}")).over(wc)).alias("_after"))
+    return (d.join(after, [*keys, CHUNK], "left")
+            .withColumn(out, F.slice(F.concat("_local", "_after"), 1, n)).drop("_local", "_rn", "_after", CHUNK))
+
+
+def with_later_sums(df: DataFrame, keys: Sequence[str], values: dict[str, str],
+                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS, dedupe: bool = False) -> DataFrame:
+    """Add for each (new column: column) of ``values`` its sum over the key's rows strictly after each row."""
+    keys = list(keys)
+    d = chunked(df, keys, chunk_seconds, dedupe)
+    w = Window.partitionBy(*keys, CHUNK).orderBy(*ORDER).rowsBetween(1, Window.unboundedFollowing)
+    wc = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(1, Window.unboundedFollowing)
+    local = {out: F.coalesce(F.sum(c).over(w), F.lit(0)) for out, c in values.items()}
+    sums = d.groupBy(*keys, CHUNK).agg(*(F.sum(c).alias(out) for out, c in values.items()))
+    later = sums.select(*keys, CHUNK, *(F.coalesce(F.sum(out).over(wc), F.lit(0)).alias(f"_{out}") for out in values))
+    d = d.withColumns(local).join(later, [*keys, CHUNK], "left")
+    return d.withColumns({out: F.col(out) + F.col(f"_{out}") for out in values}).drop(CHUNK, *(f"_{out}" for out in values))
+
+
 def global_sequence(df: DataFrame, out: str = "seq",
                     chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Number rows 1..n in (ts, event_id) order without a single-task sort.

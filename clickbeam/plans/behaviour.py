@@ -51,3 +51,9 @@ def path_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 most frequent page-to-page moves per project."""
     ev = scope(Tables(spark, folder).events(), RANGE_START, RANGE_END)
     return paths.path_edges(ev, 10, 50)
+
+
+def journey_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Transitions on the way from a page view to a purchase within five events."""
+    ev = scope(Tables(spark, folder).events(), RANGE_START, RANGE_END)
+    return paths.journey_paths(ev, "page_view", "purchase", 5, 10)

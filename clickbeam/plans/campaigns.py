@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickbeam.operators import campaigns as C
+from clickbeam.operators import impact
 from clickbeam.plans.common import AS_OF, RANGE_END, RANGE_START, SEED
 from clickbeam.sources import sinks
 from clickbeam.sources.tables import Tables
@@ -57,3 +58,14 @@ def banner_results(spark: SparkSession, folder: str) -> DataFrame:
     """Impressions, clicks, dismissals and click-through rate per banner variant."""
     ev, _, _ = _inputs(spark, folder)
     return C.banner_results(ev, RANGE_START, RANGE_END)
+
+
+def campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and revenue by the first and by the last campaign of the 30 days before them."""
+    return impact.campaign_attribution(Tables(spark, folder).events(), RANGE_START, RANGE_END, 30)
+
+
+def experiment_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases after seeing each banner variant, against the banner's control."""
+    t = Tables(spark, folder)
+    return impact.experiment_impact(t.events(), t.dim("banner_variants"))

@@ -2,9 +2,9 @@
 
 import pytest
 
-from clickbeam.plans import registry
 from clickbeam.plans.common import available_sql
 from tests.compare import assert_same, duck
+from tests.jobs import JOBS
 
 STATEMENTS = available_sql()
 
@@ -16,6 +16,6 @@ def folder(request, data_root):
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_sql(spark, folder, name):
-    job = registry.JOBS[name]
+    job = JOBS[name]
     con = duck(folder)
     assert_same(job(spark, folder), con, STATEMENTS[name])

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickbeam.functions.time import month_number
-from clickbeam.plans import registry
 from clickbeam.sources import maintenance, sinks
 from clickbeam.sources.store import Store, replace_folders
 from clickbeam.sources.tables import Tables, read_events
+from tests.jobs import JOBS
 
 
 @pytest.fixture(scope="module")
@@ -74,10 +74,10 @@ PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas
                     "MapInPandas", "PythonUDF")
 
 
-@pytest.mark.parametrize("name", sorted(n for n in registry.JOBS if not n.startswith("stream")
+@pytest.mark.parametrize("name", sorted(n for n in JOBS if not n.startswith("stream")
                                         and n not in ("ingest_stream", "live_feed")))
 def test_no_python_in_plans(spark, folder, name):
-    df = registry.JOBS[name](spark, folder)
+    df = JOBS[name](spark, folder)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not any(op in plan for op in PYTHON_OPERATORS)
 
