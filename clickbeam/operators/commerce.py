@@ -127,3 +127,28 @@ def web_vitals_summary(ev: DataFrame, accuracy: int = 10_000,
     for v in VITALS:
         cols += [F.col(f"_{v}")[0].alias(f"{v}_p50"), F.col(f"_{v}")[1].alias(f"{v}_p75")]
     return out.select(*cols)
+
+
+def customer_value(ev: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+    """Purchases, refunds and net revenue of each customer per currency, over all their browsers.
+
+    A browser belongs to its latest user id, or else is a customer of its own.
+    Refunds are purchase events with negative revenue. Repeated rows count once.
+    """
+    by = keys_or_default(by)
+    keys, revenue = [*by, "anon_id"], F.coalesce("revenue", F.lit(0))
+    owners = ev.groupBy(*keys).agg(F.max(F.when(F.col("user_id") != "", F.struct("ts", "event_id", "user_id")))["user_id"].alias("user_id"))
+    currency = F.upper(F.trim("currency"))
+    orders = ev.where(F.col("event_name") == "purchase").select(
+        *keys, "event_id", "ts", revenue.alias("revenue"), F.when(currency != "", currency).otherwise("USD").alias("currency")).dropDuplicates(["event_id"])
+    refund = F.col("revenue") < 0
+    per_browser = orders.groupBy(*keys, "currency").agg(
+        F.count_if(~refund).alias("purchases"), F.count_if(refund).alias("refunds"),
+        F.sum(F.when(~refund, F.col("revenue"))).alias("gross"), F.sum(F.when(refund, -F.col("revenue"))).alias("refunded"),
+        F.min(F.when(~refund, F.col("ts"))).alias("first_purchase_at"), F.max(F.when(~refund, F.col("ts"))).alias("last_purchase_at"))
+    customer = [*by, F.coalesce("user_id", "anon_id").alias("customer_id"), F.col("user_id").isNotNull().alias("identified"), "currency"]
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,4)")
+    return per_browser.join(owners, keys).groupBy(*customer).agg(
+        F.sum("purchases").alias("purchases"), F.sum("refunds").alias("refunds"), total("gross").alias("gross_revenue"), total("refunded").alias("refunded"),
+        (total("gross") - total("refunded")).cast("decimal(38,4)").alias("lifetime_value"),
+        F.min("first_purchase_at").alias("first_purchase_at"), F.max("last_purchase_at").alias("last_purchase_at"))

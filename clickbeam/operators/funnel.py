@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickbeam.functions.time import whole_seconds
@@ -141,3 +141,32 @@ def funnel_report(levels: DataFrame, steps: Sequence[str],
                           F.col("visitors").cast("long").alias("visitors"),
                           conversion.alias("conversion_rate"), drop.alias("drop_off_rate"),
                           lost.cast("long").alias("lost"))
+
+
+def funnel_summary(report: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+    """Add to each row of a funnel report its funnel's ``overall_conversion`` and ``biggest_drop_off``."""
+    by = keys_or_default(by)
+    whole = Window.partitionBy(*by)
+    first, last = F.max(F.when(F.col("step") == 1, F.col("visitors"))).over(whole), F.min_by("visitors", -F.col("step")).over(whole)
+    return report.withColumns({
+        "overall_conversion": F.coalesce(F.try_divide(100.0 * last, first), F.lit(0.0)),
+        "biggest_drop_off": F.coalesce(F.max(F.when(F.col("step") > 1, F.col("drop_off_rate"))).over(whole), F.lit(0.0))})
+
+
+def segmented_funnel(ev: DataFrame, steps: dict[str, Column | None], segment: str, window_hours: float = 168,
+                     by: Sequence[str] | None = None) -> DataFrame:
+    """A funnel whose steps may have filters, for each value of a column at the visitor's first step-1 event.
+
+    ``steps`` maps event names in order to a filter or None. The segment is taken before
+    filters apply; '' is 'unknown'. Each visitor counts in one segment.
+    """
+    by = keys_or_default(by)
+    keys, names = [*by, "anon_id"], list(steps)
+    passed = F.lit(True)
+    for name, condition in steps.items():
+        if condition is not None:
+            passed = passed & ((F.col("event_name") != name) | condition)
+    first = ev.where(F.col("event_name") == names[0]).groupBy(*keys).agg(F.min(F.struct("ts", "event_id", segment))[segment].alias("_first"))
+    segments = first.select(*keys, F.when(F.col("_first") != "", F.col("_first")).otherwise("unknown").alias("segment"))
+    levels = funnel_levels(ev.where(passed), names, window_hours, by).join(segments, keys)
+    return funnel_summary(funnel_report(levels, names, [*by, "segment"]), [*by, "segment"])

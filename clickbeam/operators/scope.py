@@ -114,5 +114,13 @@ def events_per_project(ev: DataFrame, projects: DataFrame) -> DataFrame:
                     F.coalesce("events", F.lit(0)).cast("long").alias("events")))
 
 
+def number_filter(key: str, op: str, value: float) -> Column:
+    """One number-property filter, 'lt' or 'gt', both strict; a missing, null or NaN number never passes."""
+    prop = F.try_element_at(F.col("props_number"), F.lit(key))
+    if op not in ("lt", "gt"):
+        raise ValueError(f"unknown number filter operator: {op!r}")
+    return F.coalesce(~F.isnan(prop) & (prop < value if op == "lt" else prop > value), F.lit(False))
+
+
 def keys_or_default(by: Sequence[str] | None) -> list[str]:
     return list(by) if by is not None else ["project_id"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickbeam.operators import funnel, paths, retention
-from clickbeam.operators.scope import scope
+from clickbeam.operators.scope import number_filter, scope
 from clickbeam.plans.common import RANGE_END, RANGE_START
 from clickbeam.sources.tables import Tables
 
@@ -57,3 +57,9 @@ def journey_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Transitions on the way from a page view to a purchase within five events."""
     ev = scope(Tables(spark, folder).events(), RANGE_START, RANGE_END)
     return paths.journey_paths(ev, "page_view", "purchase", 5, 10)
+
+
+def segmented_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """From page view over a good search result to purchase within a week, by device type."""
+    steps = {"page_view": None, "search": number_filter("position", "lt", 20), "add_to_cart": None, "purchase": None}
+    return funnel.segmented_funnel(scope(Tables(spark, folder).events(), RANGE_START, RANGE_END), steps, "ua_device_type", 168)

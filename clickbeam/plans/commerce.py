@@ -29,3 +29,8 @@ def web_vitals_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Web-vital medians and 75th percentiles per project, path and device type."""
     ev = scope(Tables(spark, folder).events(), RANGE_START, RANGE_END)
     return commerce.web_vitals_summary(ev)
+
+
+def customer_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime value of every customer per currency."""
+    return commerce.customer_value(Tables(spark, folder).events())

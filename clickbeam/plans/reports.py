@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickbeam.functions.time import utc
+from clickbeam.operators import comparisons
 from clickbeam.operators import reports as R
-from clickbeam.operators.scope import scope
+from clickbeam.operators.scope import number_filter, scope
 from clickbeam.plans.common import RANGE_END, RANGE_START
 from clickbeam.sources.tables import Tables
 
@@ -72,3 +75,14 @@ def by_browser(spark: SparkSession, folder: str) -> DataFrame:
 def project_overview(spark: SparkSession, folder: str) -> DataFrame:
     """The whole overview page per project from one scan."""
     return R.project_overview(_period(spark, folder))
+
+
+def compare_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Overview of March against the 31 days before it."""
+    return comparisons.compare_periods(Tables(spark, folder).events(), utc("2026-03-01"), RANGE_END, utc("2026-01-29"))
+
+
+def segmented_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly searches that led to results 6 to 34, by search term."""
+    found = _period(spark, folder).where(F.col("event_name") == "search").where(number_filter("position", "gt", 5) & number_filter("position", "lt", 35))
+    return comparisons.segmented_trend(found, "week", "term")
