@@ -25,29 +25,40 @@ from clickbeam.session import work_dir
 LEAST_EQUAL, EQUAL_SHARE = 5, 0.9
 #: Paths (with a final slash) of what lies in an element that is the article by its kind.
 IN_ARTICLE = r"/(?:article|main)[./]"
-#: Elements nested deeper than this are read as siblings.
-DEEPEST = 100
+#: Names in a path. Elements nested deeper are aligned by the path of the last one named.
+PATH_NAMES = 100
+#: Words of a varying text outside the article that make it a part of it, such as a lead.
+LEAD_WORDS = 15
+#: Share of a page's text by which an element is its content, not a form or sidebar.
+MOST_TEXT = 0.75
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
-NEVER_CONTENT = frozenset("aside button canvas datalist dialog embed footer form head iframe input menu nav noscript object script select style svg template textarea title".split())
+NEVER_CONTENT = frozenset("aside button canvas datalist dialog embed footer head iframe input menu nav noscript object script select style svg template textarea title".split())
+#: Elements that hold whole pages or articles, whatever their class says.
+WHOLE = frozenset("html body main article".split())
 #: Words in the class, id or role of elements that hold no part of an article.
 NOISE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert|adverts|advertisement|sponsor|sponsored|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|cookies?|consent|"
     r"notice|popup|modal|newsletter|subscribe|social|share|sharing|comments?|replies|related|recommended|widget|search|login|pagination|pager|"
     r"masthead|complementary|contentinfo)(?:$|[\s_-])", re.IGNORECASE)
+#: Such words of elements that are never the content of a page, however long.
+TALK = re.compile(r"(?:^|[\s_-])(?:comments?|replies)(?:$|[\s_-])", re.IGNORECASE)
 #: Open elements that a start tag ends.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
 class Node:
-    """An element: its name for alignment, whether it is inline or noise, and its texts and elements in order."""
+    """An element: its name for alignment, and its texts and elements in order.
 
-    __slots__ = ("children", "inline", "name", "noise", "tag")
+    ``noise`` elements hold no part of an article. ``doubtful`` ones seem to, unless the article turns out to lie in them.
+    """
+
+    __slots__ = ("children", "doubtful", "inline", "name", "noise", "parent", "size", "tag")
 
-    def __init__(self, tag: str, marks: str = "", noise: bool = False):
-        self.tag, self.noise, self.inline, self.children = tag, noise, tag in INLINE, []
+    def __init__(self, tag: str, parent: Node | None = None, marks: str = "", noise: bool = False, doubtful: bool = False):
+        self.tag, self.parent, self.noise, self.doubtful, self.inline, self.children, self.size = tag, parent, noise, doubtful, tag in INLINE, [], 0
         self.name = f"{tag}.{re.sub('[^a-z]+', '', marks.split()[0].lower())}" if marks else tag
 
 
@@ -57,7 +68,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("")
-        self.open = [self.root]
+        self.open, self.nodes, self.article = [self.root], [self.root], None
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         ended = ENDED_BY.get(tag) or ({"p"} if tag in ENDS_PARAGRAPH else ())
@@ -68,11 +79,15 @@ class TreeBuilder(HTMLParser):
             if not self.open[place].inline:
                 break
         marks = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value) if attrs else ""
-        noise = tag in NEVER_CONTENT or tag == "header" and not any(x.tag in ("article", "main") for x in self.open)
-        noise = noise or bool(marks) and tag not in ("html", "body", "main", "article") and bool(NOISE.search(marks))
-        node = Node(tag, marks, noise or any(name == "hidden" for name, _ in attrs))
+        marked = bool(marks) and bool(NOISE.search(marks))
+        noise = tag in NEVER_CONTENT or any(name == "hidden" for name, _ in attrs) or marked and tag not in WHOLE and bool(TALK.search(marks))
+        doubtful = tag == "form" or marked and tag not in WHOLE or tag == "header" and not any(x.tag in ("article", "main") for x in self.open)
+        node = Node(tag, self.open[-1], marks, noise, doubtful)
         self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        self.nodes.append(node)
+        if self.article is None and tag in ("article", "main") and not marked:
+            self.article = node
+        if tag not in VOID:
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -86,6 +101,18 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
+        self.open[-1].size += len(data.strip())
+
+    def settle_doubts(self) -> None:
+        """Elements around the article aren't noise; without one, neither is an element with most of the page's text."""
+        node = self.article
+        while node:
+            node.doubtful, node = False, node.parent
+        if self.article is None and any(x.doubtful for x in self.nodes):
+            for node in reversed(self.nodes[1:]):
+                node.parent.size += 0 if node.noise else node.size
+            for node in self.nodes:
+                node.doubtful = node.doubtful and node.size < MOST_TEXT * self.root.size
 
 
 def text_blocks(html: str | None) -> list[tuple[str, str]]:
@@ -93,6 +120,7 @@ def text_blocks(html: str | None) -> list[tuple[str, str]]:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    builder.settle_doubts()
     found, parts = [], []
 
     def flush(path: str) -> None:
@@ -101,22 +129,25 @@ def text_blocks(html: str | None) -> list[tuple[str, str]]:
         if text:
             found.append((path, text))
 
-    def visit(node: Node, path: str) -> None:
-        for child in node.children:
-            if isinstance(child, str):
-                parts.append(child)
-            elif child.tag == "br":
-                parts.append(" ")
-            elif child.inline:
-                if not child.noise:
-                    visit(child, path)
-            else:
+    # Elements that are being read, with their path and number of names: pages may be nested to any depth.
+    reading = [(iter(builder.root.children), "", 0, True)]
+    while reading:
+        children, path, names, inline = reading[-1]
+        child = next(children, None)
+        if child is None:
+            reading.pop()
+            if not inline:
                 flush(path)
-                if not child.noise:
-                    visit(child, f"{path}/{child.name}")
-                    flush(f"{path}/{child.name}")
-
-    visit(builder.root, "")
+        elif isinstance(child, str):
+            parts.append(child)
+        elif child.tag == "br":
+            parts.append(" ")
+        else:
+            if not child.inline:
+                flush(path)
+            if not (child.noise or child.doubtful):
+                named = not child.inline and (names < PATH_NAMES or child.tag in ("article", "main") and not re.search(IN_ARTICLE, f"{path}/"))
+                reading.append((iter(child.children), f"{path}/{child.name}" if named else path, names + named, child.inline))
     flush("")
     return found
 
@@ -187,12 +218,23 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def article(html: str | None, slots: Iterable[str], template: Iterable[str]) -> str:
-    """The blocks of a page that aren't template; if it has an article or main part, those in there or in a slot."""
+    """The text of a page's article.
+
+    That is all of its article or main part, and of what lies outside and varies, the title and
+    whatever reads like a lead. A page without such a part gives all blocks that aren't template.
+    """
     blocks, varying, fixed = text_blocks(html), set(slots), set(template)
     inside = [bool(re.search(IN_ARTICLE, f"{path}/")) for path, _ in blocks]
-    if any(inside):
-        blocks = [x for x, sure in zip(blocks, inside, strict=True) if sure or x[0] in varying]
-    return "\n".join(text for path, text in blocks if not fixed or f"{path} {crc32(text.encode('utf-8', 'replace'))}" not in fixed)
+    has_part = any(inside)
+
+    def is_template(path: str, text: str) -> bool:
+        return bool(fixed) and f"{path} {crc32(text.encode('utf-8', 'replace'))}" in fixed
+
+    def belongs(path: str, text: str) -> bool:
+        return path in varying and (bool(re.search(r"/h1[^/]*$", path)) or len(text.split()) >= LEAD_WORDS)
+
+    return "\n".join(text for (path, text), sure in zip(blocks, inside, strict=True)
+                     if sure or not is_template(path, text) and (not has_part or belongs(path, text)))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
