@@ -6,7 +6,7 @@ lost executor costs at most the work of one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickbeam.llm.decontaminate import find_benchmark_matches
@@ -23,14 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scored.where("not toxic").select("document.*")
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies.
+def row_key() -> Column:
+    """A number for each different row of documents, also for those without an id or with the id of another."""
+    return F.xxhash64("doc_id", *(part for c in ("text", "source") for part in (c, F.isnull(c))))
+
 
-    Repeated rows become one. Documents without an id stay unless one with an id is
-    like them.
-    """
-    first = join_similar(docs).where("doc_id <=> class_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each class of near copies. Repeated rows become one."""
+    found = join_similar(docs.select(row_key().alias("doc_id"), "text"))
+    first = found.where("doc_id = class_id").select(F.col("doc_id").alias("first_key")).distinct()
+    return docs.join(first, row_key() == F.col("first_key"), "left_semi").dropDuplicates(["doc_id", "text", "source"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +42,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for, as so many rows."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies")).where("mixed_copies > 0")
-    mixed = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    copies = (mix_sources(docs.withColumn("doc_id", row_key())).groupBy(F.col("doc_id").alias("mixed_key"))
+              .agg(F.max("copies").alias("mixed_copies")).where("mixed_copies > 0"))
+    mixed = docs.join(copies, row_key() == F.col("mixed_key"))
     return mixed.withColumn("mixed_copies", F.explode(F.sequence(F.lit(1), "mixed_copies"))).select(docs.columns)
 
 
