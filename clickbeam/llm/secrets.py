@@ -29,10 +29,10 @@ TREES, DEPTH = 40, 8
 _RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 #: A value in quotes, or else up to white space or the next assignment in a list or query.
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|((?:(?![,;&?]["']?[\w.-]+["']?[:=])\S)+))"""
-_ASSIGNED = re.compile(r"""(?<=[\w"'\])\s])(?::=|=>|==?|:(?!//))\s{0,8}""" + _VALUE)
+_ASSIGNED = re.compile(r"""(?<=[\w"'\])\s])(?::=|=>|==?|:(?!//))\s*+""" + _VALUE)
 _CREDENTIAL = (r"(?:pass(?:word|wort|wd|phrase|code|e)?|kennwort|contraseña|clave|pwd|pw|pin|secret|geheimnis|token|bearer|basic|credentials?|auth|"
                r"(?:api|access|private|secret|account|encryption|signing)?[ _-]?key)s?")
-_AFTER_WORD = re.compile(rf"""(?<![^\W_]){_CREDENTIAL}(?![^\W_])["'\]]{{0,2}}(?:\s{{0,8}}(?::=|=>|==?|:)\s{{0,8}}|\s{{1,8}}(?:(?:is|was|ist|lautet|est|es)\b:?\s{{1,8}})?)""" + _VALUE, re.IGNORECASE)
+_AFTER_WORD = re.compile(rf"""(?<![^\W_]){_CREDENTIAL}(?![^\W_])["'\]]{{0,2}}(?:\s*+(?::=|=>|==?|:)\s*+|\s++(?:(?:is|was|ist|lautet|est|es)\b:?\s++)?)""" + _VALUE, re.IGNORECASE)
 _NAMED = re.compile(rf"(?<![^\W_]){_CREDENTIAL}(?![^\W_])", re.IGNORECASE)
 _ADDRESS = re.compile(r'[^\s"<>]+')
 _WORD = re.compile(r"[^\W\d_]+")

@@ -200,11 +200,11 @@ def test_short_and_odd_secrets(spark):
             start = len(f"{word(5)} {before}")
             rows.append((f"{word(5)} {before}{value}{after} {word(5)}", start, start + len(value), secret))
     model = fit_secret_model(spark.createDataFrame(rows, "text string, start long, stop long, is_secret boolean"))
-    texts = {1: ('a password="Tr0ub4dor3" b', "Tr0ub4dor3"), 2: ("a db://me:p4!s#W@host b", "p4!s#W"), 3: ("a token: aB3$x9 b", "aB3$x9"), 4: ("a note: abcdef b", None), 5: (None, None)}
+    texts = {1: ('a password="Tr0ub4dor3" b', "Tr0ub4dor3"), 2: ("a db://me:p4!s#W@host b", "p4!s#W"), 3: ("a token: aB3$x9 b", "aB3$x9"), 4: ("a note: abcdef b", None), 5: (None, None), 6: ("password:" + " " * 40 + "p4!s#W\nuser: me", "p4!s#W")}
     found = scan_secrets(spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id long, text string"), model).collect()
     got = {(r.doc_id, texts[r.doc_id][0][r.start:r.stop]) for r in found}
     assert {(i, x) for i, (_, x) in texts.items() if x} <= got
-    assert {i for i, _ in got} == {1, 2, 3}
+    assert {i for i, _ in got} == {1, 2, 3, 6}
 
 
 def test_empty_tables(spark):
