@@ -74,9 +74,11 @@ def stream_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_sessionize(spark: SparkSession, folder: str) -> DataFrame:
     """Visitor sessions from the event stream by a 30-minute gap."""
-    root = work_dir(spark, "stream-sessionize")
-    source = jobs.event_stream(spark, _glob(folder, "web_events"))
-    _run(jobs.stream_sessionize(source, root, f"{root}/_checkpoint", 30, "10 minutes", ONCE))
+    root, ends = work_dir(spark, "stream-sessionize"), work_dir(spark, "stream-end")
+    for ended in (False, True):
+        jobs.mark_end(spark, ends, ended)
+        source = jobs.event_stream(spark, _glob(folder, "web_events")).unionByName(jobs.event_stream(spark, ends))
+        _run(jobs.stream_sessionize(source, root, f"{root}/_checkpoint", 30, "10 minutes", ONCE))
     return spark.read.schema(
         "project_id string, anon_id string, started_at timestamp, ended_at timestamp, events long"
     ).parquet(root)

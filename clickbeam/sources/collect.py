@@ -58,10 +58,11 @@ def decode_posts(requests: DataFrame) -> DataFrame:
     JSON object, or a field of the wrong JSON type).
     """
     posts = requests.where(F.col("method") == "POST")
-    # As the only element of a list, a body can't have text after its object.
+    # As the only element of a list, a body can't have text after its object, unless it ends
+    # the list itself: then there are more keys than the list's.
     wrapped = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit("]}"))
     posts = posts.withColumn("_parsed", F.when(F.octet_length("body") <= MAX_BODY_BYTES, F.from_json(wrapped, BODY_SCHEMA, STRICT_JSON)))
-    sound = F.col("_parsed._corrupt").isNull() & (F.size("_parsed.bodies") == 1)
+    sound = F.col("_parsed._corrupt").isNull() & (F.size("_parsed.bodies") == 1) & (F.size(F.json_object_keys(wrapped)) == 1)
     # Within the filter the decoded body is a variable, so Spark doesn't decode it again for each field.
     fitting = F.filter("_parsed.bodies", lambda decoded: ~has_misfit_text(F.col("body"), decoded))
     posts = posts.withColumn("_body", F.when(sound, F.get(fitting, F.lit(0)))).drop("_parsed")

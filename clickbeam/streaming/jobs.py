@@ -193,6 +193,17 @@ def read_latest_windows(spark: SparkSession, out_root: str, keys: list[str]) ->
     return latest_version(rows, keys, "version").drop("version")
 
 
+def mark_end(spark: SparkSession, path: str, ended: bool) -> None:
+    """Tell a stream that reads ``path`` beside its events whether its input has ended.
+
+    The end is an event without a visitor, later than all others, which closes
+    every open window when the stream runs on.
+    """
+    at = F.lit("9999-01-01").cast("timestamp")
+    rows = sinks.with_event_month(sinks.canonical_columns(spark.range(int(ended)).select(at.alias("ts"), at.alias("received_at"))))
+    rows.write.mode("append").parquet(path)
+
+
 def stream_sessionize(events: DataFrame, out_root: str, checkpoint: str,
                       timeout_minutes: int = 30, watermark: str = "10 minutes",
                       trigger: dict | None = None) -> StreamingQuery:
@@ -200,7 +211,8 @@ def stream_sessionize(events: DataFrame, out_root: str, checkpoint: str,
 
     ``session_window`` joins events exactly one gap apart, so the gap is the
     timeout minus one millisecond: a gap of exactly the timeout splits.
-    Sessions are emitted once the watermark passes their end.
+    Sessions are emitted once the watermark passes their end; ``mark_end`` closes
+    those that are open when a finite input ends.
     """
     gap = f"{timeout_minutes * 60_000 - 1} milliseconds"
     sessions = (bounded_clock(events).withWatermark("ts", watermark)

@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from clickbeam.functions.devices import device_fields
 from clickbeam.functions.network import is_ip
 from clickbeam.operators.ingest import event_time
 from clickbeam.operators.scope import property_filter
@@ -36,7 +37,7 @@ def test_addresses_agree_with_the_standard_library(spark):
 
 
 @pytest.mark.parametrize("body, sound", [
-    ('{"k":"a","events":[{"event":"e"}]}', True), (' {"k":"a"} ', True), ("{'k':'a'}", False), ('{"k":"a"} more', False), ('{"k":"a"},{"k":"b"}', False),
+    ('{"k":"a","events":[{"event":"e"}]}', True), (' {"k":"a"} ', True), ("{'k':'a'}", False), ('{"k":"a"}],"x":[1', False), ('{"k":"a"}],"bodies":[{"k":"b"}', False), ('{"k":"a"} more', False), ('{"k":"a"},{"k":"b"}', False),
     ('{"k":"a","events":[{"event":"e","revenue":NaN}]}', False), ('{"k":"a","events":5}', False), ("[]", False), ("", False), ("null", False),
     ('{"k":"a","events":[{"event":true}]}', False), ('{"k":"a","events":[{"event":"e","title":{"x":1}}]}', False), ('{"k":"a","events":[{"event":"e"},{"url":["x"]}]}', False),
     ('{"k":"a","events":[{"utm":{"source":false}}]}', False), ('{"k":"a","events":[{"event":"true","title":"{x}","url":7,"path":null,"user_props":{"a":"[b]","c":1}}]}', True),
@@ -51,3 +52,14 @@ def test_bodies_are_decoded_strictly(spark, body, sound):
 def test_contains_takes_a_backslash_literally(spark):
     rows = spark.createDataFrame([({"p": "at C:\\dir now"},), ({"p": "C:dir"},)], "props_string map<string,string>")
     assert rows.where(property_filter("p", "contains", "C:\\dir")).count() == 1
+
+
+@pytest.mark.parametrize("agent, wanted", [
+    ("Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/120.0.0.0 Safari/537.36 Edg/120.0.1", ("Edge", "120.0.1", "Windows", "10", "", "desktop")),
+    ("Mozilla/5.0 (iPhone; CPU iPhone OS 17_2 like Mac OS X) AppleWebKit/605.1.15 (KHTML, like Gecko) Version/17.2 Mobile/15E148 Safari/604.1", ("Safari", "17.2", "iOS", "17.2", "iPhone", "mobile")),
+    ("Mozilla/5.0 (Linux; Android 14; Pixel 8) AppleWebKit/537.36 (KHTML, like Gecko) Chrome/119.0.0.0 Mobile Safari/537.36", ("Chrome", "119.0.0.0", "Android", "14", "Pixel 8", "mobile")),
+    ("Mozilla/5.0 (X11; Linux x86_64; rv:121.0) Gecko/20100101 Firefox/121.0", ("Firefox", "121.0", "Linux", "", "", "desktop")),
+    ("Mozilla/5.0 (compatible; Examplebot/2.1; +http://example.com/bot.html)", ("Examplebot", "2.1", "", "", "", "bot")),
+    ("", ("", "", "", "", "", "")), (None, ("", "", "", "", "", ""))])
+def test_devices(spark, agent, wanted):
+    assert tuple(spark.createDataFrame([(agent,)], "a string").select(device_fields(F.col("a")).alias("d")).first().d) == wanted

@@ -129,3 +129,44 @@ def test_live_feed_messages(spark, tmp_path):
     assert [r["timestamp"] for r in rows] == ["2024-01-01T10:00:00Z", "2024-01-01T10:00:31Z",
                                               "2024-01-01T10:01:00Z"]
     assert rows[0]["channel"] == "live:p1" and '"event_id":"e01"' in rows[0]["message"]
+
+
+def test_sessions_open_at_the_end_are_closed(spark, data_root):
+    from clickbeam.plans import streaming
+    folder = f"{data_root}/odd"
+    ev = Tables(spark, folder).events()
+    gap = sessions.sessionize(jobs.bounded_clock(ev)).where("is_session_start")
+    found = streaming.stream_sessionize(spark, folder)
+    assert found.agg(F.sum("events")).first()[0] == ev.count()
+    assert found.count() == gap.count()
+
+
+def test_active_visitors_per_window(spark, tmp_path):
+    """Made-up page views: two visitors within five minutes, one of them again later."""
+    rows = [("a1", "v", "", "2024-01-01 00:00:30", "page_view", "/", None, True), ("a2", "w", "", "2024-01-01 00:02:10", "page_view", "/", None, True),
+            ("a3", "v", "", "2024-01-01 00:02:20", "page_view", "/", None, False), ("a4", "v", "", "2024-01-01 00:09:00", "page_view", "/", None, False)]
+    src = tmp_path / "src"
+    events_frame(spark, rows).write.parquet(str(src))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    run(jobs.stream_active_users(jobs.event_stream(spark, str(src)), out, ck, ONCE))
+    got = {r.window_start.strftime("%H:%M"): r.active_visitors for r in jobs.read_latest_windows(spark, out, ["project_id", "window_start", "window_end"]).collect()}
+    assert got == {"23:56": 1, "23:57": 1, "23:58": 2, "23:59": 2, "00:00": 2, "00:01": 2, "00:02": 2, **{f"00:{m:02}": 1 for m in range(5, 10)}}
+
+
+def test_a_fresh_checkpoint_loses_no_events(spark, data_root, tmp_path):
+    """Batch ids begin at 0 again, also after the first events were compacted."""
+    from clickbeam.sources.maintenance import compact_months
+    folder, out = f"{data_root}/sf0.001", str(tmp_path / "out")
+    t, src = Tables(spark, folder), tmp_path / "src"
+    src.mkdir()
+    files = split_files(f"{folder}/collect_requests.parquet", tmp_path, 2)
+    counts = []
+    for i, file in enumerate(files):
+        place = src / str(i)
+        place.mkdir()
+        file.rename(place / file.name)
+        run(jobs.ingest_stream(jobs.request_stream(spark, str(place)), lambda: (t.dim("projects"), t.dim("project_settings"), t.dim("geo_ip")), out, str(tmp_path / f"ck{i}"), ONCE))
+        compact_months(spark, f"{out}/events")
+        counts.append(read_stored_events(spark, f"{out}/events").count())
+    batch = IG.ingest(t.requests(), t.dim("projects"), t.dim("project_settings")).events.count()
+    assert 0 < counts[0] < counts[1] == batch
