@@ -19,20 +19,29 @@ PLACE = ("country", "region", "city")
 IPV4_PART, IPV6_PART = 16, 40
 
 
-def prefix_blocks(start: Column, end: Column) -> Column:
-    """The fewest prefixes that cover all addresses from ``start`` to ``end``, as binary digits."""
-    places = F.sequence(F.lit(1), F.length(start))
-    common = F.coalesce(F.array_min(F.filter(places, lambda i: start.substr(i, F.lit(1)) != end.substr(i, F.lit(1)))) - 1, F.length(start))
+def with_bits(rows: DataFrame, **columns: str) -> DataFrame:
+    """Add the binary digits of addresses as new columns (name=column of the address).
+
+    They come out of a generator, since Spark would repeat their long expression in every filter on a plain column.
+    """
+    return rows.select("*", F.inline_outer(F.array(F.struct(*(address_bits(F.col(c)).alias(name) for name, c in columns.items())))))
+
+
+def with_prefixes(ranges: DataFrame) -> DataFrame:
+    """Add ``prefixes``: the fewest that cover all addresses from ``start`` to ``end``, as binary digits."""
+    start, end = F.col("start"), F.col("end")
+    common = F.coalesce(F.array_min(F.filter(F.sequence(F.lit(1), F.length(start)), lambda i: start.substr(i, F.lit(1)) != end.substr(i, F.lit(1)))) - 1, F.length(start))
     # Blocks grow from the start while it ends in zeros, and from the end while it ends in ones.
-    first, last = F.length(F.regexp_replace(start, "0+$", "")), F.length(F.regexp_replace(end, "1+$", ""))
-    low, high = F.greatest(first, common + 1), F.greatest(last, common + 1)
+    measured = ranges.withColumns({"_common": common, "_first": F.length(F.regexp_replace(start, "0+$", "")), "_last": F.length(F.regexp_replace(end, "1+$", ""))})
+    measured = measured.withColumns({"_low": F.greatest("_first", F.col("_common") + 1), "_high": F.greatest("_last", F.col("_common") + 1)})
 
-    def beside(bits: Column, upto: Column, digit: str, other: str) -> Column:
-        turns = F.filter(places, lambda i: (i > common + 1) & (i <= upto) & (bits.substr(i, F.lit(1)) == digit))
-        return F.transform(turns, lambda i: F.concat(F.left(bits, i - 1), F.lit(other)))
+    def beside(bits: Column, upto: str, digit: str, other: str) -> Column:
+        places = F.when(F.col(upto) >= F.col("_common") + 2, F.sequence(F.col("_common") + 2, F.col(upto))).otherwise(F.array().cast("array<int>"))
+        return F.transform(F.filter(places, lambda i: bits.substr(i, F.lit(1)) == digit), lambda i: F.concat(F.left(bits, i - 1), F.lit(other)))
 
-    return F.when((first <= common) & (last <= common), F.array(F.left(start, common))).otherwise(
-        F.concat(F.array(F.left(start, low), F.left(end, high)), beside(start, low, "0", "1"), beside(end, high, "1", "0")))
+    prefixes = F.when((F.col("_first") <= F.col("_common")) & (F.col("_last") <= F.col("_common")), F.array(F.left(start, F.col("_common")))).otherwise(
+        F.concat(F.array(F.left(start, F.col("_low")), F.left(end, F.col("_high"))), beside(start, "_low", "0", "1"), beside(end, "_high", "1", "0")))
+    return measured.withColumn("prefixes", prefixes).drop("_common", "_first", "_last", "_low", "_high")
 
 
 def place_points(ranges: DataFrame) -> DataFrame:
@@ -41,11 +50,13 @@ def place_points(ranges: DataFrame) -> DataFrame:
     Of several ranges around an address, the one with the highest start counts, then the
     lowest end, then the lowest ``range_id``. Broken ranges cover nothing.
     """
-    bounds = ranges.select(address_bits(F.col("start_ip")).alias("start"), address_bits(F.col("end_ip")).alias("end"), "range_id", F.struct(*PLACE).alias("place"))
+    bounds = with_bits(ranges, start="start_ip", end="end_ip").select("start", "end", "range_id", F.struct(*PLACE).alias("place"))
     sound = bounds.where((F.length("start") == F.length("end")) & (F.col("start") <= F.col("end")))
     single = sound.groupBy("start", "end").agg(F.min_by("place", "range_id").alias("place"))
     preferred = F.struct("start", F.translate("end", "01", "10").alias("end"), "place")
-    blocks = (single.select(F.length("start").alias("digits"), preferred.alias("own"), F.explode(prefix_blocks(F.col("start"), F.col("end"))).alias("prefix"))
+    # An outer explode, though no range lacks prefixes: a plain one adds a filter on them that Spark
+    # pushes down to the scan, where it works all digits out again for each step.
+    blocks = (with_prefixes(single).select(F.length("start").alias("digits"), preferred.alias("own"), F.explode_outer("prefixes").alias("prefix"))
               .groupBy("digits", "prefix").agg(F.max("own").alias("own")))
     sizes = blocks.groupBy("digits").agg(F.collect_set(F.length("prefix")).alias("sizes"))
     wider = F.transform(F.filter("sizes", lambda x: x < F.length("prefix")), lambda x: F.left(F.col("prefix"), x))
@@ -85,7 +96,7 @@ def with_places(rows: DataFrame, ranges: DataFrame, addresses: DataFrame | None
 
     ``addresses`` (with ``ip``) may name the same addresses, or more, at less cost than ``rows``.
     """
-    named = (rows if addresses is None else addresses).select(address_bits(F.col("ip")).alias("bits"))
+    named = with_bits((rows if addresses is None else addresses).select("ip").distinct(), bits="ip")
     found = find_places(named, ranges).withColumnRenamed("bits", "_bits")
-    joined = rows.withColumn("_bits", address_bits(F.col("ip"))).join(found, "_bits", "left")
+    joined = with_bits(rows, _bits="ip").join(found, "_bits", "left")
     return joined.withColumns({c: F.coalesce(F.col("place")[c], F.lit("")) for c in PLACE}).drop("_bits", "place")
