@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickbeam.operators import commerce
+from clickbeam.operators import commerce, predictions
 from clickbeam.operators.scope import scope
-from clickbeam.plans.common import RANGE_END, RANGE_START
+from clickbeam.plans.common import FORECAST_AS_OF, RANGE_END, RANGE_START
 from clickbeam.sources.tables import Tables
 
 
@@ -34,3 +34,8 @@ def web_vitals_summary(spark: SparkSession, folder: str) -> DataFrame:
 def customer_value(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime value of every customer per currency."""
     return commerce.customer_value(Tables(spark, folder).events())
+
+
+def forecast_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily purchases and revenue to expect of each project in the next 30 days."""
+    return predictions.forecast_revenue(Tables(spark, folder).events(), RANGE_START, FORECAST_AS_OF)

@@ -10,6 +10,8 @@ from clickbeam.functions.time import utc
 RANGE_START = utc("2026-01-01 00:00:00")
 RANGE_END = utc("2026-03-31 23:59:59")
 AS_OF = utc("2026-03-31 23:59:59")
+# Forecasts are made at this instant, so that what followed can be compared with them.
+FORECAST_AS_OF = utc("2026-03-01 00:00:00")
 SEED = "42"
 
 SQL_DIR = Path(__file__).parent

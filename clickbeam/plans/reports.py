@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickbeam.functions.time import utc
-from clickbeam.operators import comparisons
+from clickbeam.operators import comparisons, heatmaps
 from clickbeam.operators import reports as R
 from clickbeam.operators.scope import number_filter, scope
 from clickbeam.plans.common import RANGE_END, RANGE_START
@@ -86,3 +86,8 @@ def segmented_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly searches that led to results 6 to 34, by search term."""
     found = _period(spark, folder).where(F.col("event_name") == "search").where(number_filter("position", "gt", 5) & number_filter("position", "lt", 35))
     return comparisons.segmented_trend(found, "week", "term")
+
+
+def page_heatmaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicked elements and scroll depths of every page, by device."""
+    return heatmaps.page_heatmaps(_period(spark, folder))

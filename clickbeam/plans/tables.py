@@ -9,7 +9,7 @@ from clickbeam.functions.time import end_of_day, month_number, utc
 from clickbeam.operators import scope as SC
 from clickbeam.operators.sampling import sample_flag
 from clickbeam.plans.common import AS_OF, RANGE_END, RANGE_START
-from clickbeam.sources import maintenance, sinks
+from clickbeam.sources import export, maintenance, sinks
 from clickbeam.session import work_dir
 from clickbeam.sources.tables import Tables
 
@@ -95,3 +95,10 @@ def expire_old_data(spark: SparkSession, folder: str) -> DataFrame:
     maintenance.expire_table(spark, root, AS_OF, table="daily_metrics", is_expired=sinks.expired_days("day", AS_OF))
     stored = sinks.read_stored_events(spark, root)
     return stored.groupBy("event_month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def export_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all events as CSV files for each project, and read them back."""
+    out = work_dir(spark, "export")
+    export.export_events(Tables(spark, folder).events(), out)
+    return export.read_export(spark, out)
