@@ -2,10 +2,13 @@
 
 Rule: a chain is rows r1..rk, each strictly later in (ts, event_id) order,
 with ri named step i and t(rk) <= t(r1) + window (t in whole seconds).
-Walking a visitor's rows in order, ``s1`` is t on step-1 rows, and on a
-step-k row ``sk`` is the latest ``s(k-1)`` seen on any earlier row if the
-row is still inside that start's window.  Keeping the latest start leaves
-the most room, so a chain is found whenever one exists.
+Of all chains that reach a step, the one with the latest start leaves the most
+room, so a visitor's whole past comes down to one start per step.
+
+Each hour of a visitor is read once and summed up in a few times that say what the
+hour does to any past: the latest start of chains that begin in it, and the
+earliest moment at which it completes the steps i..k for chains that came before.
+Hours are then gone through in order, so no task holds a visitor's whole history.
 """
 
 from __future__ import annotations
@@ -17,96 +20,64 @@ from pyspark.sql import functions as F
 
 from clickbeam.functions.time import whole_seconds
 from clickbeam.operators.scope import keys_or_default
-from clickbeam.operators.sequence import CHUNK, DEFAULT_CHUNK_SECONDS, chunked
-from clickbeam.session import checkpoint_root
+from clickbeam.operators.sequence import CHUNK, DEFAULT_CHUNK_SECONDS, with_chunk
+
+
+def _through_hour(steps: Sequence[str], window: int) -> Column:
+    """What an hour does to a visitor's chains, from its ``rows`` (ts, event_id, event_name, t) in order.
+
+    ``s<k>`` is the latest start of a chain within the hour that reaches step k,
+    ``e<i>_<k>`` the earliest time at which steps i..k were taken in it.
+    """
+    n = len(steps)
+    unknown = F.lit(None).cast("long")
+    pairs = [(i, k) for i in range(2, n + 1) for k in range(i, n + 1)]
+    start = F.struct(*(unknown.alias(f"s{k}") for k in range(1, n + 1)), *(unknown.alias(f"e{i}_{k}") for i, k in pairs))
 
+    def step(known: Column, row: Column) -> Column:
+        is_step, t = [row["event_name"] == name for name in steps], row["t"]
+        starts = [F.when(is_step[0], t).otherwise(known["s1"]).alias("s1")]
+        for k in range(2, n + 1):
+            came = known[f"s{k - 1}"]
+            starts.append(F.when(is_step[k - 1] & (t <= came + window), F.greatest(known[f"s{k}"], came)).otherwise(known[f"s{k}"]).alias(f"s{k}"))
+        ends = []
+        for i, k in pairs:
+            ready = is_step[k - 1] if i == k else is_step[k - 1] & known[f"e{i}_{k - 1}"].isNotNull()
+            ends.append(F.coalesce(known[f"e{i}_{k}"], F.when(ready, t)).alias(f"e{i}_{k}"))
+        return F.struct(*starts, *ends)
 
-# Visitors with more step events than this are "hot" and take the chunked path.
-HOT_VISITOR_ROWS = 1_000_000
+    return F.aggregate("rows", start, step)
+
+
+def _through_hours(n: int, window: int) -> Column:
+    """The latest start of a chain to each step, from a visitor's ``hours`` in order."""
+    start = F.struct(*(F.lit(None).cast("long").alias(f"s{k}") for k in range(1, n + 1)))
+
+    def step(known: Column, hour: Column) -> Column:
+        def latest(k: int) -> Column:
+            went_on = [F.when(hour["did"][f"e{i}_{k}"] <= known[f"s{i - 1}"] + window, known[f"s{i - 1}"]) for i in range(2, k + 1)]
+            return F.greatest(known[f"s{k}"], hour["did"][f"s{k}"], *went_on)
+        return F.struct(*(latest(k).alias(f"s{k}") for k in range(1, n + 1)))
+
+    return F.aggregate("hours", start, step)
 
 
 def funnel_levels(ev: DataFrame, steps: Sequence[str], window_hours: float = 168,
-                  by: Sequence[str] | None = None, hot_visitor_rows: int = HOT_VISITOR_ROWS,
-                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                  by: Sequence[str] | None = None, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Per (by, anon_id): the highest step reached (rows with level >= 1 only).
 
-    Ordinary visitors are scanned in window-length chunks (one shuffle).
-    Visitors with more than ``hot_visitor_rows`` step events (crawlers) are
-    split off and scanned in short chunks with carried prefix maxima, so no
-    task holds a whole window of one huge visitor.  The hot list has at most
-    (step rows / hot_visitor_rows) entries, which bounds its broadcast.
+    Repeated rows count once. Events are shuffled once, by visitor and hour
+    (``chunk_seconds``); after that a visitor has one row per hour with steps.
     """
     if len(steps) < 1:
         raise ValueError("a funnel needs at least one step")
-    by = keys_or_default(by)
-    keys = [*by, "anon_id"]
-    rows = (ev.where(F.col("event_name").isin(list(steps)))
-            .select(*keys, "ts", "event_id", "event_name", whole_seconds("ts").alias("t")))
-    hot = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > hot_visitor_rows).select(*keys))
-    if hot.isEmpty():
-        return _levels_by_window_chunks(rows, steps, window_hours, keys)
-    hot = F.broadcast(hot)
-    cold = _levels_by_window_chunks(rows.join(hot, keys, "left_anti"), steps, window_hours, keys)
-    heavy = _levels_by_prefix_chunks(rows.join(hot, keys, "left_semi"), steps, window_hours, keys,
-                                     chunk_seconds)
-    return cold.unionByName(heavy)
-
-
-def _final_levels(d: DataFrame, steps: Sequence[str], keys: list[str]) -> DataFrame:
-    level = F.greatest(*[F.when(F.col(f"s{k}").isNotNull(), F.lit(k))
-                         for k in range(1, len(steps) + 1)], F.lit(0))
-    out = d.groupBy(*keys).agg(F.max(level).alias("level"))
-    return out.where(F.col("level") >= 1).select(*keys, F.col("level").cast("int").alias("level"))
-
-
-def _levels_by_window_chunks(rows: DataFrame, steps: Sequence[str], window_hours: float,
-                             keys: list[str]) -> DataFrame:
-    """A chain ending in chunk c (chunk length = window) starts in c or c-1: each row is
-    placed in its own chunk and copied into the next, and the scan runs per (visitor,
-    chunk) in one pass."""
-    window = int(window_hours * 3600)
-    home = F.floor(F.col("t") / F.lit(max(window, 1)))
-    d = rows.withColumn("_slot", F.explode(F.array(home, home + 1)))
-    # Copies of one event are one event: dropped inside the scan's partitioning.
-    d = d.repartition(*keys, "_slot").dropDuplicates([*keys, "_slot", "event_id"])
-    w = Window.partitionBy(*keys, "_slot").orderBy("ts", "event_id")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("s1", F.when(F.col("event_name") == steps[0], F.col("t")))
-    for k in range(2, len(steps) + 1):
-        latest_start = F.max(f"s{k - 1}").over(earlier)
-        d = d.withColumn(f"s{k}", F.when((F.col("event_name") == steps[k - 1])
-                                         & (F.col("t") <= latest_start + F.lit(window)),
-                                         latest_start))
-    return _final_levels(d, steps, keys)
-
-
-def _levels_by_prefix_chunks(rows: DataFrame, steps: Sequence[str], window_hours: float,
-                             keys: list[str], chunk_seconds: int) -> DataFrame:
-    """``s(k-1)`` on earlier rows is a prefix maximum, which splits over short time
-    chunks: each (visitor, chunk) takes the running maximum of its own rows plus the
-    maximum of all earlier chunks from a per-chunk summary.  One pass per step; each
-    pass is written to the checkpoint folder so the plan stays linear."""
-    window = int(window_hours * 3600)
-    d = chunked(rows, keys, chunk_seconds, dedupe=True)
-    w = Window.partitionBy(*keys, CHUNK).orderBy("ts", "event_id")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    chunks_before = (Window.partitionBy(*keys).orderBy(CHUNK)
-                     .rowsBetween(Window.unboundedPreceding, -1))
-    d = d.withColumn("s1", F.when(F.col("event_name") == steps[0], F.col("t")))
-    for k in range(2, len(steps) + 1):
-        prev = f"s{k - 1}"
-        if k > 2:
-            checkpoint_root(d.sparkSession)
-            d = d.checkpoint(eager=True)
-        carry = (d.groupBy(*keys, CHUNK).agg(F.max(prev).alias("_m"))
-                 .select(*keys, CHUNK, F.max("_m").over(chunks_before).alias("_carry")))
-        d = d.join(carry, [*keys, CHUNK], "left")
-        latest_start = F.greatest(F.max(prev).over(earlier), F.col("_carry"))
-        d = d.withColumn(f"s{k}", F.when((F.col("event_name") == steps[k - 1])
-                                         & (F.col("t") <= latest_start + F.lit(window)),
-                                         latest_start)).drop("_carry")
-    return _final_levels(d, steps, keys)
+    keys, window = [*keys_or_default(by), "anon_id"], int(window_hours * 3600)
+    rows = with_chunk(ev.where(F.col("event_name").isin(list(steps))), chunk_seconds)
+    row = F.struct("ts", "event_id", "event_name", whole_seconds("ts").alias("t"))
+    hours = rows.groupBy(*keys, CHUNK).agg(F.array_sort(F.collect_set(row)).alias("rows")).select(*keys, CHUNK, _through_hour(steps, window).alias("did"))
+    visitors = hours.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(CHUNK, "did"))).alias("hours")).select(*keys, _through_hours(len(steps), window).alias("latest"))
+    level = F.coalesce(*(F.when(F.col(f"latest.s{k}").isNotNull(), k) for k in range(len(steps), 0, -1)))
+    return visitors.select(*keys, level.alias("level")).where("level is not null")
 
 
 def funnel_report(levels: DataFrame, steps: Sequence[str],

@@ -97,12 +97,27 @@ def test_identity_matches_plain_window(noisy, spark):
     assert got == want
 
 
+def plain_level(events, steps, window):
+    """The longest chain from any start, taking each next step as early as possible."""
+    best = 0
+    for first, start in enumerate(events):
+        if start["event_name"] != steps[0]:
+            continue
+        level = 1
+        for r in events[first + 1:]:
+            if level < len(steps) and r["event_name"] == steps[level] and int(r["ts"].timestamp()) <= int(start["ts"].timestamp()) + window:
+                level += 1
+        best = max(best, level)
+    return best
+
+
 @pytest.mark.parametrize("chunk", [1, 60, 3600, 86400 * 30])
-def test_funnel_independent_of_chunk_size(noisy, chunk):
+@pytest.mark.parametrize("steps", [["page_view", "identify", "click", "logout"], ["click", "click", "page_view", "click"], ["login"]])
+def test_funnel_equals_plain_version(noisy, chunk, steps):
     from clickbeam.operators.funnel import funnel_levels
-    steps = ["page_view", "identify", "click", "logout"]
-    want = sorted(tuple(r) for r in funnel_levels(noisy, steps, 1).collect())
-    # A threshold of 10 rows sends the busiest visitors down the short-chunk path.
-    got = sorted(tuple(r) for r in funnel_levels(noisy, steps, 1, hot_visitor_rows=10,
-                                                 chunk_seconds=chunk).collect())
-    assert got == want and want
+    visitors = {}
+    for r in sorted({r["event_id"]: r for r in noisy.collect()}.values(), key=lambda r: (r["ts"], r["event_id"])):
+        visitors.setdefault((r["project_id"], r["anon_id"]), []).append(r)
+    want = {(*v, plain_level(events, steps, 3600)) for v, events in visitors.items()}
+    got = {tuple(r) for r in funnel_levels(noisy, steps, 1, chunk_seconds=chunk).collect()}
+    assert got == {w for w in want if w[2]} and got
