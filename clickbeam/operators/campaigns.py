@@ -66,14 +66,13 @@ def match_banners(events: DataFrame, banners: DataFrame, start: dt.datetime, end
         "banner_id", "project_id", "patterns", "percentage")
     views = (scope(events, start, end).where(is_page_view())
              .select("project_id", "anon_id", "url").distinct())
-    pairs = views.join(targets, "project_id")
     hit = F.exists("patterns", lambda p: F.when(
         p["valid"], F.regexp_like(F.col("url"), p["pattern"])).otherwise(
         F.contains(F.col("url"), p["pattern"])))
-    matched = (pairs.withColumn("_hit", (F.size("patterns") == 0) | hit)
-               .groupBy("banner_id", "anon_id", "project_id", "percentage")
-               .agg(F.max("_hit").alias("_hit"))
-               .where("_hit"))
+    # Patterns are tried once per distinct URL, however many visitors saw it.
+    pages = (views.select("project_id", "url").distinct().join(targets, "project_id")
+             .where((F.size("patterns") == 0) | hit).select("project_id", "url", "banner_id", "percentage"))
+    matched = views.join(pages, ["project_id", "url"]).select("banner_id", "anon_id", "project_id", "percentage").distinct()
     u = unit_draw(F.lit(f"{seed}:rollout:"), F.col("anon_id"), F.lit(":"), F.col("banner_id"))
     kept = matched.where((F.col("percentage") == 0) | (u * 100 <= F.col("percentage")))
     return kept.select("banner_id", "anon_id", "project_id")

@@ -77,12 +77,10 @@ def page_label() -> Column:
             .when(F.col("url") != "", F.col("url")).otherwise(F.lit("/")))
 
 
-def _ranked_values(df: DataFrame, by: Sequence[str], value: str, limit: int, out: str) -> DataFrame:
-    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-    best = top_n(counts, by, [F.col("_n").desc(), F.col(value).asc()], limit, "_r")
-    return best.groupBy(*by).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_r", value))), lambda s: s[value])
-        .alias(out))
+def _most_frequent(values: Column, limit: int) -> Column:
+    """The most frequent values of a short array, equally frequent ones in order."""
+    counted = F.transform(F.array_distinct(values), lambda v: F.struct((-F.size(F.filter(values, lambda w: w == v))).alias("n"), v.alias("value")))
+    return F.slice(F.transform(F.array_sort(counted), lambda c: c["value"]), 1, limit)
 
 
 def recent_activity(ev: DataFrame, as_of: dt.datetime, n: int = 20, latest: int = 10,
@@ -93,22 +91,17 @@ def recent_activity(ev: DataFrame, as_of: dt.datetime, n: int = 20, latest: int
     by = keys_or_default(by)
     as_of = utc(as_of)
     upto = ev.where(F.col("ts") <= ts_lit(as_of))
-    last_n = top_n(upto, by, newest_first(), n, "_r").select(
-        *by, "_r", "event_id", page_label().alias("page"), "country")
-    latest_ids = last_n.where(F.col("_r") <= latest).groupBy(*by).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_r", "event_id"))), lambda s: s["event_id"])
-        .alias("latest_events"))
-    top_pages = _ranked_values(last_n, by, "page", pages, "top_pages")
-    top_countries = _ranked_values(last_n.where(F.col("country") != ""), by, "country", countries,
-                                   "top_countries")
+    # At most n events of each group are left, so all lists come from one short array.
+    last_n = top_n(upto, by, newest_first(), n, "_r").groupBy(*by).agg(
+        F.array_sort(F.collect_list(F.struct("_r", "event_id", page_label().alias("page"), "country"))).alias("last"))
+    named = F.filter("last.country", lambda c: c != "")
+    lists = last_n.select(*by, F.slice("last.event_id", 1, latest).alias("latest_events"),
+                          _most_frequent(F.col("last.page"), pages).alias("top_pages"), _most_frequent(named, countries).alias("top_countries"))
     active = (scope(ev, as_of - dt.timedelta(minutes=active_minutes), as_of)
               .groupBy(*by, "anon_id").agg(F.lit(1).alias("_one"))
               .groupBy(*by).agg(F.count(F.lit(1)).alias("active_visitors")))
-    out = (latest_ids.join(top_pages, by, "left").join(top_countries, by, "left")
-           .join(active, by, "left"))
-    return out.select(*by, "latest_events",
-                      F.coalesce("top_pages", F.array().cast("array<string>")).alias("top_pages"),
-                      F.coalesce("top_countries", F.array().cast("array<string>")).alias("top_countries"),
+    return lists.join(active, by, "left").select(
+                      *by, "latest_events", "top_pages", "top_countries",
                       F.coalesce("active_visitors", F.lit(0)).cast("long").alias("active_visitors"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickbeam.functions.time import utc
@@ -72,39 +72,42 @@ def daily_page_views(ev: DataFrame, as_of: dt.datetime,
         F.count_if(day == F.lit(yesterday)).alias("yesterday")))
 
 
+def _change() -> Column:
+    """Change of page views against the day before, in percent; null if there were none."""
+    return F.when(F.col("yesterday") > 0, F.lit(100.0) * (F.col("today") - F.col("yesterday")) / F.col("yesterday"))
+
+
+def _severity(change: Column, spike: float, drop: float) -> Column:
+    return F.when(change > spike, F.lit("success")).when(change < drop, F.lit("warning"))
+
+
 def traffic_anomalies(ev: DataFrame, as_of: dt.datetime, spike: float = 50.0, drop: float = -30.0,
                       by: Sequence[str] | None = None) -> DataFrame:
     """Page-view change, as_of day against the day before; spikes and drops only."""
-    by = keys_or_default(by)
-    counts = daily_page_views(ev, as_of, by).where(F.col("yesterday") > 0)
-    change = F.lit(100.0) * (F.col("today") - F.col("yesterday")) / F.col("yesterday")
-    counts = counts.withColumn("change_percent", change)
-    severity = (F.when(F.col("change_percent") > spike, F.lit("success"))
-                .when(F.col("change_percent") < drop, F.lit("warning")))
-    return (counts.withColumn("severity", severity).where(F.col("severity").isNotNull())
-            .select(*by, F.lit("anomaly").alias("insight_type"), "severity",
+    counts = daily_page_views(ev, as_of, by).withColumn("change_percent", _change())
+    return (counts.withColumn("severity", _severity(F.col("change_percent"), spike, drop)).where("severity is not null")
+            .select(*keys_or_default(by), F.lit("anomaly").alias("insight_type"), "severity",
                     F.col("today").cast("long").alias("today"),
                     F.col("yesterday").cast("long").alias("yesterday"), "change_percent"))
 
 
 def generate_insights(ev: DataFrame, as_of: dt.datetime, bounce_days: int = 7,
-                      bounce_threshold: float = 70.0, by: Sequence[str] | None = None) -> DataFrame:
+                      bounce_threshold: float = 70.0, by: Sequence[str] | None = None,
+                      spike: float = 50.0, drop: float = -30.0) -> DataFrame:
     """Union of the anomaly, high-bounce and daily-trend rules for every group in ``ev``."""
     by = keys_or_default(by)
+
+    def insight(kind: str, severity: Column, metric: str, value: Column, change: Column) -> Column:
+        return F.struct(F.lit(kind).alias("insight_type"), severity.alias("severity"), F.lit(metric).alias("metric_name"),
+                        value.cast("double").alias("metric_value"), change.cast("double").alias("change_percent"))
+
+    # Both rules on daily page views come from one row per group.
     groups = ev.groupBy(*by).agg(F.lit(1).alias("_one")).select(*by)
-    anomalies = traffic_anomalies(ev, as_of, by=by).select(
-        *by, "insight_type", "severity", F.lit("page_views").alias("metric_name"),
-        F.col("today").cast("double").alias("metric_value"), "change_percent")
-    bounce = (bounce_rate(ev, as_of, bounce_days, by)
-              .where(F.col("bounce_rate") > bounce_threshold)
-              .select(*by, F.lit("recommendation").alias("insight_type"),
-                      F.lit("warning").alias("severity"), F.lit("bounce_rate").alias("metric_name"),
-                      F.col("bounce_rate").alias("metric_value"),
-                      F.lit(None).cast("double").alias("change_percent")))
-    today = daily_page_views(ev, as_of, by)
-    trend = (groups.join(today, by, "left")
-             .select(*by, F.lit("trend").alias("insight_type"), F.lit("info").alias("severity"),
-                     F.lit("page_views").alias("metric_name"),
-                     F.coalesce(F.col("today"), F.lit(0)).cast("double").alias("metric_value"),
-                     F.lit(None).cast("double").alias("change_percent")))
-    return anomalies.unionByName(bounce).unionByName(trend)
+    days = groups.join(daily_page_views(ev, as_of, by), by, "left")
+    today = F.coalesce(F.col("today"), F.lit(0))
+    daily = days.select(*by, F.inline(F.array(
+        insight("trend", F.lit("info"), "page_views", today, F.lit(None)),
+        insight("anomaly", _severity(_change(), spike, drop), "page_views", today, _change())))).where("severity is not null")
+    bounce = bounce_rate(ev, as_of, bounce_days, by).where(F.col("bounce_rate") > bounce_threshold).select(
+        *by, F.inline(F.array(insight("recommendation", F.lit("warning"), "bounce_rate", F.col("bounce_rate"), F.lit(None)))))
+    return daily.unionByName(bounce)

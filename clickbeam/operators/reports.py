@@ -133,10 +133,10 @@ def top_sources(ev: DataFrame, limit: int = 10, by: Sequence[str] | None = None)
         *by, blank_as("ref_source", "Direct").alias("source"),
         blank_as("ref_source_category", "direct").alias("category"))
     counts = pv.groupBy(*by, "source", "category").agg(F.count(F.lit(1)).alias("views"))
-    counts = counts.withColumn(
-        "percent", F.lit(100.0) * F.col("views") / F.sum("views").over(Window.partitionBy(*by)))
+    totals = counts.groupBy(*by).agg(F.sum("views").alias("_total"))
     ranked = top_n(counts, by, [F.col("views").desc(), F.col("source").asc(),
                                 F.col("category").asc()], limit)
+    ranked = ranked.join(totals, by).withColumn("percent", F.lit(100.0) * F.col("views") / F.col("_total"))
     return ranked.select(*by, "rank", "source", "category", "views", "percent")
 
 
@@ -172,7 +172,8 @@ def top_pages(ev: DataFrame, limit: int = 10, by: Sequence[str] | None = None) -
     with_gap = with_next(pv, [*by, "session_id"], ["ts"])
     gap = whole_seconds("next_ts") - whole_seconds("ts")
     per_session_path = with_gap.groupBy(*by, "path", "session_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(gap).alias("gap_sum"), F.count(gap).alias("gap_n"))
+        F.count(F.lit(1)).alias("n"), F.sum(gap).alias("gap_sum"), F.count(gap).alias("gap_n"),
+        F.min(F.struct("ts", "event_id")).alias("first"))
     per_path = per_session_path.groupBy(*by, "path").agg(
         F.sum("n").cast("long").alias("views"),
         F.count(F.lit(1)).alias("sessions"),
@@ -180,9 +181,8 @@ def top_pages(ev: DataFrame, limit: int = 10, by: Sequence[str] | None = None) -
     per_path = per_path.withColumn(
         "avg_time_seconds",
         F.when(F.col("gap_n") > 0, F.col("gap_sum") / F.col("gap_n")).otherwise(F.lit(0.0)))
-    sessions = pv.groupBy(*by, "session_id").agg(
-        F.min_by("path", F.struct("ts", "event_id")).alias("path"),
-        F.count(F.lit(1)).alias("pages"))
+    sessions = per_session_path.groupBy(*by, "session_id").agg(
+        F.min_by("path", "first").alias("path"), F.sum("n").alias("pages"))
     entry = sessions.groupBy(*by, "path").agg(
         (F.lit(100.0) * F.count_if(F.col("pages") <= 1) / F.count(F.lit(1))).alias("bounce_rate"))
     joined = per_path.join(entry, [*by, "path"], "left").withColumn(

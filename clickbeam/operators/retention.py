@@ -1,8 +1,8 @@
 """Cohort retention: who comes back, per cohort period and offset.
 
 A visitor's cohort is the period of their first start event inside the
-range; return events count from the cohort's first day on, with no upper
-time bound.  Both sides are reduced to one row per visitor (and period)
+range; return events count from the cohort's first day on, also after the
+range.  Both sides are reduced to one row per visitor (and period)
 before they meet, so the join is by visitor and never sees raw events.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickbeam.functions.time import ts_lit, week_start_sunday
+from clickbeam.functions.time import utc, week_start_sunday
 from clickbeam.operators.scope import keys_or_default, scope
 
 
@@ -54,10 +54,9 @@ def cohort_activity(events: DataFrame, start: dt.datetime, end: dt.datetime,
     starts = scope(events, start, end).where(F.col("event_name") == start_event)
     cohorts = (starts.groupBy(*keys).agg(F.min("ts").alias("first_ts"))
                .select(*keys, period_start("first_ts", period).alias("cohort_date")))
-    # No return row can precede the earliest possible cohort date.
-    floor_ts = ts_lit(dt.datetime.combine(
-        _earliest_period_start(start, period), dt.time(), tzinfo=dt.timezone.utc))
-    returns = (events.where((F.col("event_name") == return_event) & (F.col("ts") >= floor_ts))
+    # Returns count from the first cohort's start to the end of the last cohort's last period.
+    first, last = utc(_earliest_period_start(start, period)), utc(_period_after(_earliest_period_start(end, period), period, periods))
+    returns = (scope(events, first, last - dt.timedelta(microseconds=1)).where(F.col("event_name") == return_event)
                .select(*keys, period_start("ts", period).alias("return_period"))
                .groupBy(*keys, "return_period").agg(F.lit(1).alias("_one")))
     joined = (cohorts.join(returns, keys)
@@ -78,6 +77,14 @@ def _earliest_period_start(start: dt.datetime, period: str) -> dt.date:
     return day
 
 
+def _period_after(day: dt.date, period: str, periods: int) -> dt.date:
+    """The start of the period that many periods later."""
+    if period == "month":
+        months = day.year * 12 + day.month - 1 + periods
+        return dt.date(months // 12, months % 12 + 1, 1)
+    return day + dt.timedelta(days=periods * (7 if period == "week" else 1))
+
+
 def cohort_starters(events: DataFrame, start: dt.datetime, end: dt.datetime,
                     start_event: str = "page_view", period: str = "day",
                     by: Sequence[str] | None = None) -> DataFrame:

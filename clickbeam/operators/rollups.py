@@ -19,7 +19,7 @@ from clickbeam.operators.reports import MONEY_SUM, PURCHASE, is_page_view, top_n
 from clickbeam.operators.scope import scope
 
 TENANT = ["workspace_id", "project_id"]
-# Sketch precision: 2^12 registers, about 1.6% standard error.
+# Sketch precision: 2^14 registers, about 0.8% standard error.
 HLL_LG_K = 14
 
 
@@ -31,25 +31,25 @@ def _sketch_input(col: str) -> Column:
 def daily_metrics_states(ev: DataFrame) -> DataFrame:
     """Per (workspace, project, day): mergeable states for one batch of events.
 
-    One grouping-sets pass produces per-name rows (counts, sums, sketches)
-    and per-path rows (page views) together; a second small aggregation
-    folds them into one row per day.
+    One pass produces per-name rows (counts, sums, sketches) and per-path rows
+    (page views) together; a second small aggregation folds them into one
+    row per day. Per-path rows carry no ids, so their sketches stay empty.
     """
-    base = ev.select(*TENANT, F.to_date("ts").alias("day"), "event_name", "path",
-                     _sketch_input("anon_id").alias("v"), _sketch_input("session_id").alias("s"),
-                     "revenue", is_page_view().alias("pv"))
     keys = [*TENANT, "day"]
-    g = base.groupingSets([[*keys, "event_name"], [*keys, "path"]], *keys, "event_name", "path").agg(
-        F.grouping_id().alias("gid"),
+
+    def side(by_name: bool, label: str) -> Column:
+        ids = [F.when(F.lit(by_name), _sketch_input(c)).alias(out) for c, out in (("anon_id", "v"), ("session_id", "s"))]
+        return F.struct(F.lit(by_name).alias("by_name"), F.col(label).alias("label"), *ids)
+
+    base = ev.select(*TENANT, F.to_date("ts").alias("day"), "revenue", is_page_view().alias("pv"),
+                     F.inline(F.array(side(True, "event_name"), side(False, "path"))))
+    g = base.groupBy(*keys, "by_name", "label").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if("pv").alias("pv"),
         F.sum("revenue").alias("revenue"),
         F.hll_sketch_agg("v", HLL_LG_K).alias("v_sk"),
         F.hll_sketch_agg("s", HLL_LG_K).alias("s_sk"))
-    # grouping_id has a bit set for each grouping column a set leaves out: 1 marks the
-    # per-name rows, 2 the per-path rows.  Both kinds fold in one aggregation, so the
-    # events are scanned once.
-    by_name, by_path = F.col("gid") == 1, F.col("gid") == 2
+    by_name, by_path = F.col("by_name"), ~F.col("by_name")
     return g.groupBy(*keys).agg(
         F.hll_union_agg(F.when(by_name, F.col("v_sk"))).alias("visitor_sketch"),
         F.hll_union_agg(F.when(by_name, F.col("s_sk"))).alias("session_sketch"),
@@ -57,12 +57,12 @@ def daily_metrics_states(ev: DataFrame) -> DataFrame:
         F.sum(F.when(by_name, F.col("n"))).cast("long").alias("events"),
         F.coalesce(F.sum(F.when(by_name, F.col("revenue"))), F.lit(0)).cast(MONEY_SUM)
         .alias("total_revenue"),
-        F.sum(F.when(by_name & (F.col("event_name") == PURCHASE), F.col("n")).otherwise(F.lit(0)))
+        F.sum(F.when(by_name & (F.col("label") == PURCHASE), F.col("n")).otherwise(F.lit(0)))
         .cast("long").alias("transactions"),
         F.map_from_entries(F.collect_list(F.when(
-            by_name, F.struct("event_name", F.col("n").cast("long"))))).alias("event_counts"),
+            by_name, F.struct("label", F.col("n").cast("long"))))).alias("event_counts"),
         F.map_from_entries(F.collect_list(F.when(
-            by_path, F.struct("path", F.col("pv").cast("long"))))).alias("page_counts"))
+            by_path, F.struct("label", F.col("pv").cast("long"))))).alias("page_counts"))
 
 
 STATE_COLUMNS = ["visitor_sketch", "session_sketch", "page_views", "events", "total_revenue",

@@ -116,7 +116,8 @@ def store_table(spark: SparkSession, df: DataFrame, name: str,
                 partition_by: list[str] | None = None, root: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet (replacing the target) and return it read back."""
     target = root or work_dir(spark, name)
-    writer = df.write.mode("overwrite")
+    # Rows of a partition are gathered first, or else each task would write a file for every partition.
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
