@@ -57,6 +57,17 @@ def ensure_job_settings(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.codegen.hugeMethodLimit", BASE_CONF["spark.sql.codegen.hugeMethodLimit"])
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams that start from now on keep their state on disk, unless the session chose a store.
+
+    The default store holds every key of a stream in the executors' memory.
+    """
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", default).endswith(".HDFSBackedStateStoreProvider"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

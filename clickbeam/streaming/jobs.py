@@ -22,6 +22,7 @@ from clickbeam.operators import ingest as IG
 from clickbeam.operators.rollups import daily_metrics_states, merge_daily_metrics
 from clickbeam.operators.sessions import latest_version
 from clickbeam.schema import COLLECT_REQUEST_SCHEMA, STORED_EVENT_SCHEMA
+from clickbeam.session import keep_state_on_disk
 from clickbeam.sources import sinks
 from clickbeam.sources.files import Files
 
@@ -140,6 +141,7 @@ LIVE_FIELDS = ["channel", "event_id", "event_name", "event_type", "timestamp", "
                "anon_id", "url", "country", "city", "browser", "os", "device_type"]
 
 
+
 def live_messages(events: DataFrame) -> DataFrame:
     """The 12-field live message of each event, its channel and its compact JSON text."""
     msg = events.select(
@@ -162,10 +164,15 @@ def live_feed(events: DataFrame, out_root: str, checkpoint: str,
 
 def active_user_windows(events: DataFrame, window: str = "5 minutes", slide: str = "1 minute",
                         watermark: str = "10 minutes") -> DataFrame:
-    """Approximate distinct visitors per project in sliding windows (bounded state)."""
+    """Approximate distinct visitors per project in sliding windows (bounded state).
+
+    The sketch of a window grows with its visitors, from a few bytes up to 16 KB (1% error).
+    """
+    # A sketch skips empty text, but not its hash.
+    visitor = F.when(F.col("anon_id").isNotNull(), F.xxhash64("anon_id"))
     return (bounded_clock(events).withWatermark("ts", watermark)
             .groupBy("project_id", F.window("ts", window, slide).alias("window"))
-            .agg(F.approx_count_distinct("anon_id", 0.01).alias("active_visitors"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(visitor, 14)).alias("active_visitors"))
             .select("project_id", F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"), "active_visitors"))
 
@@ -182,6 +189,7 @@ def stream_active_users(events: DataFrame, out_root: str, checkpoint: str,
         batch.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{out_root}/batch_id={batch_id}")
 
+    keep_state_on_disk(events.sparkSession)
     writer = (active_user_windows(events, **kwargs).writeStream.outputMode("update")
               .foreachBatch(handle).option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()

@@ -170,3 +170,14 @@ def test_a_fresh_checkpoint_loses_no_events(spark, data_root, tmp_path):
         counts.append(read_stored_events(spark, f"{out}/events").count())
     batch = IG.ingest(t.requests(), t.dim("projects"), t.dim("project_settings")).events.count()
     assert 0 < counts[0] < counts[1] == batch
+
+
+def test_few_visitors_need_little_state(spark, tmp_path):
+    # Made-up page views; '' is a visitor too.
+    rows = [(f"a{i}", v, "", f"2024-01-01 00:0{i}:30", "page_view", "/", None, True) for i, v in enumerate(["v", "w", "", "v"])]
+    events_frame(spark, rows).write.parquet(str(tmp_path / "src"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    run(jobs.stream_active_users(jobs.event_stream(spark, str(tmp_path / "src")), out, ck, ONCE))
+    assert jobs.read_latest_windows(spark, out, ["project_id", "window_start"]).agg(F.max("active_visitors")).first()[0] == 3
+    state = spark.read.format("statestore").load(ck).select(F.length(F.to_json("value")).alias("size")).collect()
+    assert len(state) == 8 and max(r.size for r in state) < 500
