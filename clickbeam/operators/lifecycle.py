@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickbeam.functions.time import bucket_start, utc
@@ -43,13 +43,17 @@ def conversion_drivers(ev: DataFrame, goal: str = "purchase", min_visitors: int
     """
     by = keys_or_default(by)
     keys = [*by, "anon_id"]
-    fixed = F.array(*(F.struct(F.lit(c).alias("property"), F.col(c).alias("value")) for c in PROPERTIES))
-    traits = F.transform(F.map_entries("user_props"), lambda e: F.struct(F.concat(F.lit("user."), e["key"]).alias("property"), e["value"].alias("value")))
+    at = F.struct("ts", "event_id")
+    # Events shrink to a row per visitor before each property gets a row of its own.
+    visitors = ev.groupBy(*keys).agg(F.max(F.col("event_name") == goal).alias("converts"), *(F.min_by(c, F.when(F.col(c) != "", at)).alias(c) for c in PROPERTIES))
     # Every visitor also has the property '' with one value, which gives the totals of the group.
-    everyone = F.array(F.struct(F.lit("").alias("property"), F.lit("all").alias("value")))
-    values = ev.select(*keys, "ts", "event_id", (F.col("event_name") == goal).alias("reached"), F.inline(F.concat(everyone, fixed, traits))).where("value != ''")
-    first = values.groupBy(*keys, "property").agg(F.min_by("value", F.struct("ts", "event_id")).alias("value"), F.max("reached").alias("reached"))
-    first = first.withColumn("converts", F.max("reached").over(Window.partitionBy(*keys)))
+    fixed = F.array(*(F.struct(F.lit(name).alias("property"), value.alias("value")) for name, value in [("", F.lit("all")), *((c, F.col(c)) for c in PROPERTIES)]))
+    traits = (ev.select(*keys, "ts", "event_id", F.explode("user_props").alias("trait", "value")).where("value != ''")
+              .groupBy(*keys, "trait").agg(F.min_by("value", at).alias("value")))
+    named = F.array(F.struct(F.concat(F.lit("user."), "trait").alias("property"), "value"))
+    first = (visitors.select(*keys, "converts", fixed.alias("values")).union(traits.select(*keys, F.lit(None).cast("boolean"), named))
+             .groupBy(*keys).agg(F.max("converts").alias("converts"), F.flatten(F.collect_list("values")).alias("values"))
+             .select(*keys, "converts", F.inline("values")).where("value != ''"))
     found = first.groupBy(*by, "property", "value").agg(F.count(F.lit(1)).alias("visitors"), F.count_if("converts").alias("converted"))
     totals = found.where("property = ''").select(*by, F.col("visitors").alias("all_visitors"), F.col("converted").alias("all_converted"))
     others, share = F.col("all_visitors") - F.col("visitors"), F.col("all_converted") / F.col("all_visitors")

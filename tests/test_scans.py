@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from clickbeam.plans import behaviour, campaigns, explorer, insights, reports, rollups
+from clickbeam.plans import behaviour, campaigns, explorer, insights, reports, rollups, users
 
 
 def event_scans(df):
@@ -24,3 +24,8 @@ def test_event_scans(spark, data_root, job, most):
 def test_returns_are_read_only_as_far_as_they_count(spark, data_root):
     plan = behaviour.cohort_activity(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"event_month#\d+ <= ", plan)) == 2
+
+
+def test_visitors_are_gathered_before_each_property_gets_a_row(spark, data_root):
+    plan = users.conversion_drivers(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.rindex("Generate inline"):]
