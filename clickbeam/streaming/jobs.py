@@ -140,6 +140,8 @@ def read_daily_metrics(spark: SparkSession, out_root: str) -> DataFrame:
 LIVE_FIELDS = ["channel", "event_id", "event_name", "event_type", "timestamp", "project_id",
                "anon_id", "url", "country", "city", "browser", "os", "device_type"]
 
+LIVE_SOURCES = ["event_id", "event_name", "event_type", "ts", "project_id", "anon_id", "url", "country", "city",
+                "ua_browser", "ua_os", "ua_device_type"]
 
 
 def live_messages(events: DataFrame) -> DataFrame:
@@ -156,8 +158,13 @@ def live_messages(events: DataFrame) -> DataFrame:
 
 def live_feed(events: DataFrame, out_root: str, checkpoint: str,
               trigger: dict | None = None) -> StreamingQuery:
-    """Stateless projection to the file sink, which commits each batch exactly once."""
-    writer = (live_messages(events).writeStream.format("parquet").partitionBy("channel")
+    """Stateless projection to the file sink, which commits each batch exactly once.
+
+    Each project's events are gathered first, or else every task would sort its whole
+    input by channel and write a file for each.
+    """
+    gathered = events.select(*LIVE_SOURCES).hint("rebalance", "project_id")
+    writer = (live_messages(gathered).writeStream.format("parquet").partitionBy("channel")
               .option("path", out_root).option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 

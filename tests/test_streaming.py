@@ -181,3 +181,13 @@ def test_few_visitors_need_little_state(spark, tmp_path):
     assert jobs.read_latest_windows(spark, out, ["project_id", "window_start"]).agg(F.max("active_visitors")).first()[0] == 3
     state = spark.read.format("statestore").load(ck).select(F.length(F.to_json("value")).alias("size")).collect()
     assert len(state) == 8 and max(r.size for r in state) < 500
+
+
+def test_live_feed_writes_a_channel_once_per_batch(spark, tmp_path):
+    from tests.golden import GOLDEN
+    for i in range(4):
+        events_frame(spark, GOLDEN[i:i + 1]).coalesce(1).write.mode("append").parquet(str(tmp_path / "src"))
+    out = tmp_path / "out"
+    run(jobs.live_feed(jobs.event_stream(spark, str(tmp_path / "src")), str(out), str(tmp_path / "ck"), ONCE))
+    assert spark.read.parquet(str(out)).count() == 4
+    assert [len(list(channel.glob("*.parquet"))) for channel in out.glob("channel=*")] == [1]
