@@ -17,8 +17,9 @@ from clickbeam.schema import PARTITION_COLUMN
 from clickbeam.sources.sinks import BLOOM_OPTIONS, EVENTS, SORT_KEY, expired
 from clickbeam.sources.store import Folders, Store, replace_folders
 
-# Compacted files aim at this size; a month becomes ceil(bytes / target) files.
-TARGET_FILE_BYTES = 512 * 1024 * 1024
+# Rewritten files aim at this size; a month becomes ceil(bytes / target) files. One task sorts
+# all rows of a file, which take several times the room of their compressed columns.
+TARGET_FILE_BYTES = 64 * 1024 * 1024
 
 
 def month_of(folder: str) -> int:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickbeam.functions.time import month_number
 from clickbeam.sources import maintenance, sinks
+from clickbeam.sources.files import Files
 from clickbeam.sources.store import Store, replace_folders
 from clickbeam.sources.tables import Tables, read_events
 from tests.jobs import JOBS
@@ -182,3 +183,18 @@ def test_overview_reads_events_once(spark, folder):
     plan = reports.project_overview(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Expand") >= 1
     assert plan.count("FileScan parquet") + plan.count("Scan parquet") <= 2
+
+
+def live_files(spark, root):
+    store = Store(spark, root)
+    return [store.files.count(f"{root}/events/{folder}") for folders in store.folders("events").values() for folder in folders]
+
+
+def test_large_months_are_rewritten_by_many_tasks(spark, data_root, tmp_path, monkeypatch):
+    root = str(tmp_path / "events")
+    sinks.write_events(Tables(spark, f"{data_root}/sf0.001").events().where("event_month = 202602"), root, 0)
+    monkeypatch.setattr(Files, "size", lambda *_: 512 * 1024 * 1024)
+    store = Store(spark, root)
+    new = maintenance.rewrite_events(store, store.folders("events"))
+    store.commit(lambda version: replace_folders(version, "events", store.folders("events"), new))
+    assert live_files(spark, root) == [8]
