@@ -14,7 +14,8 @@ from clickbeam.functions.network import anonymous_ip
 from clickbeam.operators import privacy
 from clickbeam.plans import privacy as jobs
 from clickbeam.plans.common import AS_OF
-from clickbeam.sources.sinks import read_stored_events
+from clickbeam.sources.files import Files
+from clickbeam.sources.sinks import add_rows, read_stored_events, write_events
 from clickbeam.sources.store import Store
 from clickbeam.sources.tables import Tables
 
@@ -120,3 +121,26 @@ def test_settings_are_applied_per_tenant(spark, folder):
     got = jobs.apply_privacy_settings(spark, folder).collect()
     assert len(got) == len(wanted)
     assert {r.event_id: tuple(r)[1:] for r in got} == wanted
+
+
+@pytest.fixture
+def large_month(spark, data_root, tmp_path, monkeypatch):
+    """A store with one month of events, which seems to take 512 MB."""
+    root = str(tmp_path / "store")
+    write_events(Tables(spark, f"{data_root}/sf0.001").events().where("event_month = 202602"), root, 0)
+    monkeypatch.setattr(Files, "size", lambda *_: 512 * 1024 * 1024)
+    return root
+
+
+def event_files(spark, root):
+    store = Store(spark, root)
+    return [store.files.count(f"{root}/events/{folder}") for folders in store.folders("events").values() for folder in folders]
+
+
+def test_a_large_month_is_erased_by_many_tasks(spark, data_root, large_month):
+    event = read_stored_events(spark, large_month).first()
+    made_up = {"request_type": "deletion", "status": "pending", "identifier_type": "anon_id", "identifier_value": event.anon_id, "workspace_id": event.workspace_id}
+    request = Tables(spark, f"{data_root}/sf0.001").dim("privacy_requests").limit(1).withColumns({k: F.lit(v) for k, v in made_up.items()})
+    add_rows(request.withColumn(privacy.REQUEST_PARTITION, F.lit(202602)), large_month, privacy.REQUESTS, privacy.REQUEST_PARTITION)
+    assert privacy.process_requests(spark, large_month, AS_OF).first().events > 0
+    assert event_files(spark, large_month) == [8]
