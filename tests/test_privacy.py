@@ -144,3 +144,9 @@ def test_a_large_month_is_erased_by_many_tasks(spark, data_root, large_month):
     add_rows(request.withColumn(privacy.REQUEST_PARTITION, F.lit(202602)), large_month, privacy.REQUESTS, privacy.REQUEST_PARTITION)
     assert privacy.process_requests(spark, large_month, AS_OF).first().events > 0
     assert event_files(spark, large_month) == [8]
+
+
+def test_settings_are_applied_to_a_large_month_by_many_tasks(spark, data_root, large_month):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    privacy.apply_settings(spark, large_month, t.dim("workspace_settings"), t.dim("project_privacy"), AS_OF)
+    assert event_files(spark, large_month) == [8]
