@@ -198,3 +198,13 @@ def test_large_months_are_rewritten_by_many_tasks(spark, data_root, tmp_path, mo
     new = maintenance.rewrite_events(store, store.folders("events"))
     store.commit(lambda version: replace_folders(version, "events", store.folders("events"), new))
     assert live_files(spark, root) == [8]
+
+
+def test_a_large_month_is_attributed_by_many_tasks(spark, data_root, tmp_path, monkeypatch):
+    root = str(tmp_path / "events")
+    events = Tables(spark, f"{data_root}/sf0.001").events().where("event_month = 202602")
+    sinks.write_events(events.withColumn("ref_source", F.lit("outdated")), root, 0)
+    monkeypatch.setattr(Files, "size", lambda *_: 512 * 1024 * 1024)
+    assert maintenance.reattribute(spark, root) == [202602]
+    assert live_files(spark, root) == [8]
+    assert sinks.read_stored_events(spark, root).where("ref_source = 'outdated'").count() == 0
