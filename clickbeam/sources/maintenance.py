@@ -17,9 +17,10 @@ from clickbeam.schema import PARTITION_COLUMN
 from clickbeam.sources.sinks import BLOOM_OPTIONS, EVENTS, SORT_KEY, expired
 from clickbeam.sources.store import Folders, Store, replace_folders
 
-# Rewritten files aim at this size; a month becomes ceil(bytes / target) files. One task sorts
-# all rows of a file, which take several times the room of their compressed columns.
+# Rewritten files aim at this size, with at most about so many rows. One task sorts all rows of a
+# file, and the more alike they are, the more of them fit into its compressed columns.
 TARGET_FILE_BYTES = 64 * 1024 * 1024
+TARGET_FILE_ROWS = 500_000
 
 
 def month_of(folder: str) -> int:
@@ -27,23 +28,27 @@ def month_of(folder: str) -> int:
     return int(folder.split("=", 1)[1])
 
 
+def files_wanted(store: Store, old: Folders, target_bytes: int) -> int:
+    """How many files the events of some months call for, by their size and number."""
+    size = sum(store.files.size(f"{store.root}/{EVENTS}/{folder}") for folders in old.values() for folder in folders)
+    return max(1, -(-size // target_bytes), -(-store.read(EVENTS, old).count() // TARGET_FILE_ROWS))
+
+
 def rewrite_events(store: Store, old: Folders, change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
                    target_bytes: int = TARGET_FILE_BYTES) -> Folders:
     """Write the changed rows of some months to sorted files of the target size."""
-    size = sum(store.files.size(f"{store.root}/{EVENTS}/{folder}") for folders in old.values() for folder in folders)
     rows = change(store.read(EVENTS, old))
-    ordered = rows.repartitionByRange(max(1, -(-size // target_bytes)), PARTITION_COLUMN, *SORT_KEY).sortWithinPartitions(PARTITION_COLUMN, *SORT_KEY)
+    ordered = rows.repartitionByRange(files_wanted(store, old, target_bytes), PARTITION_COLUMN, *SORT_KEY).sortWithinPartitions(PARTITION_COLUMN, *SORT_KEY)
     return store.write(ordered, EVENTS, PARTITION_COLUMN, BLOOM_OPTIONS)
 
 
 def compact_months(spark: SparkSession, root: str, months: list[int] | None = None,
                    target_bytes: int = TARGET_FILE_BYTES) -> list[int]:
-    """Rewrite each month that has more files than its size calls for into few sorted ones."""
+    """Rewrite each month that has more files than its events call for into few sorted ones."""
     store, done = Store(spark, root), []
     for name, folders in sorted(store.folders(EVENTS).items()):
-        paths = [f"{store.root}/{EVENTS}/{folder}" for folder in folders]
-        wanted = max(1, -(-sum(map(store.files.size, paths)) // target_bytes))
-        if (months is None or month_of(name) in months) and sum(map(store.files.count, paths)) > wanted:
+        files = sum(store.files.count(f"{store.root}/{EVENTS}/{folder}") for folder in folders)
+        if (months is None or month_of(name) in months) and files > 1 and files > files_wanted(store, {name: folders}, target_bytes):
             new = rewrite_events(store, {name: folders}, target_bytes=target_bytes)
             store.commit(lambda version: replace_folders(version, EVENTS, {name: folders}, new))
             done.append(month_of(name))

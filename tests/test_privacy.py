@@ -14,6 +14,7 @@ from clickbeam.functions.network import anonymous_ip
 from clickbeam.operators import privacy
 from clickbeam.plans import privacy as jobs
 from clickbeam.plans.common import AS_OF
+from clickbeam.sources import maintenance
 from clickbeam.sources.files import Files
 from clickbeam.sources.sinks import add_rows, read_stored_events, write_events
 from clickbeam.sources.store import Store
@@ -124,28 +125,51 @@ def test_settings_are_applied_per_tenant(spark, folder):
 
 
 @pytest.fixture
-def large_month(spark, data_root, tmp_path, monkeypatch):
-    """A store with one month of events, which seems to take 512 MB."""
+def one_month(spark, data_root, tmp_path):
+    """A store with one month of events."""
     root = str(tmp_path / "store")
     write_events(Tables(spark, f"{data_root}/sf0.001").events().where("event_month = 202602"), root, 0)
-    monkeypatch.setattr(Files, "size", lambda *_: 512 * 1024 * 1024)
     return root
 
 
+@pytest.fixture
+def large_month(one_month, monkeypatch):
+    """A store with one month of events, which seems to take 512 MB."""
+    monkeypatch.setattr(Files, "size", lambda *_: 512 * 1024 * 1024)
+    return one_month
+
+
+@pytest.fixture
+def small_month_of_many_events(spark, one_month, monkeypatch):
+    """A store with one month in a small file, which holds four times the events meant for one task."""
+    monkeypatch.setattr(maintenance, "TARGET_FILE_ROWS", -(-read_stored_events(spark, one_month).count() // 4))
+    return one_month
+
+
 def event_files(spark, root):
     store = Store(spark, root)
     return [store.files.count(f"{root}/events/{folder}") for folders in store.folders("events").values() for folder in folders]
 
 
-def test_a_large_month_is_erased_by_many_tasks(spark, data_root, large_month):
-    event = read_stored_events(spark, large_month).first()
+def erase_someone(spark, data_root, root):
+    """Store a made-up request of one visitor to be deleted, and work it off."""
+    event = read_stored_events(spark, root).first()
     made_up = {"request_type": "deletion", "status": "pending", "identifier_type": "anon_id", "identifier_value": event.anon_id, "workspace_id": event.workspace_id}
     request = Tables(spark, f"{data_root}/sf0.001").dim("privacy_requests").limit(1).withColumns({k: F.lit(v) for k, v in made_up.items()})
-    add_rows(request.withColumn(privacy.REQUEST_PARTITION, F.lit(202602)), large_month, privacy.REQUESTS, privacy.REQUEST_PARTITION)
-    assert privacy.process_requests(spark, large_month, AS_OF).first().events > 0
+    add_rows(request.withColumn(privacy.REQUEST_PARTITION, F.lit(202602)), root, privacy.REQUESTS, privacy.REQUEST_PARTITION)
+    assert privacy.process_requests(spark, root, AS_OF).first().events > 0
+
+
+def test_a_large_month_is_erased_by_many_tasks(spark, data_root, large_month):
+    erase_someone(spark, data_root, large_month)
     assert event_files(spark, large_month) == [8]
 
 
+def test_many_events_in_a_small_file_are_erased_by_many_tasks(spark, data_root, small_month_of_many_events):
+    erase_someone(spark, data_root, small_month_of_many_events)
+    assert event_files(spark, small_month_of_many_events) == [4]
+
+
 def test_settings_are_applied_to_a_large_month_by_many_tasks(spark, data_root, large_month):
     t = Tables(spark, f"{data_root}/sf0.001")
     privacy.apply_settings(spark, large_month, t.dim("workspace_settings"), t.dim("project_privacy"), AS_OF)
