@@ -174,3 +174,9 @@ def test_settings_are_applied_to_a_large_month_by_many_tasks(spark, data_root, l
     t = Tables(spark, f"{data_root}/sf0.001")
     privacy.apply_settings(spark, large_month, t.dim("workspace_settings"), t.dim("project_privacy"), AS_OF)
     assert event_files(spark, large_month) == [8]
+
+
+def test_settings_are_applied_to_many_events_in_a_small_file_by_many_tasks(spark, data_root, small_month_of_many_events):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    privacy.apply_settings(spark, small_month_of_many_events, t.dim("workspace_settings"), t.dim("project_privacy"), AS_OF)
+    assert event_files(spark, small_month_of_many_events) == [4]
