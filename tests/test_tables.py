@@ -208,3 +208,13 @@ def test_a_large_month_is_attributed_by_many_tasks(spark, data_root, tmp_path, m
     assert maintenance.reattribute(spark, root) == [202602]
     assert live_files(spark, root) == [8]
     assert sinks.read_stored_events(spark, root).where("ref_source = 'outdated'").count() == 0
+
+
+def test_many_events_in_a_small_file_are_attributed_by_many_tasks(spark, data_root, tmp_path, monkeypatch):
+    root = str(tmp_path / "events")
+    events = Tables(spark, f"{data_root}/sf0.001").events().where("event_month = 202602")
+    sinks.write_events(events.withColumn("ref_source", F.lit("outdated")), root, 0)
+    monkeypatch.setattr(maintenance, "TARGET_FILE_ROWS", -(-events.count() // 4))
+    assert maintenance.reattribute(spark, root) == [202602]
+    assert live_files(spark, root) == [4]
+    assert maintenance.compact_months(spark, root) == []
